@@ -53,28 +53,40 @@ def approx_daily_visitors(clean: DataFrame, rsd: float = APPROX_RSD) -> DataFram
     )
 
 
+def funnel_rows(totals: DataFrame) -> DataFrame:
+    """Three stage rows from a one-row frame with a count column per funnel type."""
+    stages = F.array(
+        *[
+            F.struct(F.lit(s).alias("stage"), F.lit(i + 1).alias("stage_order"), F.col(s).alias("events"))
+            for i, s in enumerate(FUNNEL_STAGES)
+        ]
+    )
+    return totals.select(F.col(VIEW).alias("_views"), F.explode(stages).alias("s")).select(
+        "s.stage",
+        "s.stage_order",
+        "s.events",
+        (F.lit(100.0) * F.col("s.events") / F.nullif(F.col("_views"), F.lit(0))).alias("percent_of_first"),
+    )
+
+
 def event_funnel(events: DataFrame) -> DataFrame:
     """View, cart and purchase counts, each with its percent of the view count.
 
     One conditional aggregate over the log gives all three counts; the three stage
     rows are then unpivoted from that single row.
     """
-    totals = events.agg(*type_counts(FUNNEL_STAGES, suffix=""))
-    stages = F.array(
+    return funnel_rows(events.agg(*type_counts(FUNNEL_STAGES, suffix="")))
+
+
+def funnel_from_counts(counts: DataFrame) -> DataFrame:
+    """The funnel rows from per-type counts ``(event_type, events)``; a missing type counts 0."""
+    totals = counts.agg(
         *[
-            F.struct(F.lit(s).alias("stage"), F.lit(i + 1).alias("stage_order"), F.col(s).alias("events"))
-            for i, s in enumerate(FUNNEL_STAGES)
+            F.coalesce(F.sum(F.when(F.col("event_type") == s, F.col("events"))), F.lit(0)).cast("bigint").alias(s)
+            for s in FUNNEL_STAGES
         ]
     )
-    return (
-        totals.select(F.col(VIEW).alias("_views"), F.explode(stages).alias("s"))
-        .select(
-            "s.stage",
-            "s.stage_order",
-            "s.events",
-            (F.lit(100.0) * F.col("s.events") / F.nullif(F.col("_views"), F.lit(0))).alias("percent_of_first"),
-        )
-    )
+    return funnel_rows(totals)
 
 
 def daily_purchases(enriched: DataFrame) -> DataFrame:

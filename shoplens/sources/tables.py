@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -61,3 +63,18 @@ def with_stored_order(df: DataFrame) -> DataFrame:
     planning does not keep on its own.
     """
     return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+
+
+def read_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+    """A Parquet table as a file stream, ``files_per_trigger`` files per micro-batch.
+
+    A table folder is streamed as is; a single Parquet file is streamed by watching
+    its folder for that file name only.
+    """
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    local = path.removeprefix("file:")
+    if "://" not in local and os.path.isfile(local):
+        folder, name = os.path.split(local)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
