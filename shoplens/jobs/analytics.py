@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.jobs.common import clean, enriched, events
-from shoplens.plans import abandonment, activity, metrics, rankings
+from shoplens.plans import abandonment, activity, metrics, rankings, report
+from shoplens.session import run_dir, shared_dir
+from shoplens.sinks import write_parquet
 
 # Categories need more than this many carts to enter the category abandonment list.
 MIN_CATEGORY_CARTS = 100
@@ -637,3 +639,32 @@ def activity_per_session_scoring(spark: SparkSession, base_dir: str) -> DataFram
 ACTIVITY_PER_SESSION_SCORING_SQL = """
 SELECT user_session, count(*) AS count FROM shop_events
 WHERE event_type IN ('cart', 'purchase') GROUP BY user_session"""
+
+
+# ---------------------------------------------------------------------------
+# Whole runs
+# ---------------------------------------------------------------------------
+
+
+def _write_tables(spark: SparkSession, tables: dict[str, DataFrame], name: str) -> DataFrame:
+    root = run_dir(spark, name)
+    written = []
+    for table_name, df in tables.items():
+        path = write_parquet(df, f"{root}/{table_name}")
+        written.append((table_name, path, spark.read.parquet(path).count()))
+    return spark.createDataFrame(written, "table string, path string, rows bigint")
+
+
+def analytics_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the whole analytics notebook and write every result table; one row per table."""
+    shared_dir(spark)
+    cubes = report.activity_cubes(enriched(spark, base_dir)).checkpoint()
+    tables = report.report_tables(cubes, MIN_CATEGORY_CARTS, BRAND_CATEGORY, MIN_BRAND_CARTS)
+    return _write_tables(spark, tables, "analytics_report")
+
+
+def app_analytics_tab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the web app's analytics tab and write its tables; one row per table."""
+    shared_dir(spark)
+    cubes = report.activity_cubes(enriched(spark, base_dir)).checkpoint()
+    return _write_tables(spark, report.app_tab_tables(cubes, clean(spark, base_dir)), "app_analytics_tab")

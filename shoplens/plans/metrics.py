@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import weekday_of
-from shoplens.operators.counting import type_counts
+from shoplens.operators.counting import row_count, type_counts
 from shoplens.operators.stored_order import running_max_before, with_position
 from shoplens.schema import CART, EVENT_COLUMNS, FUNNEL_STAGES, PURCHASE, VIEW
 
@@ -16,7 +16,7 @@ APPROX_RSD = 0.01
 
 def event_type_counts(clean: DataFrame) -> DataFrame:
     """Rows per event type of the clean events."""
-    return clean.groupBy("event_type").agg(F.count(F.lit(1)).alias("count"))
+    return clean.groupBy("event_type").agg(row_count(clean).alias("count"))
 
 
 def distinct_actions(events: DataFrame, with_price: bool = True) -> DataFrame:
@@ -75,7 +75,7 @@ def event_funnel(events: DataFrame) -> DataFrame:
     One conditional aggregate over the log gives all three counts; the three stage
     rows are then unpivoted from that single row.
     """
-    return funnel_rows(events.agg(*type_counts(FUNNEL_STAGES, suffix="")))
+    return funnel_rows(events.agg(*type_counts(FUNNEL_STAGES, suffix="", df=events)))
 
 
 def funnel_from_counts(counts: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def daily_purchases(enriched: DataFrame) -> DataFrame:
     return (
         enriched.filter(F.col("event_type") == PURCHASE)
         .groupBy("Day")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(row_count(enriched).alias("count"))
         .orderBy("Day")
     )
 
@@ -106,7 +106,7 @@ def hourly_activity(enriched: DataFrame) -> DataFrame:
     """
     return (
         enriched.groupBy("Hour")
-        .agg(*type_counts(FUNNEL_STAGES))
+        .agg(*type_counts(FUNNEL_STAGES, df=enriched))
         .filter(F.col("view_count") > 0)
         .orderBy("Hour")
     )

@@ -5,39 +5,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.counting import row_count
 from shoplens.operators.ranking import rank_within, top_k
 from shoplens.schema import CART, PURCHASE, UNKNOWN, VIEW
 
 BROWSE_TYPES = (VIEW, CART)
 
 
-def _known(df: DataFrame) -> DataFrame:
-    return df.filter((F.col("category") != F.lit(UNKNOWN)) & (F.col("product") != F.lit(UNKNOWN)))
+def _known(df: DataFrame, known_product: bool = True) -> DataFrame:
+    known = F.col("category") != F.lit(UNKNOWN)
+    if known_product:
+        known = known & (F.col("product") != F.lit(UNKNOWN))
+    return df.filter(known)
 
 
-def browsed_known(enriched: DataFrame) -> DataFrame:
-    """View and cart rows whose category and product are both known."""
-    return _known(enriched.filter(F.col("event_type").isin(*BROWSE_TYPES)))
+def browsed_known(enriched: DataFrame, known_product: bool = True) -> DataFrame:
+    """View and cart rows whose category (and by default product) is known."""
+    return _known(enriched.filter(F.col("event_type").isin(*BROWSE_TYPES)), known_product)
 
 
-def purchased_known(enriched: DataFrame) -> DataFrame:
-    """Purchase rows whose category and product are both known."""
-    return _known(enriched.filter(F.col("event_type") == PURCHASE))
+def purchased_known(enriched: DataFrame, known_product: bool = True) -> DataFrame:
+    """Purchase rows whose category (and by default product) is known."""
+    return _known(enriched.filter(F.col("event_type") == PURCHASE), known_product)
 
 
 def _count_by(df: DataFrame, keys: list[str], name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return df.groupBy(*keys).agg(row_count(df).alias(name))
 
 
-def top_categories_browsed(enriched: DataFrame, k: int = 10) -> DataFrame:
-    """The k categories with the most browse rows, ties by category name."""
-    counts = _count_by(browsed_known(enriched), ["category"], "browsed_category_count")
+def top_categories_browsed(enriched: DataFrame, k: int = 10, known_product: bool = True) -> DataFrame:
+    """The k categories with the most browse rows, ties by category name.
+
+    ``known_product=False`` keeps rows whose product is unknown (the web app's rule).
+    """
+    counts = _count_by(browsed_known(enriched, known_product), ["category"], "browsed_category_count")
     return top_k(counts, [F.desc("browsed_category_count"), F.asc("category")], k)
 
 
-def top_categories_purchased(enriched: DataFrame, k: int = 10) -> DataFrame:
+def top_categories_purchased(enriched: DataFrame, k: int = 10, known_product: bool = True) -> DataFrame:
     """The k categories with the most purchases, ties by category name."""
-    counts = _count_by(purchased_known(enriched), ["category"], "purchased_category_count")
+    counts = _count_by(purchased_known(enriched, known_product), ["category"], "purchased_category_count")
     return top_k(counts, [F.desc("purchased_category_count"), F.asc("category")], k)
 
 
