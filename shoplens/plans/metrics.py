@@ -228,7 +228,9 @@ def late_arrivals(events: DataFrame, slack_seconds: int = 3600) -> DataFrame:
     """
     positioned = with_position(events)
     with_max = running_max_before(positioned, "event_time", "_newest_before")
-    lateness_micros = F.unix_micros("_newest_before") - F.unix_micros("event_time")
+    lateness_micros = F.unix_micros(F.col("_newest_before").cast("timestamp")) - F.unix_micros(
+        F.col("event_time").cast("timestamp")
+    )
     return with_max.filter(lateness_micros > F.lit(slack_seconds * 1_000_000)).select(
         "position",
         "event_time",
