@@ -18,22 +18,35 @@ from shoplens.sources.tables import with_stored_order
 BLOCK_ROWS = 1 << 20
 
 
-def with_position(df: DataFrame, position: str = "position") -> DataFrame:
-    """Add the 1-based position of each row in stored order (file path, row index).
-
-    ``df`` must be a Parquet scan (it reads the hidden ``_metadata`` columns).
-    """
-    rows = with_stored_order(df)
+def file_offsets(rows: DataFrame) -> DataFrame:
+    """Rows stored before each file: one row per file, so bounded by the file count."""
     files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    return files.select("_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+
+
+def add_position(rows: DataFrame, offsets: DataFrame, position: str = "position") -> DataFrame:
+    """Add the 1-based stored position to rows carrying ``_file`` and ``_row``.
+
+    ``offsets`` comes from :func:`file_offsets` over all rows of the table; it has one
+    row per file, a bound that justifies broadcasting it.
+    """
     return (
-        rows.join(offsets, "_file")
+        rows.join(F.broadcast(offsets), "_file")
         .withColumn(position, F.col("_offset") + F.col("_row") + F.lit(1))
         .drop("_offset")
     )
 
 
+def with_position(df: DataFrame, position: str = "position") -> DataFrame:
+    """Add the 1-based position of each row in stored order (file path, row index).
+
+    ``df`` must be a Parquet scan (it reads the hidden ``_metadata`` columns).
+    """
+    rows = with_stored_order(df)
+    return add_position(rows, file_offsets(rows), position)
+
+
 def running_max_before(df: DataFrame, value: str, out: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``out`` = the maximum of ``value`` over all rows stored before each row.
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import weekday_of
 from shoplens.operators.counting import row_count, type_counts
-from shoplens.operators.stored_order import running_max_before, with_position
+from shoplens.operators.stored_order import add_position, file_offsets, running_max_before, with_position
+from shoplens.sources.tables import with_stored_order
 from shoplens.schema import CART, EVENT_COLUMNS, FUNNEL_STAGES, PURCHASE, VIEW
 
 # Relative standard deviation asked of the HyperLogLog++ sketches (1 %).
@@ -225,18 +226,18 @@ def late_arrivals(events: DataFrame, slack_seconds: int = 3600) -> DataFrame:
 
     ``events`` must be a Parquet scan: stored order is file path then row index.
     lateness_seconds = newest earlier event_time minus own event_time, rounded down.
+    Late rows are found first; only they are given their global position.
     """
-    positioned = with_position(events)
-    with_max = running_max_before(positioned, "event_time", "_newest_before")
+    rows = with_stored_order(events)
+    with_max = running_max_before(rows, "event_time", "_newest_before")
     lateness_micros = F.unix_micros(F.col("_newest_before").cast("timestamp")) - F.unix_micros(
         F.col("event_time").cast("timestamp")
     )
-    return with_max.filter(lateness_micros > F.lit(slack_seconds * 1_000_000)).select(
-        "position",
-        "event_time",
-        F.floor(lateness_micros / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds"),
-        "user_id",
-        "event_type",
+    late = with_max.filter(lateness_micros > F.lit(slack_seconds * 1_000_000)).withColumn(
+        "lateness_seconds", F.floor(lateness_micros / F.lit(1_000_000)).cast("bigint")
+    )
+    return add_position(late, file_offsets(rows)).select(
+        "position", "event_time", "lateness_seconds", "user_id", "event_type"
     )
 
 
