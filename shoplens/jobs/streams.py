@@ -97,3 +97,51 @@ SELECT date_trunc('hour', timezone('UTC', event_time)) AS window_start,
 FROM shop_events WHERE event_type IN ('view', 'cart', 'purchase') GROUP BY 1"""
 
 STREAMING_DEDUP_EVENTS_SQL = "SELECT DISTINCT * FROM shop_events"
+
+
+# DuckDB statement of the export-line rules: typed good lines and quarantined bad lines.
+EVENT_LINES_CLASSIFIED_CTE = r"""
+lines AS (SELECT DISTINCT file_name, line_no, line FROM event_lines),
+headers AS (SELECT file_name, starts_with(line, 'Unnamed: 0') AS indexed FROM lines WHERE line_no = 1),
+data AS (
+    SELECT l.file_name, l.line_no, l.line, regexp_replace(l.line, '\r$', '') AS t, coalesce(h.indexed, false) AS indexed
+    FROM lines l LEFT JOIN headers h USING (file_name)
+    WHERE l.line_no <> 1
+),
+split AS (
+    SELECT *, regexp_extract_all(',' || t, ',("(?:[^"]|"")*"|[^,"]*)', 1) AS a FROM data WHERE t <> ''
+),
+fields AS (
+    SELECT file_name, line_no, line,
+           array_to_string(a, ',') = t AND len(a) = CASE WHEN indexed THEN 10 ELSE 9 END AS shaped,
+           list_transform(CASE WHEN indexed THEN a[2:] ELSE a END,
+                          lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:len(x) - 1], '""', '"') ELSE x END) AS v
+    FROM split
+),
+typed AS (
+    SELECT file_name, line_no, line, shaped,
+           CASE WHEN regexp_matches(v[1], '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$')
+                THEN try_strptime(v[1], '%Y-%m-%d %H:%M:%S UTC') END AS event_time,
+           nullif(v[2], '') AS event_type,
+           CASE WHEN regexp_matches(v[3], '^[+-]?\d+$') THEN try_cast(v[3] AS BIGINT) END AS product_id,
+           CASE WHEN regexp_matches(v[4], '^[+-]?\d+$') THEN try_cast(v[4] AS BIGINT) END AS category_id,
+           nullif(v[5], '') AS category_code,
+           nullif(v[6], '') AS brand,
+           CASE WHEN regexp_matches(v[7], '^[+-]?(\d+(\.\d*)?|\.\d+)$') THEN try_cast(v[7] AS DOUBLE) END AS price,
+           CASE WHEN regexp_matches(v[8], '^[+-]?\d+$') THEN try_cast(v[8] AS BIGINT) END AS user_id,
+           nullif(v[9], '') AS user_session
+    FROM fields
+),
+classified AS (
+    SELECT *, coalesce(shaped AND event_time IS NOT NULL AND product_id IS NOT NULL AND category_id IS NOT NULL
+                       AND price IS NOT NULL AND user_id IS NOT NULL, false) AS good
+    FROM typed
+)"""
+
+INGEST_EVENT_FILES_SQL = f"""
+WITH {EVENT_LINES_CLASSIFIED_CTE}
+SELECT file_name, line_no, event_time, event_type, product_id, category_id, category_code, brand, price,
+       user_id, user_session
+FROM classified WHERE good"""
+
+EVENT_LINE_REJECTS_SQL = f"WITH {EVENT_LINES_CLASSIFIED_CTE} SELECT file_name, line_no, line FROM classified WHERE NOT good"
