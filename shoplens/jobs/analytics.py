@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from shoplens.sinks import write_parquet
 
 # Categories need more than this many carts to enter the category abandonment list.
 MIN_CATEGORY_CARTS = 100
+# Report tables written at the same time.
+REPORT_WRITERS = 8
 # Category whose brands the brand abandonment analysis studies, and its cart threshold.
 BRAND_CATEGORY = "phones"
 MIN_BRAND_CARTS = 1
@@ -647,11 +651,20 @@ WHERE event_type IN ('cart', 'purchase') GROUP BY user_session"""
 
 
 def _write_tables(spark: SparkSession, tables: dict[str, DataFrame], name: str) -> DataFrame:
+    """Write each table under one run folder; one row per table with its path and rows.
+
+    The tables are independent small jobs over the same checkpointed cubes, so they
+    are submitted together from a few threads and Spark runs them side by side.
+    """
     root = run_dir(spark, name)
-    written = []
-    for table_name, df in tables.items():
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
+        table_name, df = item
         path = write_parquet(df, f"{root}/{table_name}")
-        written.append((table_name, path, spark.read.parquet(path).count()))
+        return table_name, path, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=REPORT_WRITERS) as pool:
+        written = list(pool.map(write, tables.items()))
     return spark.createDataFrame(written, "table string, path string, rows bigint")
 
 
@@ -668,3 +681,38 @@ def app_analytics_tab(spark: SparkSession, base_dir: str) -> DataFrame:
     shared_dir(spark)
     cubes = report.activity_cubes(enriched(spark, base_dir)).checkpoint()
     return _write_tables(spark, report.app_tab_tables(cubes, clean(spark, base_dir)), "app_analytics_tab")
+
+
+# ---------------------------------------------------------------------------
+# Data quality and category trends
+# ---------------------------------------------------------------------------
+
+
+def brand_case_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Brand spellings differing only in letter case from another spelling."""
+    return metrics.brand_case_variants(clean(spark, base_dir))
+
+
+BRAND_CASE_VARIANTS_SQL = f"""
+WITH {CLEAN_CTE},
+per_brand AS (SELECT brand, count(*) AS rows, lower(brand) AS brand_key FROM clean WHERE brand <> 'empty' GROUP BY brand)
+SELECT brand_key, brand, rows, spellings FROM (
+    SELECT *, count(*) OVER (PARTITION BY brand_key) AS spellings FROM per_brand
+) WHERE spellings > 1"""
+
+
+def category_conversion_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily views, carts, purchases and purchases per cart of every category."""
+    return metrics.category_conversion_by_day(enriched(spark, base_dir))
+
+
+CATEGORY_CONVERSION_BY_DAY_SQL = f"""
+WITH {ENRICHED_CTE}
+SELECT category, CAST(timezone('UTC', event_time) AS DATE) AS date,
+       count(*) FILTER (WHERE event_type = 'view') AS views,
+       count(*) FILTER (WHERE event_type = 'cart') AS carts,
+       count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
+       CASE WHEN count(*) FILTER (WHERE event_type = 'cart') = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE event_type = 'purchase') * 1.0
+                 / count(*) FILTER (WHERE event_type = 'cart') END AS purchase_per_cart
+FROM enriched WHERE event_type IN ('view', 'cart', 'purchase') GROUP BY 1, 2"""

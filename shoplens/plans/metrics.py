@@ -250,3 +250,36 @@ def first_rows(events: DataFrame, n: int) -> DataFrame:
         .select(*EVENT_COLUMNS)
     )
 
+
+
+def brand_case_variants(clean: DataFrame) -> DataFrame:
+    """Brand spellings that share their lower-case form with another spelling.
+
+    One row per spelling: ``brand_key`` (lower case), ``brand`` as stored, ``rows``
+    with it and ``spellings`` of the key. Counting happens per brand first, so the
+    window runs over the brand list, not over events.
+    """
+    from pyspark.sql import Window
+
+    per_brand = (
+        clean.filter(F.col("brand") != F.lit("empty"))
+        .groupBy("brand")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .withColumn("brand_key", F.lower("brand"))
+    )
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("brand_key"))
+    return (
+        per_brand.withColumn("spellings", spellings)
+        .filter(F.col("spellings") > 1)
+        .select("brand_key", "brand", "rows", "spellings")
+    )
+
+
+def category_conversion_by_day(enriched: DataFrame) -> DataFrame:
+    """Per category and UTC date: views, carts, purchases and purchases per cart."""
+    return (
+        enriched.filter(F.col("event_type").isin(*FUNNEL_STAGES))
+        .groupBy("category", F.to_date("event_time").alias("date"))
+        .agg(*type_counts(FUNNEL_STAGES, suffix="s", df=enriched))
+        .withColumn("purchase_per_cart", F.try_divide(F.col("purchases").cast("double"), F.col("carts").cast("double")))
+    )

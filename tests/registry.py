@@ -56,6 +56,8 @@ STATED = {
     "streaming_session_activity": (streams.streaming_session_activity, analytics.ACTIVITY_PER_SESSION_SCORING_SQL),
     "streaming_hourly_activity": (streams.streaming_hourly_activity, streams.STREAMING_HOURLY_ACTIVITY_SQL),
     "streaming_dedup_events": (streams.streaming_dedup_events, streams.STREAMING_DEDUP_EVENTS_SQL),
+    "brand_case_variants": (analytics.brand_case_variants, analytics.BRAND_CASE_VARIANTS_SQL),
+    "category_conversion_by_day": (analytics.category_conversion_by_day, analytics.CATEGORY_CONVERSION_BY_DAY_SQL),
     "ingest_event_files": (streams.ingest_event_files, streams.INGEST_EVENT_FILES_SQL),
     "event_line_rejects": (streams.event_line_rejects, streams.EVENT_LINE_REJECTS_SQL),
     "streaming_ingest_events": (streams.streaming_ingest_events, streams.INGEST_EVENT_FILES_SQL),
