@@ -86,6 +86,11 @@ def trained_model(spark: SparkSession, base_dir: str) -> PipelineModel:
         return mdl.load_model(path)
 
 
+def feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Session feature rows encoded by the saved model into the vectors its forest reads."""
+    return mdl.feature_vectors(trained_model(spark, base_dir), session_features(spark, base_dir))
+
+
 def purchase_model_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy of the saved model on the test sessions."""
     model = trained_model(spark, base_dir)

@@ -150,3 +150,25 @@ def evaluate_cart_scores(scored_requested: DataFrame, purchases: DataFrame) -> D
         "accuracy",
         F.try_divide((F.col("true_pos") + F.col("true_neg")).cast("double"), F.col("scored").cast("double")),
     )
+
+
+def encoding_stages(model: PipelineModel) -> PipelineModel:
+    """The fitted indexers, encoders and assembler of a purchase model, without the forest."""
+    return PipelineModel(stages=model.stages[:-1])
+
+
+def feature_vectors(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The numeric vector the forest reads for each row, from the model's own encoders.
+
+    One-hot parts of category, event type, brand and product (in vocabulary order,
+    last slot dropped, so an unseen value is all zeros), then count, week and price.
+    """
+    cols = keep if keep is not None else [c for c in rows.columns if c in ("user_session", LABEL)]
+    return encoding_stages(model).transform(rows).select(*cols, "features")
+
+
+def vectors_as_arrays(vectors: DataFrame, column: str = "features") -> DataFrame:
+    """Vectors turned into plain double arrays, for writing to Parquet or CSV-free tools."""
+    from pyspark.ml.functions import vector_to_array
+
+    return vectors.withColumn(column, vector_to_array(F.col(column)))

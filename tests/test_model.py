@@ -98,3 +98,17 @@ def test_exports_write_and_read_back(spark, sf001):
     assert "is_purchased" not in out.columns and out.count() == models.session_features(spark, sf001).count()
     history = histories.cart_user_histories(spark, sf001)
     assert history.select("user_id").distinct().count() <= histories.HISTORY_USERS
+
+
+def test_feature_vectors_follow_the_saved_vocabulary(spark, sf001, trained):
+    vectors = models.feature_vectors(spark, sf001)
+    rows = models.session_features(spark, sf001)
+    assert vectors.count() == rows.count()
+    model = models.trained_model(spark, sf001)
+    sizes = [len(labels) for labels in model.stages[0].labelsArray]
+    first = vectors.first()
+    assert first.features.size == sum(sizes) + 3
+    arrays = mdl.vectors_as_arrays(vectors).first()
+    assert len(arrays.features) == sum(sizes) + 3
+    row = rows.filter(F.col("user_session") == first.user_session).first()
+    assert list(first.features.toArray()[-3:]) == [float(row["count"]), float(row.week), row.price]
