@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import weekday_of
 from shoplens.operators.counting import row_count, type_counts
-from shoplens.operators.stored_order import add_position, file_offsets, running_max_before, with_position
+from shoplens.operators.stored_order import add_position, file_offsets, running_max_before
 from shoplens.sources.tables import with_stored_order
 from shoplens.schema import CART, EVENT_COLUMNS, FUNNEL_STAGES, PURCHASE, VIEW
 
@@ -242,16 +242,26 @@ def late_arrivals(events: DataFrame, slack_seconds: int = 3600) -> DataFrame:
 
 
 def first_rows(events: DataFrame, n: int) -> DataFrame:
-    """The first ``n`` rows in stored order, in that order (``events`` a Parquet scan)."""
+    """The first ``n`` rows in stored order, in that order (``events`` a Parquet scan).
+
+    Per-file row counts come from a scan that reads no columns. Only files that
+    start before row ``n`` can hold such rows; their (path, offset) pairs, at most
+    min(n, files) of them, are brought to the driver and the scan is pruned to those
+    files, so a sample of a huge table reads one or a few files.
+    """
+    rows = with_stored_order(events)
+    head_files = file_offsets(rows).filter(F.col("_offset") < F.lit(n)).collect()
+    spark = events.sparkSession
+    offsets = spark.createDataFrame(head_files, "_file string, _offset bigint")
+    head = rows.filter(F.col("_file").isin([r[0] for r in head_files]) & (F.col("_row") < F.lit(n)))
     return (
-        with_position(events)
+        add_position(head, offsets)
         .filter(F.col("position") <= F.lit(n))
         .orderBy("position")
         .select(*EVENT_COLUMNS)
     )
 
 
-
 def brand_case_variants(clean: DataFrame) -> DataFrame:
     """Brand spellings that share their lower-case form with another spelling.
 

@@ -78,3 +78,19 @@ def test_late_rows_found_across_files(spark, scratch):
         )
     got = metrics.late_arrivals(spark.read.parquet(scratch)).orderBy("position").collect()
     assert [(r.position, r.lateness_seconds, r.user_id) for r in got] == [(3, 4 * 3600, 3)]
+
+
+def test_first_rows_reads_leading_files_in_order(spark, scratch):
+    base = dt.datetime(2024, 10, 1)
+    sizes = [2, 0, 3, 4]
+    uid = 0
+    for i, size in enumerate(sizes):
+        rows = []
+        for _ in range(size):
+            uid += 1
+            rows.append((base - dt.timedelta(minutes=uid), "view", 1, 2, None, None, 1.0, uid, "s"))
+        frame = pd.DataFrame(rows, columns=metrics.EVENT_COLUMNS).astype({"category_code": "string", "brand": "string"})
+        frame.to_parquet(os.path.join(scratch, f"part-{i}.parquet"), coerce_timestamps="us", allow_truncated_timestamps=True)
+    events = spark.read.parquet(scratch)
+    assert [r.user_id for r in metrics.first_rows(events, 4).collect()] == [1, 2, 3, 4]
+    assert [r.user_id for r in metrics.first_rows(events, 100).collect()] == list(range(1, 10))
