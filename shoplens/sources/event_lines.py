@@ -40,7 +40,7 @@ TYPED_COLUMNS = ["file_name", "line_no"] + EVENT_COLUMNS
 
 
 def _text(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, "\r\\z", "")
 
 
 def _fields(text: Column) -> Column:
@@ -128,7 +128,7 @@ def lines_from_files(files: DataFrame) -> DataFrame:
     the hidden ``_metadata`` column.
     """
     with_name = files.select(F.col("_metadata.file_path").alias("file_name"), "value")
-    parts = F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n"))
+    parts = F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n"))
     return with_name.select("file_name", parts.alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
     )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.sources.event_lines import LINE_COLUMNS, TYPED_COLUMNS, classify_lines, distinct_lines
@@ -60,12 +60,11 @@ def start_ingest(lines_stream: DataFrame, paths: IngestPaths, checkpoint: str, a
     return writer.start()
 
 
-def ingested_events(lines_or_spark, paths: IngestPaths) -> DataFrame:
+def ingested_events(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The typed event table written so far, without the batch column."""
-    spark = getattr(lines_or_spark, "sparkSession", lines_or_spark)
     return spark.read.parquet(paths.events).drop(BATCH)
 
 
-def quarantined_lines(spark, paths: IngestPaths) -> DataFrame:
+def quarantined_lines(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The quarantined lines written so far, without the batch column."""
     return spark.read.parquet(paths.rejects).drop(BATCH)
