@@ -128,3 +128,18 @@ def feature_cardinality_check(scoring_events: DataFrame) -> DataFrame:
 def scoring_set(scoring_events: DataFrame) -> DataFrame:
     """The rows a scoring file asks to score: those flagged ``for_prediction = 1``."""
     return scoring_events.filter(F.col("for_prediction") == 1)
+
+
+def build_scoring_set(events: DataFrame, sessions: DataFrame) -> DataFrame:
+    """A scoring file for the given sessions: cart rows flagged 1, view and purchase rows 0.
+
+    ``sessions`` holds a ``user_session`` column; it is made distinct and joined as a
+    semi join, so any number of sessions may be asked for.
+    """
+    from shoplens.schema import EVENT_COLUMNS, VIEW
+
+    wanted = sessions.select("user_session").distinct()
+    rows = events.join(wanted, "user_session", "left_semi").select(*EVENT_COLUMNS)
+    carts = rows.filter(F.col("event_type") == CART).withColumn("for_prediction", F.lit(1))
+    context = rows.filter(F.col("event_type").isin(VIEW, PURCHASE)).withColumn("for_prediction", F.lit(0))
+    return carts.unionByName(context)

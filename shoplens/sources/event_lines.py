@@ -84,7 +84,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty data line with its parsed values and a ``_good`` flag.
 
     ``lines`` should already be distinct per (file_name, line_no). The per-file index
-    flag comes from the header rows (one per file) joined back on the file name.
+    flag comes from the header rows joined back on the file name; that table has one
+    short row per file, so it is broadcast and a very large file never concentrates
+    in one shuffle partition.
     """
     headers = lines.filter(F.col("line_no") == 1).select(
         "file_name", F.col("line").startswith(INDEX_HEADER_PREFIX).alias("_indexed")
@@ -93,7 +95,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         lines.filter(F.col("line_no") != 1)
         .withColumn("_text", _text(F.col("line")))
         .filter(F.col("_text") != F.lit(""))
-        .join(headers, "file_name", "left")
+        .join(F.broadcast(headers), "file_name", "left")
         .withColumn("_indexed", F.coalesce("_indexed", F.lit(False)))
     )
     split = data.withColumn("_all", F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(FIELD_PATTERN), 1))

@@ -112,3 +112,14 @@ def test_feature_vectors_follow_the_saved_vocabulary(spark, sf001, trained):
     assert len(arrays.features) == sum(sizes) + 3
     row = rows.filter(F.col("user_session") == first.user_session).first()
     assert list(first.features.toArray()[-3:]) == [float(row["count"]), float(row.week), row.price]
+
+
+def test_scoring_set_round_trip(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/shop_events.parquet")
+    sessions = events.filter("event_type = 'cart'").select("user_session").distinct().orderBy("user_session").limit(50)
+    built = feats.build_scoring_set(events, sessions)
+    flagged = feats.scoring_set(built)
+    carts = events.join(sessions, "user_session", "left_semi").filter("event_type = 'cart'")
+    assert flagged.drop("for_prediction").exceptAll(carts.select(*flagged.drop("for_prediction").columns)).count() == 0
+    assert flagged.count() == carts.count()
+    assert built.filter("for_prediction = 0 AND event_type = 'cart'").count() == 0
