@@ -669,7 +669,7 @@ def _write_tables(spark: SparkSession, tables: dict[str, DataFrame], name: str)
 
 
 def analytics_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the whole analytics notebook and write every result table; one row per table."""
+    """Run the whole analytics suite and write every result table; one row per table."""
     shared_dir(spark)
     cubes = report.activity_cubes(enriched(spark, base_dir)).checkpoint()
     tables = report.report_tables(cubes, MIN_CATEGORY_CARTS, BRAND_CATEGORY, MIN_BRAND_CARTS)
@@ -677,7 +677,7 @@ def analytics_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def app_analytics_tab(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the web app's analytics tab and write its tables; one row per table."""
+    """Run the dashboard's analytics tab and write its tables; one row per table."""
     shared_dir(spark)
     cubes = report.activity_cubes(enriched(spark, base_dir)).checkpoint()
     return _write_tables(spark, report.app_tab_tables(cubes, clean(spark, base_dir)), "app_analytics_tab")

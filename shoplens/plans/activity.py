@@ -1,9 +1,9 @@
 """Activity weighted by a user's cart and purchase rows.
 
-Training used to pair every event with every cart or purchase row of the same user
-(a many-to-many self join). The same numbers come from weighting each row by the
-user's cart-and-purchase count w(u): aggregate rows per user first, join the
-per-user weights, then sum. Nothing grows with the square of a heavy user's rows.
+By definition every event is paired with every cart or purchase row of the same
+user. The same numbers come from weighting each row by the user's cart-and-purchase
+count w(u): aggregate rows per user first, join the per-user weights, then sum.
+Nothing grows with the square of a heavy user's rows.
 """
 
 from __future__ import annotations

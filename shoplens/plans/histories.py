@@ -1,8 +1,7 @@
 """Cart-session histories of sampled users, shaped for the cart scorer.
 
-The extractor used to loop over users on the driver; here the chosen users (a
-bounded list of ``n_users`` ids) are broadcast into semi joins, so one plan pulls
-every history at once.
+The chosen users (a bounded list of ``n_users`` ids) are broadcast into semi joins,
+so one plan pulls every history at once, with no loop over users.
 """
 
 from __future__ import annotations

@@ -36,7 +36,7 @@ def _count_by(df: DataFrame, keys: list[str], name: str) -> DataFrame:
 def top_categories_browsed(enriched: DataFrame, k: int = 10, known_product: bool = True) -> DataFrame:
     """The k categories with the most browse rows, ties by category name.
 
-    ``known_product=False`` keeps rows whose product is unknown (the web app's rule).
+    ``known_product=False`` keeps rows whose product is unknown (the dashboard's rule).
     """
     counts = _count_by(browsed_known(enriched, known_product), ["category"], "browsed_category_count")
     return top_k(counts, [F.desc("browsed_category_count"), F.asc("category")], k)

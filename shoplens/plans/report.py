@@ -74,10 +74,10 @@ def report_tables(
 
 
 def app_tab_tables(cubes: DataFrame, clean: DataFrame) -> dict[str, DataFrame]:
-    """The web app's analytics tab: visitors, funnel, top categories, daily and hourly trends.
+    """The dashboard's analytics tab: visitors, funnel, top categories, daily and hourly trends.
 
-    The app counts a browse or purchase whenever the category is known, even when the
-    product is not.
+    The dashboard counts a browse or purchase whenever the category is known, even
+    when the product is not.
     """
     items, times = item_cube(cubes), time_cube(cubes)
     return {

@@ -11,6 +11,7 @@ from shoplens.plans import abandonment, metrics, prepare
 from shoplens.schema import EVENT_SCHEMA
 
 
+# Events below are made up for the tests.
 def _event(ts, event_type="view", product_id=1, category_id=2053013555631882655, code="a.b.c", brand="x",
            price=1.0, user_id=1, session="s1"):
     return (ts, event_type, product_id, category_id, code, brand, price, user_id, session)
