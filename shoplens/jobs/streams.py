@@ -73,7 +73,7 @@ def streaming_hourly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 def streaming_session_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cart and purchase rows per session, kept up to date."""
     log = _run(spark, counters.session_activity(_stream(spark, base_dir, "shop_events")), "sessions")
-    return latest_per_key(log, ["user_session"])
+    return counters.session_totals(latest_per_key(log, ["user_session", "window_start"]))
 
 
 def streaming_dedup_events(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,15 +41,28 @@ def hourly_counts(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFr
     )
 
 
-def session_activity(stream: DataFrame) -> DataFrame:
-    """Running cart and purchase rows per session (null sessions form one group)."""
+def session_activity(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+    """Running cart and purchase rows per session and event-time day.
+
+    Keying by the day window lets the watermark expire state of past days, so the
+    state store holds a few days of sessions instead of every session ever seen.
+    A session's count is the sum over its day windows (see :func:`session_totals`);
+    null sessions form one group.
+    """
     return (
         stream.filter(F.col("event_type").isin(CART, PURCHASE))
-        .groupBy("user_session")
+        .withWatermark("event_time", lateness)
+        .groupBy("user_session", F.window("event_time", "1 day"))
         .agg(F.count(F.lit(1)).alias("count"))
+        .select("user_session", F.col("window.start").alias("window_start"), "count")
     )
 
 
+def session_totals(latest: DataFrame) -> DataFrame:
+    """Per session, the sum of its latest per-day counts."""
+    return latest.groupBy("user_session").agg(F.sum("count").cast("bigint").alias("count"))
+
+
 def daily_visitors(stream: DataFrame, lateness: str = DEFAULT_LATENESS, rsd: float = APPROX_RSD) -> DataFrame:
     """Sketch estimate of distinct users per UTC day window."""
     return (

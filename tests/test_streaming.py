@@ -62,7 +62,8 @@ def test_funnel_and_session_activity(spark, landing, scratch):
     assert ok, message
     from shoplens.plans.activity import activity_per_session_scoring
 
-    sessions = latest_per_key(_run(spark, landing, scratch + "/s", counters.session_activity), ["user_session"])
+    log = _run(spark, landing, scratch + "/s", counters.session_activity)
+    sessions = counters.session_totals(latest_per_key(log, ["user_session", "window_start"]))
     ok, message = frames_match(sessions.toPandas(), activity_per_session_scoring(events).toPandas())
     assert ok, message
 
