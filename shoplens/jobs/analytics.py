@@ -27,7 +27,7 @@ MIN_BRAND_CARTS = 1
 
 CLEAN_CTE = """
 clean AS (
-    SELECT event_time, event_type, product_id, category_id,
+    SELECT timezone('UTC', event_time) AS event_time, event_type, product_id, category_id,
            coalesce(category_code, 'empty') AS category_code,
            coalesce(brand, 'empty') AS brand,
            price, user_id, user_session
@@ -44,8 +44,8 @@ enriched AS (
                 WHEN brand <> 'empty' THEN brand ELSE 'unknown' END AS category,
            CASE WHEN category_code <> 'empty' THEN split_part(category_code, '.', -1)
                 WHEN brand <> 'empty' THEN brand ELSE 'unknown' END AS product,
-           strftime(timezone('UTC', event_time), '%d') AS "Day",
-           strftime(timezone('UTC', event_time), '%H') AS "Hour"
+           strftime(event_time, '%d') AS "Day",
+           strftime(event_time, '%H') AS "Hour"
     FROM clean
 )"""
 )
@@ -209,8 +209,11 @@ def user_history_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics.user_history_lookup(rows, user_id if user_id is not None else -1)
 
 
-USER_HISTORY_LOOKUP_SQL = """
-SELECT * FROM shop_events
+EVENT_COLUMNS_UTC = """timezone('UTC', event_time) AS event_time, event_type, product_id, category_id,
+       category_code, brand, price, user_id, user_session"""
+
+USER_HISTORY_LOOKUP_SQL = f"""
+SELECT {EVENT_COLUMNS_UTC} FROM shop_events
 WHERE user_id = (SELECT user_id FROM shop_events GROUP BY user_id ORDER BY count(*) DESC, user_id LIMIT 1)
 ORDER BY event_time"""
 
@@ -299,7 +302,7 @@ def session_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 SESSION_SIZES_SQL = """
 SELECT user_session, count(*) AS events, count(DISTINCT user_id) AS users,
-       min(event_time) AS first_event, max(event_time) AS last_event
+       timezone('UTC', min(event_time)) AS first_event, timezone('UTC', max(event_time)) AS last_event
 FROM shop_events WHERE user_session IS NOT NULL GROUP BY user_session"""
 
 
@@ -315,7 +318,7 @@ SELECT user_session, min(user_id) AS user_id,
        count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
        count(*) FILTER (WHERE event_type IS NULL OR event_type NOT IN ('view', 'cart', 'purchase')) AS other_events,
        count(*) FILTER (WHERE event_type = 'purchase') > 0 AS purchased,
-       min(event_time) AS start_time, max(event_time) AS end_time,
+       timezone('UTC', min(event_time)) AS start_time, timezone('UTC', max(event_time)) AS end_time,
        count(DISTINCT product_id) AS distinct_products
 FROM shop_events WHERE user_session IS NOT NULL GROUP BY user_session"""
 
@@ -331,7 +334,7 @@ SELECT user_id, count(*) AS events, count(DISTINCT user_session) AS sessions,
        count(*) FILTER (WHERE event_type = 'cart') AS carts,
        count(*) FILTER (WHERE event_type = 'purchase') AS purchases,
        coalesce(sum(price) FILTER (WHERE event_type = 'purchase'), 0.0) AS purchase_value,
-       min(event_time) AS first_event, max(event_time) AS last_event
+       timezone('UTC', min(event_time)) AS first_event, timezone('UTC', max(event_time)) AS last_event
 FROM shop_events GROUP BY user_id"""
 
 
@@ -708,7 +711,7 @@ def category_conversion_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
 
 CATEGORY_CONVERSION_BY_DAY_SQL = f"""
 WITH {ENRICHED_CTE}
-SELECT category, CAST(timezone('UTC', event_time) AS DATE) AS date,
+SELECT category, CAST(event_time AS DATE) AS date,
        count(*) FILTER (WHERE event_type = 'view') AS views,
        count(*) FILTER (WHERE event_type = 'cart') AS carts,
        count(*) FILTER (WHERE event_type = 'purchase') AS purchases,

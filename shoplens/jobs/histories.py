@@ -34,7 +34,7 @@ rows AS (
     SELECT e.* FROM shop_events e JOIN cart_sessions s USING (user_id, user_session)
 ),
 history AS (
-    SELECT event_time, event_type, product_id, category_id,
+    SELECT timezone('UTC', event_time) AS event_time, event_type, product_id, category_id,
            coalesce(category_code, 'empty') AS category_code, coalesce(brand, 'empty') AS brand,
            price, user_id, user_session,
            CASE WHEN category_code IS NOT NULL AND category_code <> 'empty' THEN split_part(category_code, '.', 1)
@@ -95,7 +95,10 @@ def scoring_set(spark: SparkSession, base_dir: str) -> DataFrame:
     return feats.scoring_set(table(spark, base_dir, "cart_requests"))
 
 
-SCORING_SET_SQL = "SELECT * FROM cart_requests WHERE for_prediction = 1"
+SCORING_SET_SQL = """
+SELECT timezone('UTC', event_time) AS event_time, event_type, product_id, category_id, category_code, brand,
+       price, user_id, user_session, for_prediction
+FROM cart_requests WHERE for_prediction = 1"""
 
 
 def feature_cardinality_check(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -96,7 +96,10 @@ SELECT date_trunc('hour', timezone('UTC', event_time)) AS window_start,
        count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count
 FROM shop_events WHERE event_type IN ('view', 'cart', 'purchase') GROUP BY 1"""
 
-STREAMING_DEDUP_EVENTS_SQL = "SELECT DISTINCT * FROM shop_events"
+STREAMING_DEDUP_EVENTS_SQL = """
+SELECT DISTINCT timezone('UTC', event_time) AS event_time, event_type, product_id, category_id, category_code,
+       brand, price, user_id, user_session
+FROM shop_events"""
 
 
 # DuckDB statement of the export-line rules: typed good lines and quarantined bad lines.

@@ -11,12 +11,12 @@ import pandas as pd
 TABLES = ["shop_events", "event_lines", "cart_requests", "held_out_purchases"]
 
 
-def duckdb_frame(sql: str, base_dir: str) -> pd.DataFrame:
+def duckdb_frame(sql: str, base_dir: str, time_zone: str = "UTC") -> pd.DataFrame:
     """Run ``sql`` in DuckDB with the folder's tables registered as views."""
     import duckdb
 
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir.rstrip('/')}/{name}.parquet')")
     return con.execute(sql).df()
