@@ -1,7 +1,7 @@
 """Cart-session histories of sampled users, shaped for the cart scorer.
 
-The chosen users (a bounded list of ``n_users`` ids) are broadcast into semi joins,
-so one plan pulls every history at once, with no loop over users.
+The chosen users (a bounded list of ``n_users`` ids) become one filter, so one plan
+pulls every history at once, with no loop over users.
 """
 
 from __future__ import annotations
@@ -33,11 +33,14 @@ def first_cart_users(events: DataFrame, n_users: int = DEFAULT_HISTORY_USERS) ->
 def cart_user_histories(events: DataFrame, n_users: int = DEFAULT_HISTORY_USERS) -> DataFrame:
     """All rows of the chosen users' sessions that hold a cart row, with feature columns.
 
-    ``count`` is the number of output rows in the row's session: an aggregate joined
-    back, so a very large session is combined map-side instead of held in one window.
+    The chosen ids (at most ``n_users``) are brought to the driver and applied as an
+    ``IN`` filter, which reaches the Parquet reader and skips row groups that hold
+    none of them. ``count`` is the number of output rows in the row's session: an
+    aggregate joined back, so a very large session is combined map-side instead of
+    held in one window.
     """
-    users = F.broadcast(first_cart_users(events, n_users))
-    chosen = events.join(users, "user_id", "left_semi")
+    user_ids = [r.user_id for r in first_cart_users(events, n_users).collect()]
+    chosen = events.filter(F.col("user_id").isin(user_ids))
     cart_sessions = (
         chosen.filter((F.col("event_type") == CART) & F.col("user_session").isNotNull())
         .select("user_id", "user_session")
