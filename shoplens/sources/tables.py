@@ -65,13 +65,17 @@ def with_stored_order(df: DataFrame) -> DataFrame:
     return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
 
 
-def read_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, files_per_trigger: int = 1, schema: StructType | str | None = None
+) -> DataFrame:
     """A Parquet table as a file stream, ``files_per_trigger`` files per micro-batch.
 
     A table folder is streamed as is; a single Parquet file is streamed by watching
-    its folder for that file name only.
+    its folder for that file name only. Pass ``schema`` when the folder may still be
+    empty (for events, :data:`shoplens.schema.EVENT_SCHEMA`); otherwise it is read
+    from the files present.
     """
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
     local = path.removeprefix("file:")
     if "://" not in local and os.path.isfile(local):
