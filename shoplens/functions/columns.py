@@ -5,7 +5,7 @@ All of them stay inside whole-stage code generation; none ships rows to Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from shoplens.schema import EMPTY, PURCHASE, UNKNOWN
@@ -65,7 +65,5 @@ def miss_rate(purchases: str | Column, carts: str | Column) -> Column:
 
 def share_percent(value: str | Column) -> Column:
     """Each row's percent of the column total over the whole (small, final) result."""
-    from pyspark.sql import Window
-
     v = _as_col(value)
     return F.lit(100.0) * v / F.sum(v).over(Window.partitionBy())

@@ -8,13 +8,13 @@ never gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import purchase_label, weekday_of
 from shoplens.plans.activity import activity_per_session_scoring, activity_per_session_training
 from shoplens.plans.prepare import add_names, fill_empty
-from shoplens.schema import CART, CATEGORICAL_FEATURES, LABEL, PURCHASE
+from shoplens.schema import CART, CATEGORICAL_FEATURES, EVENT_COLUMNS, LABEL, PURCHASE, VIEW
 
 FEATURE_COLUMNS = ["event_type", "brand", "price", "count", "week", "category", "product"]
 SESSION_FEATURE_COLUMNS = ["user_session"] + FEATURE_COLUMNS + [LABEL]
@@ -77,8 +77,6 @@ def feature_vocabulary(features: DataFrame, columns: list[str] = CATEGORICAL_FEA
     This is the order a frequency-ordered string indexer assigns. The window runs
     over the aggregated (catalogue-sized) value counts, not over the rows.
     """
-    from pyspark.sql import Window
-
     pairs = F.explode(
         F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns])
     )
@@ -136,8 +134,6 @@ def build_scoring_set(events: DataFrame, sessions: DataFrame) -> DataFrame:
     ``sessions`` holds a ``user_session`` column; it is made distinct and joined as a
     semi join, so any number of sessions may be asked for.
     """
-    from shoplens.schema import EVENT_COLUMNS, VIEW
-
     wanted = sessions.select("user_session").distinct()
     rows = events.join(wanted, "user_session", "left_semi").select(*EVENT_COLUMNS)
     carts = rows.filter(F.col("event_type") == CART).withColumn("for_prediction", F.lit(1))
