@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.jobs.analytics import WEIGHTS_CTE
 from shoplens.jobs.common import enriched, table
 from shoplens.ml import features as feats
 from shoplens.ml import model as mdl
@@ -176,3 +177,47 @@ def evaluate_cart_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     scored = score_cart_rows(trained_model(spark, base_dir), requests, extra=["for_prediction"])
     flagged = scored.filter(F.col("for_prediction") == 1)
     return mdl.evaluate_cart_scores(flagged, table(spark, base_dir, "held_out_purchases"))
+
+
+# DuckDB statements of the feature rows: each session keeps its smallest cart or purchase
+# row under (time, type, product, price, brand, category, product name, user), the same
+# choice the Spark plan makes.
+SESSION_FEATURES_CTE = (
+    WEIGHTS_CTE
+    + """,
+session_counts AS (
+    SELECT user_session, CAST(sum(w.w) AS BIGINT) AS count FROM enriched JOIN w USING (user_id) GROUP BY user_session
+),
+picked AS (
+    SELECT user_session,
+           min({'t': event_time, 'e': event_type, 'p': product_id, 'pr': price, 'b': brand,
+                'c': category, 'pd': product, 'u': user_id}) AS r
+    FROM enriched WHERE event_type IN ('cart', 'purchase') AND user_session IS NOT NULL
+    GROUP BY user_session
+),
+session_features AS (
+    SELECT p.user_session, p.r.e AS event_type, p.r.b AS brand, p.r.pr AS price, s.count,
+           CAST(isodow(p.r.t) - 1 AS INTEGER) AS week, p.r.c AS category, p.r.pd AS product,
+           CAST(p.r.e = 'purchase' AS INTEGER) AS is_purchased
+    FROM picked p JOIN session_counts s USING (user_session)
+)"""
+)
+
+SESSION_FEATURES_SQL = f"WITH {SESSION_FEATURES_CTE} SELECT * FROM session_features"
+
+FEATURES_WITHOUT_TARGET_SQL = (
+    f"WITH {SESSION_FEATURES_CTE} SELECT event_type, brand, price, count, week, category, product FROM session_features"
+)
+
+FEATURE_VOCABULARY_SQL = f"""
+WITH {SESSION_FEATURES_CTE},
+pairs AS (
+    SELECT 'category' AS feature, category AS value FROM session_features
+    UNION ALL SELECT 'event_type', event_type FROM session_features
+    UNION ALL SELECT 'brand', brand FROM session_features
+    UNION ALL SELECT 'product', product FROM session_features
+),
+counted AS (SELECT feature, value, count(*) AS frequency FROM pairs WHERE value IS NOT NULL GROUP BY feature, value)
+SELECT feature, value, frequency,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY frequency DESC, value) - 1 AS INTEGER) AS index
+FROM counted"""

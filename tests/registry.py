@@ -1,6 +1,6 @@
 """Jobs that have a DuckDB statement of their result, by query name."""
 
-from shoplens.jobs import analytics, histories, streams
+from shoplens.jobs import analytics, histories, models, streams
 
 STATED = {
     "clean_events": (analytics.clean_events, analytics.CLEAN_EVENTS_SQL),
@@ -58,6 +58,9 @@ STATED = {
     "streaming_dedup_events": (streams.streaming_dedup_events, streams.STREAMING_DEDUP_EVENTS_SQL),
     "brand_case_variants": (analytics.brand_case_variants, analytics.BRAND_CASE_VARIANTS_SQL),
     "category_conversion_by_day": (analytics.category_conversion_by_day, analytics.CATEGORY_CONVERSION_BY_DAY_SQL),
+    "session_features": (models.session_features, models.SESSION_FEATURES_SQL),
+    "features_without_target": (models.features_without_target, models.FEATURES_WITHOUT_TARGET_SQL),
+    "feature_vocabulary": (models.feature_vocabulary, models.FEATURE_VOCABULARY_SQL),
     "ingest_event_files": (streams.ingest_event_files, streams.INGEST_EVENT_FILES_SQL),
     "event_line_rejects": (streams.event_line_rejects, streams.EVENT_LINE_REJECTS_SQL),
     "streaming_ingest_events": (streams.streaming_ingest_events, streams.INGEST_EVENT_FILES_SQL),
