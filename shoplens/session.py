@@ -25,12 +25,38 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str | None = None, app_name: str = "shoplens", conf: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with UTC time, adaptive execution and RocksDB state."""
+def shuffle_partitions_for(shuffle_bytes: int, partition_bytes: int = 128 * 1024 * 1024) -> int:
+    """Initial shuffle partitions so that the largest shuffle splits into ~128 MB pieces.
+
+    Adaptive execution merges small partitions afterwards but cannot split a
+    partition it was given, so the initial number must be sized for the largest
+    shuffle of the job (for a distinct over a few columns of the log, roughly the
+    bytes of those columns).
+    """
+    return max(1, -(-shuffle_bytes // partition_bytes))
+
+
+def build_session(
+    master: str | None = None,
+    app_name: str = "shoplens",
+    conf: dict | None = None,
+    shuffle_partitions: int | None = None,
+) -> SparkSession:
+    """Create (or reuse) a session with UTC time, adaptive execution and RocksDB state.
+
+    ``shuffle_partitions`` sets the initial partition count of adaptive shuffles (see
+    :func:`shuffle_partitions_for`); leave it unset for small local runs.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    sizing = {}
+    if shuffle_partitions:
+        sizing = {
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle_partitions),
+            "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        }
+    for key, value in {**DEFAULT_CONF, **sizing, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

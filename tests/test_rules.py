@@ -149,3 +149,12 @@ def test_buyer_weights_equal_pairing_every_row_with_each_buy(spark):
     by_session = {r[0]: r[1] for r in paired.groupBy("user_session").count().collect()}
     assert {r[0]: r[1] for r in buyer_activity_counts(enriched).collect()} == by_type
     assert {r[0]: r[1] for r in activity_per_session_training(enriched).collect()} == by_session
+
+
+def test_shuffle_sizing():
+    from shoplens.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(1) == 1
+    assert shuffle_partitions_for(128 * 2**20) == 1
+    assert shuffle_partitions_for(128 * 2**20 + 1) == 2
+    assert shuffle_partitions_for(20 * 2**40) == 163840
