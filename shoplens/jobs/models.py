@@ -162,7 +162,13 @@ def score_cart_items(spark: SparkSession, base_dir: str) -> DataFrame:
     _report_cardinality(requests)
     scored = score_cart_rows(trained_model(spark, base_dir), requests)
     path = write_csv(scored, run_dir(spark, "cart_predictions"))
-    return spark.read.schema(scored.schema).option("header", True).csv(path)
+    written = spark.read.schema(scored.schema).option("header", True).csv(path)
+    summary = mdl.cart_prediction_summary(written).first()
+    log.info(
+        "scored %d cart rows into %s: %d predicted purchases (%.1f%%)",
+        summary["items"], path, summary["predicted_purchases"], summary["percent"],
+    )
+    return written
 
 
 def cart_prediction_summary(spark: SparkSession, base_dir: str) -> DataFrame:
