@@ -76,7 +76,10 @@ def test_score_users_and_summaries(spark, sf001, trained):
     ids = [r.user_id for r in users.collect()]
     assert ids == sorted(ids) and len(ids) == len(set(ids))
     summary = models.user_prediction_summary(spark, sf001).first()
-    assert summary.users == len(ids)
+    positives = users.filter(F.col("prediction") == "Will Purchase").count()
+    assert (summary.users, summary.will_purchase) == (len(ids), positives)
+    assert summary.percent_will_purchase == round(100.0 * positives / len(ids), 2)
+    assert set(r.prediction for r in users.collect()) <= {"Will Purchase", "Won't Purchase"}
     carts = models.score_cart_items(spark, sf001)
     n_carts = spark.read.parquet(f"{sf001}/cart_requests.parquet").filter("event_type = 'cart'").count()
     assert carts.count() == n_carts
