@@ -3,8 +3,9 @@
 Rows of a Parquet table are ordered by file path, then by the row index inside the
 file. A global position needs the row counts of all earlier files; that is one small
 row per file, so the prefix sums run over a table whose size is the file count, not
-the row count. Running maxima are split the same way into blocks of rows: a window
-inside each block plus the maximum of all earlier blocks.
+the row count. Running maxima are split the same way into blocks of positions: a
+window inside each block plus the maximum of all earlier blocks (one row per block,
+at most rows / 2^20 of them, which bounds the broadcast of that table).
 """
 
 from __future__ import annotations
@@ -47,22 +48,26 @@ def with_position(df: DataFrame, position: str = "position") -> DataFrame:
     return add_position(rows, file_offsets(rows), position)
 
 
-def running_max_before(df: DataFrame, value: str, out: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def running_max_before(
+    df: DataFrame, value: str, out: str, position: str = "position", block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Add ``out`` = the maximum of ``value`` over all rows stored before each row.
 
-    ``df`` must carry the ``_file`` and ``_row`` columns of :func:`with_stored_order`.
+    ``df`` carries the global ``position`` (see :func:`add_position`). Rows are cut into
+    blocks of ``block_rows`` consecutive positions: a window inside each block gives the
+    maximum of the earlier rows of the block, and a table with one row per block gives
+    the maximum of all earlier blocks. Only the block number, the position and the
+    columns of ``df`` are shuffled, so select just the columns needed before calling.
     Null for the first stored row.
     """
-    blocked = df.withColumn("_block", F.floor(F.col("_row") / F.lit(block_rows)))
-    block_max = blocked.groupBy("_file", "_block").agg(F.max(value).alias("_block_max"))
-    earlier_blocks = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
-    prior = block_max.select("_file", "_block", F.max("_block_max").over(earlier_blocks).alias("_prior_max"))
-    earlier_rows = (
-        Window.partitionBy("_file", "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    blocked = df.withColumn("_block", F.floor((F.col(position) - F.lit(1)) / F.lit(block_rows)))
+    block_max = blocked.groupBy("_block").agg(F.max(value).alias("_block_max"))
+    earlier_blocks = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    prior = block_max.select("_block", F.max("_block_max").over(earlier_blocks).alias("_prior_max"))
+    earlier_rows = Window.partitionBy("_block").orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
     return (
         blocked.withColumn("_inside_max", F.max(value).over(earlier_rows))
-        .join(prior, ["_file", "_block"])
+        .join(F.broadcast(prior), "_block")
         .withColumn(out, F.greatest("_prior_max", "_inside_max"))
         .drop("_block", "_prior_max", "_inside_max")
     )

@@ -226,18 +226,21 @@ def late_arrivals(events: DataFrame, slack_seconds: int = 3600) -> DataFrame:
 
     ``events`` must be a Parquet scan: stored order is file path then row index.
     lateness_seconds = newest earlier event_time minus own event_time, rounded down.
-    Late rows are found first; only they are given their global position.
+    Positions come first, through a broadcast of one row per file, so the one shuffle
+    (rows into blocks of positions) carries five narrow columns and no file paths.
     """
-    rows = with_stored_order(events)
-    with_max = running_max_before(rows, "event_time", "_newest_before")
+    rows = with_stored_order(events).select("_file", "_row", "event_time", "user_id", "event_type")
+    positioned = add_position(rows, file_offsets(rows)).drop("_file", "_row")
+    with_max = running_max_before(positioned, "event_time", "_newest_before")
     lateness_micros = F.unix_micros(F.col("_newest_before").cast("timestamp")) - F.unix_micros(
         F.col("event_time").cast("timestamp")
     )
-    late = with_max.filter(lateness_micros > F.lit(slack_seconds * 1_000_000)).withColumn(
-        "lateness_seconds", F.floor(lateness_micros / F.lit(1_000_000)).cast("bigint")
-    )
-    return add_position(late, file_offsets(rows)).select(
-        "position", "event_time", "lateness_seconds", "user_id", "event_type"
+    return with_max.filter(lateness_micros > F.lit(slack_seconds * 1_000_000)).select(
+        "position",
+        "event_time",
+        F.floor(lateness_micros / F.lit(1_000_000)).cast("bigint").alias("lateness_seconds"),
+        "user_id",
+        "event_type",
     )
 
 
