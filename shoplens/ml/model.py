@@ -20,19 +20,18 @@ from shoplens.schema import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 # Forest settings: 20 trees of depth at most 5, Gini impurity, 32 bins, seed 42.
 FOREST_PARAMS = {"numTrees": 20, "maxDepth": 5, "impurity": "gini", "maxBins": 32, "seed": 42}
 
-# Columns the pipeline adds; dropped before a second model scores the same rows.
-_STAGE_OUTPUTS = (
-    [f"{c}_idx" for c in CATEGORICAL_FEATURES]
-    + [f"{c}_vec" for c in CATEGORICAL_FEATURES]
-    + ["features", "rawPrediction", "probability", "prediction"]
-)
-
-
-def purchase_pipeline(forest_params: dict | None = None) -> Pipeline:
-    """Index and one-hot encode the categorical features, assemble, then a random forest."""
-    idx = [f"{c}_idx" for c in CATEGORICAL_FEATURES]
-    vec = [f"{c}_vec" for c in CATEGORICAL_FEATURES]
-    indexer = StringIndexer(inputCols=CATEGORICAL_FEATURES, outputCols=idx, handleInvalid="keep")
+
+def purchase_pipeline(forest_params: dict | None = None, categorical: list[str] | None = None) -> Pipeline:
+    """Index and one-hot encode the categorical features, assemble, then a random forest.
+
+    ``categorical`` defaults to category, event type, brand and product. The label is
+    derived from the event type, so a model meant to predict purchases before they
+    happen should leave ``event_type`` out.
+    """
+    cats = list(categorical or CATEGORICAL_FEATURES)
+    idx = [f"{c}_idx" for c in cats]
+    vec = [f"{c}_vec" for c in cats]
+    indexer = StringIndexer(inputCols=cats, outputCols=idx, handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=idx, outputCols=vec)
     assembler = VectorAssembler(inputCols=vec + NUMERIC_FEATURES, outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", **{**FOREST_PARAMS, **(forest_params or {})})
@@ -44,9 +43,9 @@ def with_label(features: DataFrame) -> DataFrame:
     return features.withColumn("label", F.col(LABEL).cast("double"))
 
 
-def fit_purchase_model(train: DataFrame) -> PipelineModel:
+def fit_purchase_model(train: DataFrame, categorical: list[str] | None = None) -> PipelineModel:
     """Fit encoders and forest on the training rows as one model."""
-    return purchase_pipeline().fit(with_label(train))
+    return purchase_pipeline(categorical=categorical).fit(with_label(train))
 
 
 def save_model(model: PipelineModel, path: str) -> str:
@@ -74,10 +73,21 @@ def accuracy(scored: DataFrame) -> DataFrame:
     )
 
 
+def _stage_outputs(model: PipelineModel) -> list[str]:
+    """Columns a fitted purchase model adds to the rows it scores."""
+    indexer = model.stages[0]
+    cats = indexer.getInputCols()
+    return (
+        [f"{c}_idx" for c in cats]
+        + [f"{c}_vec" for c in cats]
+        + ["features", "rawPrediction", "probability", "prediction"]
+    )
+
+
 def prediction_mismatches(first: PipelineModel, second: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows scored and rows where the two models disagree, in one pass over ``rows``."""
     a = first.transform(rows).withColumnRenamed("prediction", "_first").drop(
-        *[c for c in _STAGE_OUTPUTS if c != "prediction"]
+        *[c for c in _stage_outputs(first) if c != "prediction"]
     )
     b = second.transform(a)
     return b.agg(

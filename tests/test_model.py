@@ -126,3 +126,13 @@ def test_scoring_set_round_trip(spark, sf001):
     assert flagged.drop("for_prediction").exceptAll(carts.select(*flagged.drop("for_prediction").columns)).count() == 0
     assert flagged.count() == carts.count()
     assert built.filter("for_prediction = 0 AND event_type = 'cart'").count() == 0
+
+
+def test_leak_free_model_without_event_type(spark, sf001):
+    rows = models.session_features(spark, sf001).withColumn("_split", feats.split_column())
+    model = mdl.fit_purchase_model(rows.filter("_split = 'train'"), categorical=["category", "brand", "product"])
+    scored = mdl.predict(model, rows.filter("_split = 'test'"))
+    result = mdl.accuracy(scored).first()
+    assert result.rows == rows.filter("_split = 'test'").count()
+    assert 0.0 <= result.accuracy <= 1.0
+    assert mdl.prediction_mismatches(model, model, rows).first().mismatches == 0
