@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from shoplens.plans.prepare import clean_events, enriched_events
 from shoplens.session import use_utc
@@ -29,3 +30,25 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Any table of the folder, with the session pinned to UTC."""
     use_utc(spark)
     return read_table(spark, base_dir, name)
+
+
+VIEW_TABLES = ["shop_events", "event_lines", "cart_requests", "held_out_purchases"]
+
+
+def register_views(spark: SparkSession, base_dir: str) -> list[str]:
+    """Register the folder's tables and the clean and enriched events as temp views.
+
+    After this, ``spark.sql("SELECT category, count(*) FROM enriched_events GROUP BY 1")``
+    runs against the same definitions the jobs use. Returns the view names.
+    """
+    use_utc(spark)
+    names = []
+    for name in VIEW_TABLES:
+        try:
+            read_table(spark, base_dir, name).createOrReplaceTempView(name)
+        except AnalysisException:
+            continue
+        names.append(name)
+    clean_events(spark.table("shop_events")).createOrReplaceTempView("clean_events")
+    enriched_events(spark.table("shop_events")).createOrReplaceTempView("enriched_events")
+    return names + ["clean_events", "enriched_events"]
