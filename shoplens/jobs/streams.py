@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans.metrics import funnel_from_counts
+from shoplens.schema import TABLE_SCHEMAS
 from shoplens.session import run_dir, use_utc
 from shoplens.sources.tables import read_stream, table_path
 from shoplens.streaming import counters
@@ -24,7 +25,7 @@ FILES_PER_TRIGGER = 1
 
 def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return read_stream(spark, table_path(base_dir, name), FILES_PER_TRIGGER)
+    return read_stream(spark, table_path(base_dir, name), FILES_PER_TRIGGER, TABLE_SCHEMAS.get(name))
 
 
 def _ingest(spark: SparkSession, base_dir: str) -> IngestPaths:

@@ -41,6 +41,19 @@ EVENT_SCHEMA = StructType(
 # Scoring files carry one more column: 1 marks a cart row to score, 0 a context row.
 SCORING_SCHEMA = StructType(EVENT_SCHEMA.fields + [StructField("for_prediction", IntegerType())])
 
+# One text line of a delivered export file; line 1 is the header.
+LINE_SCHEMA = StructType(
+    [StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("line", StringType())]
+)
+
+# Declared schemas of the tables a job folder holds.
+TABLE_SCHEMAS = {
+    "shop_events": EVENT_SCHEMA,
+    "held_out_purchases": EVENT_SCHEMA,
+    "cart_requests": SCORING_SCHEMA,
+    "event_lines": LINE_SCHEMA,
+}
+
 # Text put in place of a missing category code or brand.
 EMPTY = "empty"
 # Category or product name when neither the category code nor the brand tells it.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shoplens.schema import EVENT_SCHEMA, SCORING_SCHEMA
+from shoplens.schema import EVENT_SCHEMA, SCORING_SCHEMA, TABLE_SCHEMAS
 
 # Layout of event_time in the shop's CSV exports.
 EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss z"
@@ -20,8 +20,15 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a folder of tables."""
-    return spark.read.parquet(table_path(base_dir, name))
+    """Read one Parquet table of a folder of tables.
+
+    Tables with a known layout are read with their declared schema, so no file footer
+    is opened to infer it and a file of another layout fails at once.
+    """
+    reader = spark.read
+    if name in TABLE_SCHEMAS:
+        reader = reader.schema(TABLE_SCHEMAS[name])
+    return reader.parquet(table_path(base_dir, name))
 
 
 def read_events_csv(spark: SparkSession, path: str, schema: StructType = EVENT_SCHEMA) -> DataFrame:
