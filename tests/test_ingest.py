@@ -108,3 +108,74 @@ def test_restart_resumes_and_redelivery_adds_nothing(spark, scratch):
     assert quarantined_lines(spark, paths).count() == 9
     run()
     assert ingested_events(spark, paths).count() == 6
+
+
+def _random_rows(seed, n):
+    """Event rows made up for this test, with awkward text: commas, quotes, accents."""
+    import datetime as dt
+    import random
+
+    rng = random.Random(seed)
+    alphabet = 'abcXYZ ,"é–ñ.'
+    def text():
+        return "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8)))
+    rows = []
+    for _ in range(n):
+        ts = dt.datetime(2024, 10, 1) + dt.timedelta(seconds=rng.randint(0, 31 * 86400 - 1))
+        rows.append(
+            (
+                ts.strftime("%Y-%m-%d %H:%M:%S UTC"),
+                rng.choice(["view", "cart", "purchase", ""]),
+                str(rng.choice([0, 1, -5, 2**63 - 1, -(2**63), rng.randint(1, 10**12)])),
+                str(rng.randint(10**18, 2**63 - 1)),
+                text(),
+                text(),
+                rng.choice(["0", "0.5", "12.", "3.25", ".75", str(rng.randint(0, 10**6))]),
+                str(rng.randint(1, 10**9)),
+                text(),
+            )
+        )
+    return rows
+
+
+def test_csv_written_rows_parse_back_exactly(spark):
+    import csv
+    import io
+
+    rows = _random_rows(7, 400)
+    buffer = io.StringIO()
+    csv.writer(buffer, lineterminator="\n").writerows(rows)
+    lines = [HEADER] + buffer.getvalue().split("\n")[:-1]
+    good, bad = parse_event_lines(_lines(spark, [("r.csv", lines)]))
+    assert bad.count() == 0
+    got = {r.line_no: r for r in good.collect()}
+    assert len(got) == len(rows)
+    for i, row in enumerate(rows):
+        parsed = got[i + 2]
+        assert str(parsed.event_time) == row[0][:19]
+        assert (parsed.event_type or "") == row[1]
+        assert (parsed.product_id, parsed.category_id, parsed.user_id) == (int(row[2]), int(row[3]), int(row[7]))
+        assert (parsed.category_code or "", parsed.brand or "", parsed.user_session or "") == (row[4], row[5], row[8])
+        assert parsed.price == float(row[6])
+
+
+def test_corrupted_rows_are_quarantined(spark):
+    rows = _random_rows(11, 60)
+    corruptions = [
+        lambda r: r[:8],                                   # a field missing
+        lambda r: r + ("x",),                              # a field too many
+        lambda r: (r[0].replace(" UTC", ""),) + r[1:],     # time without zone
+        lambda r: r[:2] + ("12a",) + r[3:],                # id not a number
+        lambda r: r[:3] + ("99999999999999999999",) + r[4:],  # id beyond 64 bits
+        lambda r: r[:6] + ("N/A",) + r[7:],                # price not a number
+        lambda r: r[:6] + ("",) + r[7:],                   # price missing
+    ]
+    import csv
+    import io
+
+    broken = [corruptions[i % len(corruptions)](row) for i, row in enumerate(rows)]
+    buffer = io.StringIO()
+    csv.writer(buffer, lineterminator="\n").writerows(broken)
+    lines = [HEADER] + buffer.getvalue().split("\n")[:-1]
+    good, bad = parse_event_lines(_lines(spark, [("c.csv", lines)]))
+    assert good.count() == 0 and bad.count() == len(rows)
