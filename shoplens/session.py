@@ -68,12 +68,22 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
-# Folders made for local sessions that had no spark.checkpoint.dir, one per context.
+# Folders made for local sessions that had no spark.checkpoint.dir, one per session.
 _LOCAL_DIRS: dict[int, str] = {}
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None over Spark Connect."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    sc = _context(spark)
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    return (master or "").startswith("local")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -84,16 +94,19 @@ def shared_dir(spark: SparkSession) -> str:
     and recorded; on a cluster an unset setting is an error, because a machine-local
     folder would not be visible to the executors.
     """
-    sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        path = _LOCAL_DIRS.get(id(sc))
+    sc = _context(spark)
+    if sc is not None:
+        path = sc.getConf().get("spark.checkpoint.dir", None)
+    else:
+        path = spark.conf.get("spark.checkpoint.dir", None)
+    key = id(sc if sc is not None else spark)
+    path = path or _LOCAL_DIRS.get(key)
     if not path:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running shoplens jobs")
         path = tempfile.mkdtemp(prefix="shoplens-")
-        _LOCAL_DIRS[id(sc)] = path
-    if sc.getCheckpointDir() is None:
+        _LOCAL_DIRS[key] = path
+    if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
 
