@@ -123,13 +123,18 @@ def parse_event_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def lines_from_files(files: DataFrame) -> DataFrame:
+def lines_from_files(files: DataFrame, root: str | None = None) -> DataFrame:
     """Export lines from whole-file text rows (``spark.read.text(path, wholetext=True)``).
 
-    Adds the 1-based line number of each line; the file name is the path read from
-    the hidden ``_metadata`` column.
+    Adds the 1-based line number of each line. The file name is the path read from
+    the hidden ``_metadata`` column, relative to ``root`` when given (so a landing
+    folder can move without renaming its files). Works on batch and streaming reads.
+    Each file is one row here, so a single file must fit in one task.
     """
-    with_name = files.select(F.col("_metadata.file_path").alias("file_name"), "value")
+    path = F.col("_metadata.file_path")
+    if root is not None:
+        path = F.regexp_replace(path, "^.*?\\Q" + root.rstrip("/") + "\\E/", "")
+    with_name = files.select(path.alias("file_name"), "value")
     parts = F.posexplode(F.split(F.regexp_replace("value", "\n\\z", ""), "\n"))
     return with_name.select("file_name", parts.alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"

@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.sources.event_lines import LINE_COLUMNS, TYPED_COLUMNS, classify_lines, distinct_lines
+from shoplens.sources.event_lines import LINE_COLUMNS, TYPED_COLUMNS, classify_lines, distinct_lines, lines_from_files
 from shoplens.streaming.sinks import BATCH, read_batches, write_batch
 
 
@@ -60,6 +60,29 @@ def start_ingest(lines_stream: DataFrame, paths: IngestPaths, checkpoint: str, a
     return writer.start()
 
 
+def start_csv_ingest(
+    spark: SparkSession,
+    landing: str,
+    paths: IngestPaths,
+    checkpoint: str,
+    available_now: bool = True,
+    files_per_trigger: int = 100,
+):
+    """Ingest raw CSV export files as they land in ``landing`` (any depth of folders).
+
+    Files are read whole and split into numbered lines, named relative to ``landing``,
+    then go through the same exactly-once batches as :func:`start_ingest`.
+    """
+    files = (
+        spark.readStream.format("text")
+        .option("wholetext", True)
+        .option("recursiveFileLookup", True)
+        .option("maxFilesPerTrigger", files_per_trigger)
+        .load(landing)
+    )
+    return start_ingest(lines_from_files(files, root=landing), paths, checkpoint, available_now)
+
+
 def ingested_events(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The typed event table written so far, without the batch column."""
     return spark.read.parquet(paths.events).drop(BATCH)

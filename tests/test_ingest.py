@@ -179,3 +179,25 @@ def test_corrupted_rows_are_quarantined(spark):
     lines = [HEADER] + buffer.getvalue().split("\n")[:-1]
     good, bad = parse_event_lines(_lines(spark, [("c.csv", lines)]))
     assert good.count() == 0 and bad.count() == len(rows)
+
+
+def test_csv_landing_folder_ingests_each_file_once(spark, scratch):
+    from shoplens.streaming.ingest import start_csv_ingest
+
+    landing = os.path.join(scratch, "landing")
+    out = IngestPaths.under(os.path.join(scratch, "out"))
+    checkpoint = os.path.join(scratch, "checkpoint")
+    os.makedirs(os.path.join(landing, "2024-10-01"))
+    with open(os.path.join(landing, "2024-10-01", "a.csv"), "w", newline="") as f:
+        f.write("\r\n".join(PLAIN_FILE) + "\r\n")
+    start_csv_ingest(spark, landing, out, checkpoint).awaitTermination()
+    events = ingested_events(spark, out)
+    assert events.count() == 5
+    assert {r.file_name for r in events.select("file_name").distinct().collect()} == {"2024-10-01/a.csv"}
+    os.makedirs(os.path.join(landing, "2024-10-02"))
+    with open(os.path.join(landing, "2024-10-02", "b.csv"), "w") as f:
+        f.write("\n".join(INDEXED_FILE) + "\n")
+    start_csv_ingest(spark, landing, out, checkpoint).awaitTermination()
+    start_csv_ingest(spark, landing, out, checkpoint).awaitTermination()
+    assert ingested_events(spark, out).count() == 6
+    assert quarantined_lines(spark, out).count() == 9
