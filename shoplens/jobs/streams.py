@@ -19,8 +19,10 @@ from shoplens.streaming import counters
 from shoplens.streaming.ingest import IngestPaths, ingested_events, quarantined_lines, start_ingest
 from shoplens.streaming.sinks import BATCH, latest_per_key, read_batches
 
-# Files read per micro-batch: files enter the stream one at a time, in arrival order.
-FILES_PER_TRIGGER = 1
+# Files read per micro-batch, in arrival order. Each batch pays a fixed cost (planning,
+# state-store commits), so batches take many files; the watermark advances only
+# between batches, so larger batches never drop a late row.
+FILES_PER_TRIGGER = 64
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

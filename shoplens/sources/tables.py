@@ -73,7 +73,7 @@ def with_stored_order(df: DataFrame) -> DataFrame:
 
 
 def read_stream(
-    spark: SparkSession, path: str, files_per_trigger: int = 1, schema: StructType | str | None = None
+    spark: SparkSession, path: str, files_per_trigger: int = 64, schema: StructType | str | None = None
 ) -> DataFrame:
     """A Parquet table as a file stream, ``files_per_trigger`` files per micro-batch.
 
