@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import weekday_of
 from shoplens.operators.counting import row_count, type_counts
-from shoplens.operators.stored_order import add_position, file_offsets, running_max_before
+from shoplens.operators.stored_order import add_position, file_offsets, running_max_before, table_shape
 from shoplens.sources.tables import with_stored_order
 from shoplens.schema import CART, EVENT_COLUMNS, FUNNEL_STAGES, PURCHASE, VIEW
 
@@ -230,8 +230,10 @@ def late_arrivals(events: DataFrame, slack_seconds: int = 3600) -> DataFrame:
     (rows into blocks of positions) carries five narrow columns and no file paths.
     """
     rows = with_stored_order(events).select("_file", "_row", "event_time", "user_id", "event_type")
-    positioned = add_position(rows, file_offsets(rows)).drop("_file", "_row")
-    with_max = running_max_before(positioned, "event_time", "_newest_before")
+    offsets = file_offsets(rows)
+    files, total = table_shape(offsets)
+    positioned = add_position(rows, offsets, files=files).drop("_file", "_row")
+    with_max = running_max_before(positioned, "event_time", "_newest_before", total_rows=total)
     lateness_micros = F.unix_micros(F.col("_newest_before").cast("timestamp")) - F.unix_micros(
         F.col("event_time").cast("timestamp")
     )
@@ -253,12 +255,12 @@ def first_rows(events: DataFrame, n: int) -> DataFrame:
     files, so a sample of a huge table reads one or a few files.
     """
     rows = with_stored_order(events)
-    head_files = file_offsets(rows).filter(F.col("_offset") < F.lit(n)).collect()
+    head_files = file_offsets(rows).filter(F.col("_offset") < F.lit(n)).select("_file", "_offset").collect()
     spark = events.sparkSession
     offsets = spark.createDataFrame(head_files, "_file string, _offset bigint")
     head = rows.filter(F.col("_file").isin([r[0] for r in head_files]) & (F.col("_row") < F.lit(n)))
     return (
-        add_position(head, offsets)
+        add_position(head, offsets, files=len(head_files))
         .filter(F.col("position") <= F.lit(n))
         .orderBy("position")
         .select(*EVENT_COLUMNS)

@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.stored_order import broadcast_if_small
 from shoplens.schema import EVENT_COLUMNS
 
 # Header prefix of files that carry a leftover pandas index column.
@@ -80,22 +81,26 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE_COLUMNS).dropDuplicates(["file_name", "line_no"])
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, files: int | None = None) -> DataFrame:
     """Every non-empty data line with its parsed values and a ``_good`` flag.
 
     ``lines`` should already be distinct per (file_name, line_no). The per-file index
-    flag comes from the header rows joined back on the file name; that table has one
-    short row per file, so it is broadcast and a very large file never concentrates
-    in one shuffle partition.
+    flag comes from the header rows joined back on the file name. That table has one
+    short row per file; given the file count ``files`` it is broadcast when within the
+    limit, so a very large file never concentrates in one shuffle partition. Otherwise
+    (or when the count is unknown) the join is left to adaptive execution, which
+    broadcasts small sides and splits skewed partitions.
     """
     headers = lines.filter(F.col("line_no") == 1).select(
         "file_name", F.col("line").startswith(INDEX_HEADER_PREFIX).alias("_indexed")
     )
+    if files is not None:
+        headers = broadcast_if_small(headers, files)
     data = (
         lines.filter(F.col("line_no") != 1)
         .withColumn("_text", _text(F.col("line")))
         .filter(F.col("_text") != F.lit(""))
-        .join(F.broadcast(headers), "file_name", "left")
+        .join(headers, "file_name", "left")
         .withColumn("_indexed", F.coalesce("_indexed", F.lit(False)))
     )
     split = data.withColumn("_all", F.regexp_extract_all(F.concat(F.lit(","), "_text"), F.lit(FIELD_PATTERN), 1))

@@ -35,19 +35,25 @@ class IngestPaths:
 
 
 def ingest_batch(lines: DataFrame, batch_id: int, paths: IngestPaths) -> None:
-    """Ingest one micro-batch of export lines (the ``foreachBatch`` body)."""
+    """Ingest one micro-batch of export lines (the ``foreachBatch`` body).
+
+    The batch's new distinct lines are kept (memory, then disk) for the three writes;
+    counting their header rows sizes the per-file lookup before it is broadcast.
+    """
     spark = lines.sparkSession
     new = distinct_lines(lines)
     seen = read_batches(spark, paths.manifest, before=batch_id)
     if seen is not None:
         new = new.join(seen.select("file_name").distinct(), "file_name", "left_anti")
-    classified = classify_lines(new).persist(StorageLevel.MEMORY_AND_DISK)
+    new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        files = new.filter(F.col("line_no") == 1).count()
+        classified = classify_lines(new, files)
         write_batch(classified.filter(F.col("_good")).select(*TYPED_COLUMNS), batch_id, paths.events)
         write_batch(classified.filter(~F.col("_good")).select(*LINE_COLUMNS), batch_id, paths.rejects)
         write_batch(new.select("file_name").distinct(), batch_id, paths.manifest)
     finally:
-        classified.unpersist()
+        new.unpersist()
 
 
 def start_ingest(lines_stream: DataFrame, paths: IngestPaths, checkpoint: str, available_now: bool = True):

@@ -94,3 +94,20 @@ def test_first_rows_reads_leading_files_in_order(spark, scratch):
     events = spark.read.parquet(scratch)
     assert [r.user_id for r in metrics.first_rows(events, 4).collect()] == [1, 2, 3, 4]
     assert [r.user_id for r in metrics.first_rows(events, 100).collect()] == list(range(1, 10))
+
+
+def test_large_side_tables_are_joined_without_broadcast(spark, scratch, monkeypatch):
+    from shoplens.operators import stored_order
+
+    _write_parts(scratch, [[5, 1, 9], [2], [7, 3, 11, 4, 0]])
+    monkeypatch.setattr(stored_order, "MAX_BROADCAST_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = with_position(spark.read.parquet(scratch))
+        got = running_max_before(df, "v", "before", block_rows=2, total_rows=9).orderBy("position")
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        flat = [5, 1, 9, 2, 7, 3, 11, 4, 0]
+        assert [r.before for r in got.collect()] == [None] + [max(flat[:i]) for i in range(1, 9)]
+        assert "BroadcastExchange" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
