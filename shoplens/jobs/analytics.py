@@ -719,3 +719,24 @@ SELECT category, CAST(event_time AS DATE) AS date,
             ELSE count(*) FILTER (WHERE event_type = 'purchase') * 1.0
                  / count(*) FILTER (WHERE event_type = 'cart') END AS purchase_per_cart
 FROM enriched WHERE event_type IN ('view', 'cart', 'purchase') GROUP BY 1, 2"""
+
+
+def repeat_buyers_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Buyers per category and the share who bought in more than one session."""
+    return metrics.repeat_buyers_by_category(enriched(spark, base_dir))
+
+
+REPEAT_BUYERS_BY_CATEGORY_SQL = f"""
+WITH {ENRICHED_CTE},
+per_user AS (
+    SELECT category, user_id, count(DISTINCT user_session) AS sessions
+    FROM enriched WHERE event_type = 'purchase' GROUP BY category, user_id
+)
+SELECT category, count(*) AS buyers, count(*) FILTER (WHERE sessions >= 2) AS repeat_buyers,
+       (count(*) FILTER (WHERE sessions >= 2)) * 1.0 / count(*) AS repeat_share
+FROM per_user GROUP BY category"""
+
+
+def cart_to_purchase_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per category, carts bought later in the session and the median and 90th percentile delay."""
+    return metrics.cart_to_purchase_latency(enriched(spark, base_dir))

@@ -296,3 +296,61 @@ def category_conversion_by_day(enriched: DataFrame) -> DataFrame:
         .agg(*type_counts(FUNNEL_STAGES, suffix="s", df=enriched))
         .withColumn("purchase_per_cart", F.try_divide(F.col("purchases").cast("double"), F.col("carts").cast("double")))
     )
+
+
+def repeat_buyers_by_category(enriched: DataFrame) -> DataFrame:
+    """Per category: buyers, buyers who purchased in two or more sessions, and their share.
+
+    Purchases are first reduced to one row per (category, user) with the user's
+    purchase sessions, so a heavy buyer adds one row, not all of their purchases.
+    """
+    per_user = (
+        enriched.filter(F.col("event_type") == PURCHASE)
+        .groupBy("category", "user_id")
+        .agg(F.countDistinct("user_session").alias("_sessions"))
+    )
+    return (
+        per_user.groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("buyers"),
+            F.count_if(F.col("_sessions") >= 2).cast("bigint").alias("repeat_buyers"),
+        )
+        .withColumn("repeat_share", F.col("repeat_buyers") / F.col("buyers"))
+    )
+
+
+# Accuracy of the quantile sketch: rank error at most 1 / LATENCY_ACCURACY of the rows.
+LATENCY_ACCURACY = 10_000
+
+
+def cart_to_purchase_latency(enriched: DataFrame, accuracy: int = LATENCY_ACCURACY) -> DataFrame:
+    """Per category: carted products bought later in the same session, and how long it took.
+
+    For each (session, product) the earliest cart row is paired with the earliest
+    purchase at or after it; the cart side has one row per key, so the join never
+    pairs repeated carts with repeated purchases. Median and 90th percentile seconds
+    come from a bounded quantile sketch per category.
+    """
+    carts = (
+        enriched.filter((F.col("event_type") == CART) & F.col("user_session").isNotNull())
+        .groupBy("user_session", "product_id")
+        .agg(F.min("event_time").alias("_cart_time"), F.min("category").alias("category"))
+    )
+    buys = enriched.filter((F.col("event_type") == PURCHASE) & F.col("user_session").isNotNull()).select(
+        "user_session", "product_id", F.col("event_time").alias("_buy_time")
+    )
+    paired = (
+        carts.join(buys, ["user_session", "product_id"])
+        .filter(F.col("_buy_time") >= F.col("_cart_time"))
+        .groupBy("user_session", "product_id", "category", "_cart_time")
+        .agg(F.min("_buy_time").alias("_buy_time"))
+        .withColumn(
+            "_seconds",
+            (F.unix_micros(F.col("_buy_time")) - F.unix_micros(F.col("_cart_time"))) / F.lit(1_000_000.0),
+        )
+    )
+    return paired.groupBy("category").agg(
+        F.count(F.lit(1)).alias("bought_carts"),
+        F.percentile_approx("_seconds", 0.5, accuracy).alias("median_seconds"),
+        F.percentile_approx("_seconds", 0.9, accuracy).alias("p90_seconds"),
+    )

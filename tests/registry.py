@@ -61,6 +61,7 @@ STATED = {
     "session_features": (models.session_features, models.SESSION_FEATURES_SQL),
     "features_without_target": (models.features_without_target, models.FEATURES_WITHOUT_TARGET_SQL),
     "feature_vocabulary": (models.feature_vocabulary, models.FEATURE_VOCABULARY_SQL),
+    "repeat_buyers_by_category": (analytics.repeat_buyers_by_category, analytics.REPEAT_BUYERS_BY_CATEGORY_SQL),
     "ingest_event_files": (streams.ingest_event_files, streams.INGEST_EVENT_FILES_SQL),
     "event_line_rejects": (streams.event_line_rejects, streams.EVENT_LINE_REJECTS_SQL),
     "streaming_ingest_events": (streams.streaming_ingest_events, streams.INGEST_EVENT_FILES_SQL),

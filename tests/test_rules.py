@@ -158,3 +158,23 @@ def test_shuffle_sizing():
     assert shuffle_partitions_for(128 * 2**20) == 1
     assert shuffle_partitions_for(128 * 2**20 + 1) == 2
     assert shuffle_partitions_for(20 * 2**40) == 163840
+
+
+def test_cart_to_purchase_latency_pairs_first_cart_with_first_later_purchase(spark):
+    from shoplens.plans.metrics import cart_to_purchase_latency
+
+    m = dt.timedelta(minutes=1)
+    rows = [
+        _event(T0, "cart", product_id=1, session="a"),
+        _event(T0 + m, "cart", product_id=1, session="a"),
+        _event(T0 + 3 * m, "purchase", product_id=1, session="a"),
+        _event(T0 + 9 * m, "purchase", product_id=1, session="a"),
+        _event(T0 - m, "purchase", product_id=2, session="a"),
+        _event(T0, "cart", product_id=2, session="a"),
+        _event(T0, "cart", product_id=3, session="b"),
+        _event(T0 + 10 * m, "purchase", product_id=3, session="b"),
+        _event(T0, "cart", product_id=4, session="c"),
+        _event(T0 + m, "purchase", product_id=4, session="d"),
+    ]
+    got = cart_to_purchase_latency(_enriched(spark, rows)).collect()
+    assert [(r.category, r.bought_carts, r.median_seconds, r.p90_seconds) for r in got] == [("a", 2, 180.0, 600.0)]

@@ -23,3 +23,32 @@ def test_approx_daily_visitors_batch_and_stream(spark, sf001):
         got = {r.day: r.visitors for r in job(spark, sf001).collect()}
         assert got.keys() == exact.keys()
         assert all(_close(got[d], n) for d, n in exact.items())
+
+
+def test_latency_matches_brute_force(spark, sf001):
+    import math
+
+    from shoplens.testing import duckdb_frame
+
+    pairs = duckdb_frame(
+        f"""
+        WITH {analytics.ENRICHED_CTE},
+        carts AS (SELECT user_session, product_id, min(event_time) AS t, min(category) AS category
+                  FROM enriched WHERE event_type = 'cart' AND user_session IS NOT NULL
+                  GROUP BY user_session, product_id),
+        bought AS (SELECT c.category, c.user_session, c.product_id, min(e.event_time) - c.t AS d
+                   FROM carts c JOIN enriched e
+                     ON e.user_session = c.user_session AND e.product_id = c.product_id
+                    AND e.event_type = 'purchase' AND e.event_time >= c.t
+                   GROUP BY c.category, c.user_session, c.product_id, c.t)
+        SELECT category, epoch(d) AS seconds FROM bought""",
+        sf001,
+    )
+    got = {r.category: r for r in analytics.cart_to_purchase_latency(spark, sf001).collect()}
+    assert set(got) == set(pairs["category"])
+    for category, group in pairs.groupby("category"):
+        values = sorted(group["seconds"])
+        row = got[category]
+        assert row.bought_carts == len(values)
+        for p, value in ((0.5, row.median_seconds), (0.9, row.p90_seconds)):
+            assert value == values[max(0, math.ceil(p * len(values)) - 1)]
