@@ -17,6 +17,7 @@ from shoplens.sinks import write_parquet
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job, then show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m shoplens", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="module.function of shoplens.jobs, e.g. analytics.event_funnel")
     parser.add_argument("base_dir", help="folder holding shop_events, event_lines, cart_requests, held_out_purchases")
