@@ -9,6 +9,8 @@ results current as files arrive and resume after a restart.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans.metrics import funnel_from_counts
@@ -19,6 +21,8 @@ from shoplens.streaming import counters
 from shoplens.streaming.ingest import IngestPaths, ingested_events, quarantined_lines, start_ingest
 from shoplens.streaming.sinks import BATCH, latest_per_key, read_batches
 
+log = logging.getLogger(__name__)
+
 # Files read per micro-batch, in arrival order. Each batch pays a fixed cost (planning,
 # state-store commits), so batches take many files; the watermark advances only
 # between batches, so larger batches never drop a late row.
@@ -54,7 +58,11 @@ def streaming_ingest_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _run(spark: SparkSession, aggregate: DataFrame, name: str, output_mode: str = "update") -> DataFrame:
     root = run_dir(spark, f"streams/{name}")
-    counters.run_to_sink(aggregate, f"{root}/out", f"{root}/_checkpoint", output_mode).awaitTermination()
+    query = counters.run_to_sink(aggregate, f"{root}/out", f"{root}/_checkpoint", output_mode)
+    query.awaitTermination()
+    dropped = counters.rows_dropped_as_late(query)
+    if dropped:
+        log.warning("%s: %d rows arrived behind the watermark and were not counted", name, dropped)
     out = read_batches(spark, f"{root}/out")
     if out is None:
         return spark.createDataFrame([], aggregate.schema)

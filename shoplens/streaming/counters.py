@@ -91,3 +91,16 @@ def run_to_sink(aggregate: DataFrame, path: str, checkpoint: str, output_mode: s
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def rows_dropped_as_late(query) -> int:
+    """Rows a query dropped for arriving behind its watermark, from its recent progress.
+
+    Spark never drops a row that is within the watermark delay; rows further behind
+    may be counted or dropped, and the dropped ones are reported here (0 = none).
+    """
+    return sum(
+        int(operator["numRowsDroppedByWatermark"] or 0)
+        for progress in query.recentProgress
+        for operator in progress["stateOperators"]
+    )
