@@ -142,12 +142,18 @@ def yes_no(prediction: str = "prediction"):
 def evaluate_cart_scores(scored_requested: DataFrame, purchases: DataFrame) -> DataFrame:
     """Confusion counts and accuracy of cart predictions against purchases that followed.
 
-    A cart row is bought when a later purchase has its user, session and product;
-    repeated purchases count once (the keys are made distinct before the join).
+    A cart row is bought when a later purchase has its user, session and product
+    (a missing session matches a missing session); repeated purchases count once,
+    as the keys are made distinct before the join.
     """
     keys = ["user_id", "user_session", "product_id"]
-    bought = purchases.select(*keys).distinct().withColumn("_bought", F.lit(True))
-    rows = scored_requested.join(bought, keys, "left").withColumn("_bought", F.coalesce("_bought", F.lit(False)))
+    bought = purchases.select(*[F.col(k).alias(f"_b_{k}") for k in keys]).distinct().withColumn("_bought", F.lit(True))
+    same = [scored_requested[k].eqNullSafe(bought[f"_b_{k}"]) for k in keys]
+    rows = (
+        scored_requested.join(bought, same, "left")
+        .drop(*[f"_b_{k}" for k in keys])
+        .withColumn("_bought", F.coalesce("_bought", F.lit(False)))
+    )
     pos = F.col("prediction") == 1.0
     yes = F.col("_bought")
     return rows.agg(

@@ -87,11 +87,15 @@ def test_score_users_and_summaries(spark, sf001, trained):
     assert models.cart_prediction_summary(spark, sf001).first().items == n_carts
 
 
-def test_evaluation_counts_fixed_by_tables(spark, sf001, trained):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_evaluation_counts_fixed_by_tables(spark, data_root, folder):
+    sf001 = f"{data_root}/{folder}"
     got = models.evaluate_cart_scores(spark, sf001).first()
     requests = spark.read.parquet(f"{sf001}/cart_requests.parquet").filter("for_prediction = 1 AND event_type = 'cart'")
     held = spark.read.parquet(f"{sf001}/held_out_purchases.parquet").select("user_id", "user_session", "product_id")
-    bought = requests.join(held.distinct(), ["user_id", "user_session", "product_id"], "left_semi").count()
+    keys = ["user_id", "user_session", "product_id"]
+    held = held.distinct().select(*[F.col(k).alias(f"h_{k}") for k in keys])
+    bought = requests.join(held, [requests[k].eqNullSafe(held[f"h_{k}"]) for k in keys], "left_semi").count()
     assert (got.scored, got.bought) == (requests.count(), bought)
     assert got.true_pos + got.false_pos + got.false_neg + got.true_neg == got.scored
 
