@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.plans.metrics import funnel_from_counts
 from shoplens.schema import TABLE_SCHEMAS
@@ -65,26 +66,26 @@ def _run(spark: SparkSession, aggregate: DataFrame, name: str, output_mode: str
         log.warning("%s: %d rows arrived behind the watermark and were not counted", name, dropped)
     out = read_batches(spark, f"{root}/out")
     if out is None:
-        return spark.createDataFrame([], aggregate.schema)
+        return spark.createDataFrame([], StructType(aggregate.schema.fields + [StructField(BATCH, LongType())]))
     return out
 
 
 def streaming_event_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Funnel counts kept by a running aggregate over the event stream."""
-    log = _run(spark, counters.funnel_counts(_stream(spark, base_dir, "shop_events")), "funnel")
-    return funnel_from_counts(latest_per_key(log, ["event_type"]))
+    updates = _run(spark, counters.funnel_counts(_stream(spark, base_dir, "shop_events")), "funnel")
+    return funnel_from_counts(latest_per_key(updates, ["event_type"]))
 
 
 def streaming_hourly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts per event-time hour window, late rows included."""
-    log = _run(spark, counters.hourly_counts(_stream(spark, base_dir, "shop_events")), "hourly")
-    return latest_per_key(log, ["window_start"])
+    updates = _run(spark, counters.hourly_counts(_stream(spark, base_dir, "shop_events")), "hourly")
+    return latest_per_key(updates, ["window_start"])
 
 
 def streaming_session_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cart and purchase rows per session, kept up to date."""
-    log = _run(spark, counters.session_activity(_stream(spark, base_dir, "shop_events")), "sessions")
-    return counters.session_totals(latest_per_key(log, ["user_session", "window_start"]))
+    updates = _run(spark, counters.session_activity(_stream(spark, base_dir, "shop_events")), "sessions")
+    return counters.session_totals(latest_per_key(updates, ["user_session", "window_start"]))
 
 
 def streaming_dedup_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,8 +96,8 @@ def streaming_dedup_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_approx_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch estimate of distinct visitors per day, kept up to date."""
-    log = _run(spark, counters.daily_visitors(_stream(spark, base_dir, "shop_events")), "visitors")
-    return latest_per_key(log, ["day"])
+    updates = _run(spark, counters.daily_visitors(_stream(spark, base_dir, "shop_events")), "visitors")
+    return latest_per_key(updates, ["day"])
 
 
 # DuckDB statements of the final streaming results (the batch answers they converge to).

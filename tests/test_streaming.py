@@ -110,3 +110,17 @@ def test_rows_behind_the_watermark_are_counted_or_reported(spark, scratch):
     counted = latest_per_key(read_batches(spark, out), ["window_start"]).agg(F.sum("view_count")).first()[0]
     # Rows beyond the watermark may or may not be dropped; each row is either counted or reported.
     assert counted + counters.rows_dropped_as_late(query) == 3
+
+
+def test_jobs_on_an_empty_log(spark, scratch):
+    import pyarrow as pa
+
+    from shoplens.jobs import streams
+    from shoplens.schema import EVENT_SCHEMA
+
+    table = pa.Table.from_pylist([], schema=spark.createDataFrame([], EVENT_SCHEMA).toArrow().schema)
+    pq.write_table(table, os.path.join(scratch, "shop_events.parquet"))
+    assert streams.streaming_hourly_activity(spark, scratch).count() == 0
+    assert streams.streaming_session_activity(spark, scratch).count() == 0
+    funnel = {r.stage: r.events for r in streams.streaming_event_funnel(spark, scratch).collect()}
+    assert funnel == {"view": 0, "cart": 0, "purchase": 0}
