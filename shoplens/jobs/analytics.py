@@ -504,7 +504,7 @@ BRAND_ROLLUP_PURCHASED_SQL = f"""
 WITH {_hierarchy_cte(PURCHASE_TYPE)}
 SELECT 'brand' AS level, category, brand, CAST(count AS BIGINT) AS total FROM hierarchy
 UNION ALL SELECT 'category', category, NULL, CAST(sum(count) AS BIGINT) FROM hierarchy GROUP BY category
-UNION ALL SELECT 'all', NULL, NULL, CAST(sum(count) AS BIGINT) FROM hierarchy"""
+UNION ALL SELECT 'all', NULL, NULL, CAST(sum(count) AS BIGINT) FROM hierarchy HAVING count(*) > 0"""
 
 
 # ---------------------------------------------------------------------------

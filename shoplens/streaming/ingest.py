@@ -14,11 +14,17 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.utils import AnalysisException
 from pyspark.sql import functions as F
 
 from shoplens.sources.event_lines import LINE_COLUMNS, TYPED_COLUMNS, classify_lines, distinct_lines, lines_from_files
+from shoplens.schema import EVENT_SCHEMA, LINE_SCHEMA
 from shoplens.streaming.sinks import BATCH, read_batches, write_batch
 
+# Typed rows of the ingested event table: the line's key, then the nine event columns.
+TYPED_SCHEMA = StructType(LINE_SCHEMA.fields[:2] + EVENT_SCHEMA.fields)
+
 
 @dataclass(frozen=True)
 class IngestPaths:
@@ -89,11 +95,24 @@ def start_csv_ingest(
     return start_ingest(lines_from_files(files, root=landing), paths, checkpoint, available_now)
 
 
+def _written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Rows written under ``path`` with the declared schema, without the batch column.
+
+    Empty when no batch has written anything yet.
+    """
+    full = StructType(schema.fields + [StructField(BATCH, LongType())])
+    try:
+        df = spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        df = spark.createDataFrame([], full)
+    return df.drop(BATCH)
+
+
 def ingested_events(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """The typed event table written so far, without the batch column."""
-    return spark.read.parquet(paths.events).drop(BATCH)
+    """The typed event table written so far."""
+    return _written(spark, paths.events, TYPED_SCHEMA)
 
 
 def quarantined_lines(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """The quarantined lines written so far, without the batch column."""
-    return spark.read.parquet(paths.rejects).drop(BATCH)
+    """The quarantined lines written so far."""
+    return _written(spark, paths.rejects, LINE_SCHEMA)
