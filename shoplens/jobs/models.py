@@ -14,6 +14,8 @@ import os
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+from py4j.protocol import Py4JJavaError
 
 from shoplens.jobs.analytics import WEIGHTS_CTE
 from shoplens.jobs.common import enriched, table
@@ -64,7 +66,10 @@ def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
 def train_purchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build features, split by session, fit encoders and forest, save, reload, score the test part."""
     rows = _checkpointed_features(spark, base_dir).withColumn("_split", feats.split_column())
-    model = mdl.fit_purchase_model(rows.filter(F.col("_split") == "train"))
+    train = rows.filter(F.col("_split") == "train")
+    if train.isEmpty():
+        raise ValueError(f"no session with a cart or purchase to train on in {base_dir}")
+    model = mdl.fit_purchase_model(train)
     path = mdl.save_model(model, model_path(spark, base_dir))
     scored = mdl.predict(mdl.load_model(path), rows)
     is_test = F.col("_split") == "test"
@@ -81,7 +86,7 @@ def trained_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     path = model_path(spark, base_dir)
     try:
         return mdl.load_model(path)
-    except Exception:
+    except (AnalysisException, Py4JJavaError, OSError):
         log.info("no saved purchase model at %s; training one", path)
         train_purchase_model(spark, base_dir).collect()
         return mdl.load_model(path)
