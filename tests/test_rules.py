@@ -178,3 +178,38 @@ def test_cart_to_purchase_latency_pairs_first_cart_with_first_later_purchase(spa
     ]
     got = cart_to_purchase_latency(_enriched(spark, rows)).collect()
     assert [(r.category, r.bought_carts, r.median_seconds, r.p90_seconds) for r in got] == [("a", 2, 180.0, 600.0)]
+
+
+def _rule(code, brand, last):
+    """The naming rule in plain Python: code part, else brand, else 'unknown'."""
+    if code is not None and code != "empty":
+        parts = code.split(".")
+        return parts[-1] if last else parts[0]
+    if brand is not None and brand != "empty":
+        return brand
+    return "unknown"
+
+
+def test_native_rules_equal_plain_python_on_random_rows(spark):
+    import random
+
+    rng = random.Random(3)
+    pieces = ["a", "bb", "", "empty", "Électro", "x y", "."]
+    rows = []
+    for _ in range(500):
+        code = rng.choice([None, "empty", ".".join(rng.choice(pieces) for _ in range(rng.randint(1, 5)))])
+        brand = rng.choice([None, "empty", "kavo", "Kavo", ""])
+        ts = dt.datetime(2024, 10, 1) + dt.timedelta(seconds=rng.randint(0, 40 * 86400))
+        rows.append((code, brand, ts))
+    df = spark.createDataFrame(rows, "code string, brand string, t timestamp")
+    got = df.select(
+        category_of("code", "brand"), product_of("code", "brand"), day_text("t"), hour_text("t"), weekday_of("t")
+    ).collect()
+    for (code, brand, ts), row in zip(rows, got):
+        assert tuple(row) == (
+            _rule(code, brand, last=False),
+            _rule(code, brand, last=True),
+            ts.strftime("%d"),
+            ts.strftime("%H"),
+            ts.weekday(),
+        )
