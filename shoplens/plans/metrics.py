@@ -246,19 +246,26 @@ def late_arrivals(events: DataFrame, slack_seconds: int = 3600) -> DataFrame:
     )
 
 
+# Most leading files named in the scan's file filter; beyond it the scan is not pruned.
+MAX_PRUNED_FILES = 10_000
+
+
 def first_rows(events: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows in stored order, in that order (``events`` a Parquet scan).
 
     Per-file row counts come from a scan that reads no columns. Only files that
     start before row ``n`` can hold such rows; their (path, offset) pairs, at most
     min(n, files) of them, are brought to the driver and the scan is pruned to those
-    files, so a sample of a huge table reads one or a few files.
+    files (up to :data:`MAX_PRUNED_FILES`), so a sample of a huge table reads one or
+    a few files.
     """
     rows = with_stored_order(events)
     head_files = file_offsets(rows).filter(F.col("_offset") < F.lit(n)).select("_file", "_offset").collect()
     spark = events.sparkSession
     offsets = spark.createDataFrame(head_files, "_file string, _offset bigint")
-    head = rows.filter(F.col("_file").isin([r[0] for r in head_files]) & (F.col("_row") < F.lit(n)))
+    head = rows.filter(F.col("_row") < F.lit(n))
+    if len(head_files) <= MAX_PRUNED_FILES:
+        head = head.filter(F.col("_file").isin([r[0] for r in head_files]))
     return (
         add_position(head, offsets, files=len(head_files))
         .filter(F.col("position") <= F.lit(n))

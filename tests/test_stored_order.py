@@ -111,3 +111,8 @@ def test_large_side_tables_are_joined_without_broadcast(spark, scratch, monkeypa
         assert "BroadcastExchange" not in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_first_rows_without_file_pruning(spark, scratch, monkeypatch):
+    monkeypatch.setattr(metrics, "MAX_PRUNED_FILES", 0)
+    test_first_rows_reads_leading_files_in_order(spark, scratch)
