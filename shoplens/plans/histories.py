@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import weekday_of
+from shoplens.operators.stored_order import broadcast_if_small
 from shoplens.plans.prepare import add_names, fill_empty
 from shoplens.schema import CART, EVENT_COLUMNS
 
 # Users sampled by the history extractor.
 DEFAULT_HISTORY_USERS = 20
+# Most user ids written into the scan filter; more are joined instead.
+MAX_LISTED_USERS = 10_000
 
 HISTORY_COLUMNS = EVENT_COLUMNS + ["category", "product", "day", "hour", "weekday", "needs_prediction", "count"]
 
@@ -35,12 +38,16 @@ def cart_user_histories(events: DataFrame, n_users: int = DEFAULT_HISTORY_USERS)
 
     The chosen ids (at most ``n_users``) are brought to the driver and applied as an
     ``IN`` filter, which reaches the Parquet reader and skips row groups that hold
-    none of them. ``count`` is the number of output rows in the row's session: an
+    none of them; for more than :data:`MAX_LISTED_USERS` ids a semi join is used. ``count`` is the number of output rows in the row's session: an
     aggregate joined back, so a very large session is combined map-side instead of
     held in one window.
     """
-    user_ids = [r.user_id for r in first_cart_users(events, n_users).collect()]
-    chosen = events.filter(F.col("user_id").isin(user_ids))
+    if n_users <= MAX_LISTED_USERS:
+        user_ids = [r.user_id for r in first_cart_users(events, n_users).collect()]
+        chosen = events.filter(F.col("user_id").isin(user_ids))
+    else:
+        users = broadcast_if_small(first_cart_users(events, n_users), n_users)
+        chosen = events.join(users, "user_id", "left_semi")
     cart_sessions = (
         chosen.filter((F.col("event_type") == CART) & F.col("user_session").isNotNull())
         .select("user_id", "user_session")

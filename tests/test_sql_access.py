@@ -25,3 +25,11 @@ def test_sql_shaping_equals_dataframe_shaping(spark, sf001):
     assert by_sql.columns == by_frame.columns
     ok, message = frames_match(by_sql.toPandas(), by_frame.toPandas())
     assert ok, message
+
+
+def test_history_extraction_by_join_equals_by_filter(spark, sf001, monkeypatch):
+    by_filter = history_plans.cart_user_histories(events(spark, sf001), 20)
+    monkeypatch.setattr(history_plans, "MAX_LISTED_USERS", 0)
+    by_join = history_plans.cart_user_histories(events(spark, sf001), 20)
+    ok, message = frames_match(by_join.toPandas(), by_filter.toPandas())
+    assert ok, message
