@@ -33,3 +33,15 @@ def test_history_extraction_by_join_equals_by_filter(spark, sf001, monkeypatch):
     by_join = history_plans.cart_user_histories(events(spark, sf001), 20)
     ok, message = frames_match(by_join.toPandas(), by_filter.toPandas())
     assert ok, message
+
+
+def test_command_line_runner(spark, sf0001, scratch, capsys):
+    import os
+
+    from shoplens.__main__ import main
+
+    main(["analytics.event_funnel", sf0001, "--show", "3"])
+    assert "purchase" in capsys.readouterr().out
+    out = os.path.join(scratch, "funnel")
+    main(["analytics.event_funnel", sf0001, "--out", out])
+    assert spark.read.parquet(out).count() == 3
