@@ -6,6 +6,11 @@ A job takes ``(spark, base_dir)`` where ``base_dir`` holds one Parquet file per
 that the analyses need (thresholds, the category studied, sample sizes) are fixed
 here as module constants; the plan functions take them as arguments.
 
+Modules: ``analytics`` (cleaning, counts, trends, rankings, abandonment, sessions,
+the whole report), ``histories`` (cart-session histories, samples, scoring files),
+``models`` (feature rows, training, saved-model checks, scoring), ``streams``
+(export ingest and live counters), ``common`` (table loading and temp views).
+
 Some modules also hold DuckDB SQL that states the same result over the same tables
 (registered as views under their table names); the tests compare both.
 """
