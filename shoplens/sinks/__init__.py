@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Timestamp layout of written CSV files: microseconds kept, UTC implied.
-CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Timestamp layout of written CSV files: the export layout with microseconds kept
+# ("2024-10-01 07:12:55.123456 UTC" in a UTC session).
+CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS z"
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:

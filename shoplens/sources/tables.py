@@ -10,8 +10,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplens.schema import EVENT_SCHEMA, SCORING_SCHEMA, TABLE_SCHEMAS
 
-# Layout of event_time in the shop's CSV exports.
-EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss z"
+# Layout of event_time in the shop's CSV exports; fractional seconds are optional.
+EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS] z"
 
 
 def table_path(base_dir: str, name: str) -> str:

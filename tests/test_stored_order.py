@@ -116,3 +116,18 @@ def test_large_side_tables_are_joined_without_broadcast(spark, scratch, monkeypa
 def test_first_rows_without_file_pruning(spark, scratch, monkeypatch):
     monkeypatch.setattr(metrics, "MAX_PRUNED_FILES", 0)
     test_first_rows_reads_leading_files_in_order(spark, scratch)
+
+
+def test_written_sample_reads_back_exactly(spark, sf001):
+    import glob
+
+    from shoplens.session import shared_dir
+    from shoplens.sources.tables import read_events_csv
+
+    histories.write_subset(spark, sf001)
+    folders = sorted(glob.glob(f"{shared_dir(spark)}/write_subset/*"), key=os.path.getmtime)
+    back = read_events_csv(spark, folders[-1]).toPandas()
+    want = histories.write_subset(spark, sf001).toPandas()
+    ok, message = frames_match(back, want)
+    assert ok, message
+    assert len(back) == histories.SUBSET_ROWS
