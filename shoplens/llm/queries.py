@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import mixing, quality, secrets, simhash, tokens, urls
+from shoplens.llm import mixing, quality, secrets, simhash, tokens, toxicity, urls, vectors
+from shoplens.llm.text import crc_remainder
 from shoplens.sources.tables import read_table
 
 TOKEN_LIMIT = 512
@@ -70,3 +71,16 @@ def token_id_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty best inner products of every twentieth vector with all others."""
+    return vectors.top_inner_products(read_table(spark, base_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels is held out of the training."""
+    labels = read_table(spark, base_dir, "labels")
+    held_out = crc_remainder(F.col("doc_id"), 4) == 2
+    scored = toxicity.score_toxicity(read_table(spark, base_dir, "documents"), labels.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
