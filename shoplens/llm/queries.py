@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import mixing, quality, secrets, simhash, tokens, toxicity, urls, vectors
+from shoplens.llm import language_model, mixing, quality, secrets, simhash, tokens, toxicity, urls, vectors
 from shoplens.llm.text import crc_remainder
 from shoplens.sources.tables import read_table
 
@@ -84,3 +84,10 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = crc_remainder(F.col("doc_id"), 4) == 2
     scored = toxicity.score_toxicity(read_table(spark, base_dir, "documents"), labels.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability under models of nine tenths of the documents."""
+    held_out = crc_remainder(F.col("doc_id"), 10) == 0
+    scored = language_model.score_texts(read_table(spark, base_dir, "documents"), "crc32(cast(cast(doc_id as string) as binary)) % 10 != 0")
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
