@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.storage import send_package, stored
 
-CHUNK_BYTES = 16 << 20  # of text coded together
+CHUNK_BYTES = 6 << 20  # of text coded together
 WORDS = "chunk long, bucket int, body binary"
 
 
@@ -73,12 +73,15 @@ def buckets_of(docs: DataFrame) -> int:
     return 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def code(docs: DataFrame, text: str, split: Callable[[str], list], counted: str | None = None) -> DataFrame:
-    """Chunks of coded texts, stored: (chunk, bucket, body).
+def code(docs: DataFrame, text: str, split: Callable[[str], list], counted: str | None = None, keep: bool = True) -> DataFrame:
+    """Chunks of coded texts: (chunk, bucket, body).
 
     Rows with a bucket list the chunk's distinct words of that bucket, with the times
     each occurs in rows where ``counted`` is true. The row without one holds the texts:
     the other columns of ``docs`` and the word numbers. Null texts have no words.
+
+    With ``keep`` the chunks are written once. Without, they are coded again for each
+    use, which saves their size on disk; ``docs`` must then be a plain table scan.
     """
     send_package(docs.sparkSession)
     buckets = buckets_of(docs)
@@ -127,7 +130,8 @@ def code(docs: DataFrame, text: str, split: Callable[[str], list], counted: str
                         )
                     number += 1
 
-    return stored(docs.sparkSession, docs.mapInArrow(run, WORDS), "coded-texts")
+    coded = docs.mapInArrow(run, WORDS)
+    return stored(docs.sparkSession, coded, "coded-texts") if keep else coded
 
 
 def answer(rows: DataFrame, reply: Callable[[], Callable[[int, int | None, bytes], bytes | None]], first: DataFrame | None = None) -> DataFrame:
@@ -169,6 +173,8 @@ def assemble(coded: DataFrame, answers: DataFrame, finish: Callable[[pa.Table, n
         with pa.ipc.open_stream(texts[0]) as reader:
             rows = reader.read_all()
         sizes, codes, bucket = map(numbers, texts[1:])
+        if set(np.unique(bucket).tolist()) != {b for b, _ in replies}:
+            raise RuntimeError("texts and word lists differ: the documents were not read alike twice")
         place = np.empty(len(bucket), np.int64)
         place[np.argsort(bucket, kind="stable")] = np.arange(len(bucket))
         return finish(rows, sizes, codes, [b for _, b in sorted(replies, key=lambda r: r[0])], place)

@@ -7,24 +7,25 @@ mix the estimates of all depths.
 
 Words are counted over all training texts and every distinct word is scored once. The
 tree keeps those contexts that at least one in SHARE of the training bytes passed
-through, so its size is bounded whatever the corpus; rarer ones count towards the
-two-byte contexts. Null and empty texts consist of the end alone.
+through, so its size is bounded whatever the corpus; rarer ones are
+shortened until they are common enough or have SHALLOW bytes. Null and empty texts consist of the end alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.llm import codebook
 from shoplens.llm.storage import stored
 
-DEPTH, SHALLOW = 6, 2
-SHARE = 1 << 19
+DEPTH, SHALLOW = 5, 2
+SHARE = 1 << 17
 START, END = b" " * DEPTH, b"\n"
 HALF = np.log(0.5)
 
@@ -125,13 +126,17 @@ def _train(vocabulary: DataFrame, ends: int) -> ContextTree:
     counted = vocabulary.select("body").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     counted = stored(vocabulary.sparkSession, counted, "byte-contexts")
     least = (counted.agg(F.sum("n")).first()[0] or 0) / SHARE
-    short = F.col("gram").bitwiseAND(F.lit((1 << 8 * (SHALLOW + 1)) - 1))
-    rare = counted.where(F.col("n") < least).groupBy(short.alias("gram")).agg(F.sum("n").alias("n"))
-    deep, rare = counted.where(F.col("n") >= least).toArrow(), rare.toArrow()
+    kept, rest = [], counted
+    for d in range(DEPTH, SHALLOW, -1):
+        context = Window.partitionBy(F.shiftright("gram", 8))
+        rest = rest.withColumn("seen", F.sum("n").over(context))
+        kept.append(rest.where(F.col("seen") >= least).select("gram", "n", F.lit(d).alias("depth")))
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * d) - 1).cast("long"))
+        rest = rest.where(F.col("seen") < least).groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n"))
+    found = reduce(DataFrame.unionByName, kept, rest.select("gram", "n", F.lit(SHALLOW).alias("depth"))).toArrow()
     end = int.from_bytes(START + END, "big")
-    join = lambda name, more: np.concatenate([deep[name].to_numpy(), rare[name].to_numpy(), [more]]).astype(np.int64)
-    depth = np.r_[np.full(len(deep), DEPTH), np.full(len(rare), SHALLOW), DEPTH]
-    return ContextTree(join("gram", end), join("n", ends), depth)
+    join = lambda name, more: np.append(found[name].to_numpy(), more).astype(np.int64)
+    return ContextTree(join("gram", end), join("n", ends), join("depth", DEPTH))
 
 
 def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -81,6 +81,7 @@ def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text")
     """Per row: key and ``ids``, its token ids as packed little-endian 32-bit integers.
 
     Every distinct word of the corpus is encoded once, by the rank file at ``ranks``.
+    ``docs`` is read twice and must be a stored table, or columns of one.
     """
     with open(ranks, "rb") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
@@ -113,7 +114,7 @@ def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text")
         return pa.table({"key": rows["key"], "ids": pa.array(ids, pa.binary())})
 
     split = regex.compile(bpe.SPLIT).findall
-    coded = codebook.code(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", split)
+    coded = codebook.code(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", split, keep=False)
     kind = docs.schema[key].dataType.simpleString()
     encoded = codebook.assemble(coded, codebook.answer(coded, reply), finish, f"key {kind}, ids binary")
     return encoded.withColumnRenamed("key", key)
