@@ -14,8 +14,6 @@ import os
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-from py4j.protocol import Py4JJavaError
 
 from shoplens.jobs.analytics import WEIGHTS_CTE
 from shoplens.jobs.common import enriched, table
@@ -25,14 +23,15 @@ from shoplens.plans.histories import ensure_columns
 from shoplens.plans.prepare import add_names, fill_empty
 from shoplens.schema import CART
 from shoplens.session import run_dir, shared_dir
-from shoplens.sinks import write_csv
+from shoplens.sinks import read_written_csv, write_csv
 
 log = logging.getLogger(__name__)
 
 
 def model_path(spark: SparkSession, base_dir: str) -> str:
     """Where the purchase model trained on ``base_dir`` is saved."""
-    digest = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    place = base_dir.rstrip("/") if "://" in base_dir else os.path.abspath(base_dir)
+    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/models/purchase-{digest}"
 
 
@@ -55,7 +54,7 @@ def features_without_target(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the feature rows without the label as a CSV folder with a header."""
     rows = feats.features_without_target(session_features(spark, base_dir))
     path = write_csv(rows, run_dir(spark, "features_without_target"))
-    return spark.read.schema(rows.schema).option("header", True).csv(path)
+    return read_written_csv(spark, path, rows.schema)
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,14 +81,21 @@ def train_purchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trained_model(spark: SparkSession, base_dir: str) -> PipelineModel:
-    """The saved model for ``base_dir``, training and saving it first if none exists."""
+    """The saved model for ``base_dir``, training and saving it first if none exists.
+
+    A saved model that cannot be read is an error and stays untouched.
+    """
     path = model_path(spark, base_dir)
-    try:
-        return mdl.load_model(path)
-    except (AnalysisException, Py4JJavaError, OSError):
+    if not _exists(spark, path):
         log.info("no saved purchase model at %s; training one", path)
         train_purchase_model(spark, base_dir).collect()
-        return mdl.load_model(path)
+    return mdl.load_model(path)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    place = jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
 def feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,7 +173,7 @@ def score_cart_items(spark: SparkSession, base_dir: str) -> DataFrame:
     _report_cardinality(requests)
     scored = score_cart_rows(trained_model(spark, base_dir), requests)
     path = write_csv(scored, run_dir(spark, "cart_predictions"))
-    written = spark.read.schema(scored.schema).option("header", True).csv(path)
+    written = read_written_csv(spark, path, scored.schema)
     summary = mdl.cart_prediction_summary(written).first()
     log.info(
         "scored %d cart rows into %s: %d predicted purchases (%.1f%%)",
@@ -201,7 +207,7 @@ session_counts AS (
 ),
 picked AS (
     SELECT user_session,
-           min({'t': event_time, 'e': event_type, 'p': product_id, 'pr': price, 'b': brand,
+           min({'n': event_type <> 'purchase', 't': event_time, 'e': event_type, 'p': product_id, 'pr': price, 'b': brand,
                 'c': category, 'pd': product, 'u': user_id}) AS r
     FROM enriched WHERE event_type IN ('cart', 'purchase') AND user_session IS NOT NULL
     GROUP BY user_session

@@ -9,8 +9,6 @@ results current as files arrive and resume after a restart.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -19,14 +17,11 @@ from shoplens.schema import TABLE_SCHEMAS
 from shoplens.session import run_dir, use_utc
 from shoplens.sources.tables import read_stream, table_path
 from shoplens.streaming import counters
-from shoplens.streaming.ingest import IngestPaths, ingested_events, quarantined_lines, start_ingest
+from shoplens.streaming.ingest import IngestPaths, ingest_headless, ingested_events, quarantined_lines, start_ingest
 from shoplens.streaming.sinks import BATCH, latest_per_key, read_batches
 
-log = logging.getLogger(__name__)
-
 # Files read per micro-batch, in arrival order. Each batch pays a fixed cost (planning,
-# state-store commits), so batches take many files; the watermark advances only
-# between batches, so larger batches never drop a late row.
+# state-store commits), so batches take many files.
 FILES_PER_TRIGGER = 64
 
 
@@ -39,6 +34,7 @@ def _ingest(spark: SparkSession, base_dir: str) -> IngestPaths:
     root = run_dir(spark, "ingest")
     paths = IngestPaths.under(root)
     start_ingest(_stream(spark, base_dir, "event_lines"), paths, f"{root}/_checkpoint").awaitTermination()
+    ingest_headless(spark, paths)
     return paths
 
 
@@ -61,9 +57,6 @@ def _run(spark: SparkSession, aggregate: DataFrame, name: str, output_mode: str
     root = run_dir(spark, f"streams/{name}")
     query = counters.run_to_sink(aggregate, f"{root}/out", f"{root}/_checkpoint", output_mode)
     query.awaitTermination()
-    dropped = counters.rows_dropped_as_late(query)
-    if dropped:
-        log.warning("%s: %d rows arrived behind the watermark and were not counted", name, dropped)
     out = read_batches(spark, f"{root}/out")
     if out is None:
         return spark.createDataFrame([], StructType(aggregate.schema.fields + [StructField(BATCH, LongType())]))

@@ -1,7 +1,8 @@
 """Feature rows for the purchase model, built as aggregates over the event log.
 
 One row per session that holds a cart or purchase row. The row kept for a session
-is its earliest such row (ties by type, product and price), chosen by a ``min`` over
+is its earliest purchase, or its earliest cart row where nothing was bought (ties by
+product and price), so a session that bought is labelled as one. It is chosen by a ``min`` over
 a struct: a hash aggregate with map-side combining, so a very large session is
 never gathered into one task.
 """
@@ -30,7 +31,7 @@ def _session_rows(enriched: DataFrame, counts: DataFrame) -> DataFrame:
         .groupBy("user_session")
         .agg(
             F.min(
-                F.struct("event_time", "event_type", "product_id", "price", "brand", "category", "product", "user_id")
+                F.struct((F.col("event_type") != PURCHASE).alias("unsold"), "event_time", "event_type", "product_id", "price", "brand", "category", "product", "user_id")
             ).alias("r")
         )
     )

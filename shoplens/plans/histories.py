@@ -131,24 +131,3 @@ def cart_items_shaped(history: DataFrame) -> DataFrame:
         F.coalesce(F.col("hour").cast("int"), F.lit(NULL_DEFAULTS["hour"])).alias("hour"),
         F.coalesce(F.col("day").cast("int"), F.lit(NULL_DEFAULTS["day"])).alias("day"),
     )
-
-
-# The same shaping as Spark SQL over a temp view named cart_items, for teams that keep
-# their transformations as SQL text.
-CART_ITEMS_SHAPED_SPARK_SQL = """
-SELECT event_type, brand, CAST(price AS DOUBLE) AS price,
-       COALESCE(CAST(count AS BIGINT), 1) AS count,
-       COALESCE(CAST(week AS DOUBLE), 0.0) AS week,
-       category, product, 0 AS is_purchased,
-       CAST(product_id AS BIGINT) AS product_id, CAST(user_id AS BIGINT) AS user_id, user_session,
-       COALESCE(CAST(hour AS INT), 0) AS hour, COALESCE(CAST(day AS INT), 1) AS day
-FROM cart_items
-WHERE event_type = 'cart'
-"""
-
-
-def cart_items_shaped_sql(history: DataFrame) -> DataFrame:
-    """:func:`cart_items_shaped` written as Spark SQL over the temp view ``cart_items``."""
-    columns = ensure_columns(history, [c for c in SHAPED_COLUMNS if c != "is_purchased"])
-    columns.createOrReplaceTempView("cart_items")
-    return history.sparkSession.sql(CART_ITEMS_SHAPED_SPARK_SQL)

@@ -45,6 +45,7 @@ def read_events_csv(spark: SparkSession, path: str, schema: StructType = EVENT_S
         spark.read.option("header", True)
         .option("timestampFormat", EXPORT_TIME_FORMAT)
         .option("mode", "PERMISSIVE")
+        .option("enforceSchema", False)  # a file with another header is an error, not a silent shift
         .schema(read_schema)
         .csv(path)
     )

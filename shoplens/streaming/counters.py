@@ -2,9 +2,9 @@
 
 Each function takes a streaming ``DataFrame`` of events and returns the streaming
 aggregate; :func:`run_to_sink` runs it in update mode into an update log, and the
-final values are the newest row per key. Event-time aggregates use a watermark wide
-enough for the latest rows the shop delivers (up to 72 hours behind newer events),
-so late rows still count in their own window while old state is dropped.
+final values are the newest row per key. Every row counts, however late it arrives. Pass
+``lateness`` to let state older than that behind the newest event expire, where rows
+later still may be dropped.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from shoplens.operators.counting import type_counts
 from shoplens.schema import CART, EVENT_COLUMNS, FUNNEL_STAGES, PURCHASE
 from shoplens.streaming.sinks import update_sink
 
-# How far behind the newest event a row may arrive and still be counted.
-DEFAULT_LATENESS = "73 hours"
 APPROX_RSD = 0.01
 
 
+def _bounded(stream: DataFrame, lateness: str | None) -> DataFrame:
+    return stream.withWatermark("event_time", lateness) if lateness else stream
+
+
 def funnel_counts(stream: DataFrame) -> DataFrame:
     """Running row counts of the three funnel types (three keys of state)."""
     return (
@@ -30,18 +32,17 @@ def funnel_counts(stream: DataFrame) -> DataFrame:
     )
 
 
-def hourly_counts(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def hourly_counts(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """View, cart and purchase counts per one-hour event-time window."""
     return (
-        stream.filter(F.col("event_type").isin(*FUNNEL_STAGES))
-        .withWatermark("event_time", lateness)
+        _bounded(stream.filter(F.col("event_type").isin(*FUNNEL_STAGES)), lateness)
         .groupBy(F.window("event_time", "1 hour"))
         .agg(*type_counts(FUNNEL_STAGES))
         .select(F.col("window.start").alias("window_start"), "view_count", "cart_count", "purchase_count")
     )
 
 
-def session_activity(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def session_activity(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Running cart and purchase rows per session and event-time day.
 
     Keying by the day window lets the watermark expire state of past days, so the
@@ -50,8 +51,7 @@ def session_activity(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> Dat
     null sessions form one group.
     """
     return (
-        stream.filter(F.col("event_type").isin(CART, PURCHASE))
-        .withWatermark("event_time", lateness)
+        _bounded(stream.filter(F.col("event_type").isin(CART, PURCHASE)), lateness)
         .groupBy("user_session", F.window("event_time", "1 day"))
         .agg(F.count(F.lit(1)).alias("count"))
         .select("user_session", F.col("window.start").alias("window_start"), "count")
@@ -63,23 +63,22 @@ def session_totals(latest: DataFrame) -> DataFrame:
     return latest.groupBy("user_session").agg(F.sum("count").cast("bigint").alias("count"))
 
 
-def daily_visitors(stream: DataFrame, lateness: str = DEFAULT_LATENESS, rsd: float = APPROX_RSD) -> DataFrame:
+def daily_visitors(stream: DataFrame, lateness: str | None = None, rsd: float = APPROX_RSD) -> DataFrame:
     """Sketch estimate of distinct users per UTC day window."""
     return (
-        stream.filter(F.col("event_type").isNotNull())
-        .withWatermark("event_time", lateness)
+        _bounded(stream.filter(F.col("event_type").isNotNull()), lateness)
         .groupBy(F.window("event_time", "1 day"))
         .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("visitors"))
         .select(F.to_date(F.col("window.start")).alias("day"), "visitors")
     )
 
 
-def deduplicated(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
+def deduplicated(stream: DataFrame, lateness: str | None = None) -> DataFrame:
     """Events with exact repeats (all nine columns equal, null equal to null) dropped.
 
     The event time is part of the key, so the watermark expires old keys' state.
     """
-    return stream.withWatermark("event_time", lateness).dropDuplicates(EVENT_COLUMNS)
+    return _bounded(stream, lateness).dropDuplicates(EVENT_COLUMNS)
 
 
 def run_to_sink(aggregate: DataFrame, path: str, checkpoint: str, output_mode: str = "update", available_now: bool = True):
@@ -91,16 +90,3 @@ def run_to_sink(aggregate: DataFrame, path: str, checkpoint: str, output_mode: s
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
-
-
-def rows_dropped_as_late(query) -> int:
-    """Rows a query dropped for arriving behind its watermark, from its recent progress.
-
-    Spark never drops a row that is within the watermark delay; rows further behind
-    may be counted or dropped, and the dropped ones are reported here (0 = none).
-    """
-    return sum(
-        int(operator["numRowsDroppedByWatermark"] or 0)
-        for progress in query.recentProgress
-        for operator in progress["stateOperators"]
-    )

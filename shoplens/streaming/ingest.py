@@ -1,11 +1,11 @@
 """Continuous ingest of delivered export files into the typed event table.
 
-Each micro-batch of export lines is made distinct per (file, line), stripped of files
-already ingested by earlier batches (a small manifest of file names), parsed, and
-written as three partitions of the same batch id: typed rows, quarantined lines and
-the batch's file names. A restart replays an unfinished batch with the same id and
-replaces its partitions, so nothing is lost or doubled; a file delivered again later
-finds its name in the manifest and adds nothing.
+Each micro-batch of export lines is made distinct per (file, line), stripped of lines
+that earlier batches wrote, parsed, and written as partitions of the same batch id:
+typed rows, quarantined lines, and the header lines that say how a file is laid out.
+Lines that arrive before their file's header wait, and join the next batch. A restart
+replays an unfinished batch with the same id and replaces its partitions, so nothing is
+lost or doubled, however the lines of a file are spread over batches.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ TYPED_SCHEMA = StructType(LINE_SCHEMA.fields[:2] + EVENT_SCHEMA.fields)
 
 @dataclass(frozen=True)
 class IngestPaths:
-    """Folders of the typed event table, the quarantine and the file manifest."""
+    """Folders of the typed event table, the quarantine and the manifest of header lines."""
 
     events: str
     rejects: str
@@ -39,6 +39,10 @@ class IngestPaths:
         root = root.rstrip("/")
         return cls(f"{root}/events", f"{root}/rejects", f"{root}/manifest")
 
+    @property
+    def waiting(self) -> str:
+        return f"{self.manifest}-waiting"
+
 
 def ingest_batch(lines: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     """Ingest one micro-batch of export lines (the ``foreachBatch`` body).
@@ -47,21 +51,51 @@ def ingest_batch(lines: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     counting their header rows sizes the per-file lookup before it is broadcast.
     """
     spark = lines.sparkSession
+    waiting = read_batches(spark, paths.waiting, before=batch_id)
+    if waiting is not None:
+        lines = lines.select(*LINE_COLUMNS).unionByName(waiting.filter(F.col(BATCH) == batch_id - 1).select(*LINE_COLUMNS))
     new = distinct_lines(lines)
-    seen = read_batches(spark, paths.manifest, before=batch_id)
-    if seen is not None:
-        new = new.join(seen.select("file_name").distinct(), "file_name", "left_anti")
+    for path in (paths.events, paths.rejects):
+        done = read_batches(spark, path, before=batch_id)
+        if done is not None:
+            new = new.join(done.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        files = new.filter(F.col("line_no") == 1).count()
-        classified = classify_lines(new, files)
+        headers = new.filter(F.col("line_no") == 1)
+        seen = read_batches(spark, paths.manifest, before=batch_id)
+        if seen is not None:
+            headers = distinct_lines(headers.unionByName(seen.select(*LINE_COLUMNS)))
+        ready = new.filter(F.col("line_no") != 1).join(headers.select("file_name"), "file_name", "left_semi")
+        early = new.filter(F.col("line_no") != 1).join(headers.select("file_name"), "file_name", "left_anti")
+        classified = classify_lines(ready.unionByName(headers), headers.count())
         write_batch(classified.filter(F.col("_good")).select(*TYPED_COLUMNS), batch_id, paths.events)
         write_batch(classified.filter(~F.col("_good")).select(*LINE_COLUMNS), batch_id, paths.rejects)
-        write_batch(new.select("file_name").distinct(), batch_id, paths.manifest)
+        write_batch(early, batch_id, paths.waiting)
+        write_batch(new.filter(F.col("line_no") == 1), batch_id, paths.manifest)
     finally:
         new.unpersist()
 
 
+def ingest_headless(spark: SparkSession, paths: IngestPaths) -> None:
+    """Ingest the lines whose header never came, as lines of the standard layout.
+
+    For runs that end: no further batch may follow.
+    """
+    lines = read_batches(spark, paths.waiting)
+    if lines is None:
+        return
+    last = lines.agg(F.max(BATCH)).first()[0]
+    lines = distinct_lines(lines)
+    for path in (paths.events, paths.rejects):
+        done = read_batches(spark, path)
+        if done is not None:
+            lines = lines.join(done.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+            last = max(last or 0, done.agg(F.max(BATCH)).first()[0] or 0)
+    classified = classify_lines(lines.persist(StorageLevel.MEMORY_AND_DISK))
+    write_batch(classified.filter(F.col("_good")).select(*TYPED_COLUMNS), (last or 0) + 1, paths.events)
+    write_batch(classified.filter(~F.col("_good")).select(*LINE_COLUMNS), (last or 0) + 1, paths.rejects)
+
+
 def start_ingest(lines_stream: DataFrame, paths: IngestPaths, checkpoint: str, available_now: bool = True):
     """Start the ingest query over a stream of export lines; returns the ``StreamingQuery``."""
     writer = (

@@ -1,4 +1,4 @@
-"""Temp views for Spark SQL users, and the SQL form of the cart-item shaping."""
+"""Temp views for Spark SQL users, and jobs run from the command line."""
 
 from shoplens.jobs import analytics, histories
 from shoplens.jobs.common import events, register_views
@@ -18,15 +18,6 @@ def test_views_answer_like_the_jobs(spark, sf001):
     assert ok, message
 
 
-def test_sql_shaping_equals_dataframe_shaping(spark, sf001):
-    history = history_plans.cart_user_histories(events(spark, sf001), histories.HISTORY_USERS)
-    by_sql = history_plans.cart_items_shaped_sql(history)
-    by_frame = history_plans.cart_items_shaped(history)
-    assert by_sql.columns == by_frame.columns
-    ok, message = frames_match(by_sql.toPandas(), by_frame.toPandas())
-    assert ok, message
-
-
 def test_history_extraction_by_join_equals_by_filter(spark, sf001, monkeypatch):
     by_filter = history_plans.cart_user_histories(events(spark, sf001), 20)
     monkeypatch.setattr(history_plans, "MAX_LISTED_USERS", 0)

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.jobs import streams
 from shoplens.plans import metrics
 from shoplens.plans.metrics import funnel_from_counts
 from shoplens.streaming import counters
@@ -85,31 +86,17 @@ def test_daily_visitor_sketch_within_five_percent(spark, landing, scratch):
         assert abs(got[day] - n) <= 0.05 * n, day
 
 
-def test_rows_behind_the_watermark_are_counted_or_reported(spark, scratch):
-    import datetime as dt
-
-    import pandas as pd
-
-    folder = os.path.join(scratch, "late")
-    os.makedirs(folder)
-    t = dt.datetime(2024, 10, 10)
-    # Events made up for this test: the second file holds one row far behind the first.
-    batches = [[(t, "view", 1), (t + dt.timedelta(hours=200), "view", 2)], [(t, "view", 3)]]
-    for i, rows in enumerate(batches):
-        path = os.path.join(folder, f"part-{i}.parquet")
-        pd.DataFrame(rows, columns=["event_time", "event_type", "user_id"]).to_parquet(
-            path, coerce_timestamps="us", allow_truncated_timestamps=True
-        )
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    stream = spark.readStream.schema("event_time timestamp, event_type string, user_id long").option(
-        "maxFilesPerTrigger", 1
-    ).parquet(folder)
-    out = os.path.join(scratch, "out")
-    query = counters.run_to_sink(counters.hourly_counts(stream), out, os.path.join(scratch, "cp"))
-    query.awaitTermination()
-    counted = latest_per_key(read_batches(spark, out), ["window_start"]).agg(F.sum("view_count")).first()[0]
-    # Rows beyond the watermark may or may not be dropped; each row is either counted or reported.
-    assert counted + counters.rows_dropped_as_late(query) == 3
+def test_jobs_lose_nothing_when_every_file_spans_the_month(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(streams, "FILES_PER_TRIGGER", 2)
+    for name in ("shop_events", "event_lines"):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        table.repartition(4).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (
+        streams.streaming_hourly_activity, streams.streaming_session_activity, streams.streaming_dedup_events,
+        streams.streaming_approx_visitors, streams.ingest_event_files, streams.event_line_rejects,
+    ):
+        ok, message = frames_match(job(spark, scratch).toPandas(), job(spark, sf0001).toPandas())
+        assert ok, f"{job.__name__}: {message}"
 
 
 def test_jobs_on_an_empty_log(spark, scratch):
