@@ -120,6 +120,9 @@ def ledger(docs: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES, k
     measured = rows.select("_row", "_m.*")
     for i, rule in enumerate(rules):
         failed = failed.bitwiseOR(F.when(F.expr(rule.fails), F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
+    # The row number, which is never negative, keeps later filters above the measures. Pushed
+    # below them, a filter would contain every measure's expression again, many times over.
+    failed = F.when(F.monotonically_increasing_id() >= 0, failed)
     return measured.select("_row.*", *MEASURES, failed.alias("failed"))
 
 
@@ -154,9 +157,6 @@ def ablation(rows: DataFrame, policies: Sequence[Policy], rules: Sequence[Rule]
 
 def keep_good(docs: DataFrame, policy: Policy = STANDARD, text: str = "text") -> DataFrame:
     """The rows of ``docs``, columns unchanged, whose text passes the policy."""
-    # The row number keeps the filter above the measures. Pushed below them, it would
-    # contain every measure's expression again and compute each text many times.
     boxed = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(text).alias("_body"))
     rows = ledger(boxed, "_body", keep=("_doc",))
-    rows = rows.select("_doc", F.when(passes(policy), F.monotonically_increasing_id()).alias("_kept"))
-    return rows.where("_kept IS NOT NULL").select("_doc.*")
+    return rows.where(passes(policy)).select("_doc.*")
