@@ -8,7 +8,8 @@ here as module constants; the plan functions take them as arguments.
 
 Modules: ``analytics`` (cleaning, counts, trends, rankings, abandonment, sessions,
 the whole report), ``histories`` (cart-session histories, samples, scoring files),
-``models`` (feature rows, training, saved-model checks, scoring), ``streams``
+``models`` (feature rows, training, saved-model checks, scoring), ``shoppers``
+(open carts, cart outcomes, returning visitors, buyer value, brand momentum), ``streams``
 (export ingest and live counters), ``common`` (table loading and temp views).
 
 Some modules also hold DuckDB SQL that states the same result over the same tables

@@ -1,6 +1,6 @@
 """Jobs that have a DuckDB statement of their result, by query name."""
 
-from shoplens.jobs import analytics, histories, models, streams
+from shoplens.jobs import analytics, histories, models, shoppers, streams
 
 STATED = {
     "clean_events": (analytics.clean_events, analytics.CLEAN_EVENTS_SQL),
@@ -65,4 +65,13 @@ STATED = {
     "ingest_event_files": (streams.ingest_event_files, streams.INGEST_EVENT_FILES_SQL),
     "event_line_rejects": (streams.event_line_rejects, streams.EVENT_LINE_REJECTS_SQL),
     "streaming_ingest_events": (streams.streaming_ingest_events, streams.INGEST_EVENT_FILES_SQL),
+    "brand_weekly_share": (shoppers.brand_weekly_share, shoppers.BRAND_WEEKLY_SHARE_SQL),
+    "session_funnel_by_entry_category": (
+        shoppers.session_funnel_by_entry_category,
+        shoppers.SESSION_FUNNEL_BY_ENTRY_CATEGORY_SQL,
+    ),
+    "open_carts": (shoppers.open_carts, shoppers.OPEN_CARTS_SQL),
+    "weekly_visitor_retention": (shoppers.weekly_visitor_retention, shoppers.WEEKLY_VISITOR_RETENTION_SQL),
+    "cart_outcomes": (shoppers.cart_outcomes, shoppers.CART_OUTCOMES_SQL),
+    "buyer_value_scores": (shoppers.buyer_value_scores, shoppers.BUYER_VALUE_SCORES_SQL),
 }
