@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from shoplens.jobs.analytics import WEIGHTS_CTE
 from shoplens.jobs.common import enriched, table
+from shoplens.ml import carts
 from shoplens.ml import features as feats
 from shoplens.ml import model as mdl
 from shoplens.plans.histories import ensure_columns
 from shoplens.plans.prepare import add_names, fill_empty
+from shoplens.plans.shoppers import cart_outcomes
 from shoplens.schema import CART
 from shoplens.session import run_dir, shared_dir
 from shoplens.sinks import read_written_csv, write_csv
@@ -28,11 +30,11 @@ from shoplens.sinks import read_written_csv, write_csv
 log = logging.getLogger(__name__)
 
 
-def model_path(spark: SparkSession, base_dir: str) -> str:
-    """Where the purchase model trained on ``base_dir`` is saved."""
+def model_path(spark: SparkSession, base_dir: str, kind: str = "purchase") -> str:
+    """Where the model of this kind trained on ``base_dir`` is saved."""
     place = base_dir.rstrip("/") if "://" in base_dir else os.path.abspath(base_dir)
     digest = hashlib.sha1(place.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/models/purchase-{digest}"
+    return f"{shared_dir(spark)}/models/{kind}-{digest}"
 
 
 def session_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -196,6 +198,35 @@ def evaluate_cart_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return mdl.evaluate_cart_scores(flagged, table(spark, base_dir, "held_out_purchases"))
 
 
+def train_cart_purchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Learn which carted products get bought in the same visit, save the model, judge it on unseen visits."""
+    shared_dir(spark)
+    rows = cart_outcomes(enriched(spark, base_dir)).withColumn("_split", feats.split_column()).checkpoint()
+    path = mdl.save_model(carts.fit(rows.filter("_split = 'train'")), model_path(spark, base_dir, "carts"))
+    return carts.judge(mdl.load_model(path), rows)
+
+
+def forecast_cart_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each requested cart row is bought, beside what happened; written as Parquet.
+
+    Trains first only where no model has been saved; a saved one that cannot be read is an error.
+    """
+    path = model_path(spark, base_dir, "carts")
+    if not _exists(spark, path):
+        train_cart_purchase_model(spark, base_dir).collect()
+    found = carts.forecast(
+        mdl.load_model(path), table(spark, base_dir, "cart_requests"), table(spark, base_dir, "held_out_purchases")
+    )
+    out = run_dir(spark, "cart_forecast")
+    found.write.parquet(out)
+    written = spark.read.schema(found.schema).parquet(out)
+    yes, bought = F.col("will_purchase") == "YES", F.col("bought") == 1
+    rows, said, right = written.agg(F.count(F.lit(1)), F.count_if(yes), F.count_if(yes & bought)).first()
+    log.info("%d cart rows in %s: %d predicted purchases (%.1f%%), %d true and %d false",
+             rows, out, said, 100 * said / max(rows, 1), right, said - right)
+    return written
+
+
 # DuckDB statements of the feature rows: each session keeps its smallest cart or purchase
 # row under (time, type, product, price, brand, category, product name, user), the same
 # choice the Spark plan makes.

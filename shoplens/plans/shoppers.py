@@ -9,6 +9,7 @@ from shoplens.plans.rankings import purchased_known
 from shoplens.schema import CART, PURCHASE, VIEW
 
 REMOVE = "remove_from_cart"
+VISIT = ["user_id", "user_session"]
 SCORES = 5
 # Value ranges that the buyers are cut into to find exact score limits.
 RANGES = 200
@@ -82,14 +83,34 @@ def weekly_visitor_retention(clean: DataFrame) -> DataFrame:
     return counts.withColumn("retained_percent", F.lit(100.0) * F.col("users") / F.col("cohort_users"))
 
 
-def cart_outcomes(enriched: DataFrame) -> DataFrame:
-    """One row per product carted in a visit: what was known then, and whether it was bought later.
+def _same(*keys: str):
+    return F.expr(" AND ".join(f"l.{k} <=> r.{k}" for k in keys))
+
 
-    ``views_before`` counts the visit's views before the cart row. They are summed by hour
-    first and in order only within an hour, so a very long visit is spread over tasks.
+def views_before_carts(rows: DataFrame) -> DataFrame:
+    """Per visit and time of a cart row: ``views_before``, the visit's views before that time.
+
+    Views are summed by hour first and put in order only within an hour, so a very long
+    visit is spread over tasks.
     """
-    visit = ["user_id", "user_session"]
-    product = [*visit, "product_id"]
+    is_cart, is_view = F.col("event_type") == CART, F.col("event_type") == VIEW
+    times = (
+        rows.filter(is_cart | is_view)
+        .groupBy(*VISIT, F.date_trunc("hour", "event_time").alias("hour"), "event_time")
+        .agg(F.count_if(is_view).alias("views"), F.max(is_cart).alias("carted"))
+    )
+    earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    hours = times.groupBy(*VISIT, "hour").agg(F.sum("views").alias("views"))
+    hours = hours.select(*VISIT, "hour", F.sum("views").over(earlier(VISIT, "hour")).alias("hours_before"))
+    inside = times.withColumn("inside", F.sum("views").over(earlier([*VISIT, "hour"], "event_time"))).filter("carted")
+    before = F.coalesce("inside", F.lit(0)) + F.coalesce("hours_before", F.lit(0))
+    seen = inside.alias("l").join(hours.alias("r"), _same(*VISIT, "hour"))
+    return seen.select("l.user_id", "l.user_session", "l.event_time", before.alias("views_before"))
+
+
+def cart_outcomes(enriched: DataFrame) -> DataFrame:
+    """One row per product carted in a visit: what was known then, and whether it was bought later."""
+    product = [*VISIT, "product_id"]
     rows = enriched.filter(F.col("user_session").isNotNull())
     is_cart, is_purchase = F.col("event_type") == CART, F.col("event_type") == PURCHASE
     smallest = [F.min(F.when(is_cart, F.col(c))).alias(c) for c in ("price", "brand", "category", "product")]
@@ -104,22 +125,8 @@ def cart_outcomes(enriched: DataFrame) -> DataFrame:
         .agg(first.alias("cart"), F.max(F.when(F.col("sold"), F.col("event_time"))).alias("last_sale"))
         .filter(F.col("cart").isNotNull())
     )
-    hour = F.date_trunc("hour", "event_time").alias("hour")
-    times = (
-        rows.filter(is_cart | (F.col("event_type") == VIEW))
-        .groupBy(*visit, hour, "event_time")
-        .agg(F.count_if(F.col("event_type") == VIEW).alias("views"), F.max(is_cart).alias("carted"))
-    )
-    earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    hours = times.groupBy(*visit, "hour").agg(F.sum("views").alias("views"))
-    hours = hours.select(*visit, "hour", F.sum("views").over(earlier(visit, "hour")).alias("hours_before"))
-    inside = times.withColumn("inside", F.sum("views").over(earlier([*visit, "hour"], "event_time"))).filter("carted")
-    same = lambda *keys: F.expr(" AND ".join(f"l.{k} <=> r.{k}" for k in keys))
-    before = F.coalesce("inside", F.lit(0)) + F.coalesce("hours_before", F.lit(0))
-    seen = inside.alias("l").join(hours.alias("r"), same(*visit, "hour"))
-    seen = seen.select("l.user_id", "l.user_session", "l.event_time", before.alias("views_before"))
     carts = carts.select(*product, "cart.*", "last_sale")
-    return carts.alias("l").join(seen.alias("r"), same(*visit, "event_time")).select(
+    return carts.alias("l").join(views_before_carts(rows).alias("r"), _same(*VISIT, "event_time")).select(
         *[f"l.{c}" for c in product],
         F.col("l.event_time").alias("cart_time"),
         "price", "brand", "category", "product", "views_before",

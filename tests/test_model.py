@@ -9,6 +9,7 @@ from shoplens.jobs import analytics, histories, models
 from shoplens.ml import features as feats
 from shoplens.ml import model as mdl
 from shoplens.schema import SCORING_SCHEMA
+from shoplens.sources.tables import read_table
 
 
 @pytest.fixture(scope="module")
@@ -140,3 +141,15 @@ def test_leak_free_model_without_event_type(spark, sf001):
     assert result.rows == rows.filter("_split = 'test'").count()
     assert 0.0 <= result.accuracy <= 1.0
     assert mdl.prediction_mismatches(model, model, rows).first().mismatches == 0
+
+
+def test_cart_model_tells_buyers_from_others_on_unseen_visits(spark, sf001):
+    row = models.train_cart_purchase_model(spark, sf001).first()
+    assert row.true_pos + row.false_pos + row.false_neg + row.true_neg == row.test_rows > 0
+    assert row.auc > 0.55 and row.true_pos + row.false_pos > 0 and row.false_neg + row.true_neg > 0
+    found = models.forecast_cart_purchases(spark, sf001).toPandas()
+    requests = read_table(spark, sf001, "cart_requests")
+    assert len(found) == requests.filter("for_prediction = 1").count()
+    yes = found.will_purchase == "YES"
+    assert found[yes].probability.min() >= found[~yes].probability.max()
+    assert found[yes].bought.mean() > found[~yes].bought.mean()
