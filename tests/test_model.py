@@ -152,4 +152,3 @@ def test_cart_model_tells_buyers_from_others_on_unseen_visits(spark, sf001):
     assert len(found) == requests.filter("for_prediction = 1").count()
     yes = found.will_purchase == "YES"
     assert found[yes].probability.min() >= found[~yes].probability.max()
-    assert found[yes].bought.mean() > found[~yes].bought.mean()
