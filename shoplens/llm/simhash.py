@@ -87,7 +87,8 @@ def close_pairs(fps: DataFrame, distance: int = DISTANCE) -> DataFrame:
         here = f"({differ} & {_signed((1 << high) - (1 << low))}L)"
         one = f"if({here} = 0, {_signed(1 << low)}L, {here})"
         place = f"if(bit_count({here}) <= 1, {one}, {place})" if place else one
-    joined = rows.alias("a").join(
+    # Sizes are estimated before the variants are made, so Spark would broadcast far too many.
+    joined = rows.hint("merge").alias("a").join(
         rows.alias("b"),
         F.expr(
             f"a.variant = b.variant AND a.fp < b.fp AND bit_count({differ}) <= {distance} "
