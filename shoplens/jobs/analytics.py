@@ -184,10 +184,11 @@ def busiest_user(rows: DataFrame) -> int | None:
     return None if row is None else row[0]
 
 
-def session_journey(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The path through the busiest visit of the log, event by event."""
+def session_journey(spark: SparkSession, base_dir: str, session_id: str | None = None) -> DataFrame:
+    """The path through one visit, event by event; by default the busiest visit of the log."""
     rows = enriched(spark, base_dir)
-    session_id = busiest_session(clean(spark, base_dir))
+    if session_id is None:
+        session_id = busiest_session(clean(spark, base_dir))
     return metrics.session_journey(rows, session_id if session_id is not None else "")
 
 
@@ -202,10 +203,11 @@ FROM enriched WHERE user_session = (SELECT user_session FROM chosen)
 ORDER BY event_time"""
 
 
-def user_history_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every row of the busiest shopper in time order."""
+def user_history_lookup(spark: SparkSession, base_dir: str, user_id: int | None = None) -> DataFrame:
+    """Every row of one shopper in time order; by default the busiest shopper."""
     rows = events(spark, base_dir)
-    user_id = busiest_user(rows)
+    if user_id is None:
+        user_id = busiest_user(rows)
     return metrics.user_history_lookup(rows, user_id if user_id is not None else -1)
 
 
@@ -512,9 +514,11 @@ UNION ALL SELECT 'all', NULL, NULL, CAST(sum(count) AS BIGINT) FROM hierarchy HA
 # ---------------------------------------------------------------------------
 
 
-def cart_abandonment_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+def cart_abandonment_by_category(
+    spark: SparkSession, base_dir: str, min_carts: int = MIN_CATEGORY_CARTS
+) -> DataFrame:
     """Ten categories with the highest abandonment among those with many carts."""
-    return abandonment.cart_abandonment_by_category(enriched(spark, base_dir), MIN_CATEGORY_CARTS)
+    return abandonment.cart_abandonment_by_category(enriched(spark, base_dir), min_carts)
 
 
 CATEGORY_RATES_CTE = f"""
@@ -537,9 +541,11 @@ listed AS (
 CART_ABANDONMENT_BY_CATEGORY_SQL = f"WITH {CATEGORY_RATES_CTE} SELECT * FROM listed"
 
 
-def abandonment_share_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+def abandonment_share_by_category(
+    spark: SparkSession, base_dir: str, min_carts: int = MIN_CATEGORY_CARTS
+) -> DataFrame:
     """Each listed category's share of the summed abandonment rates."""
-    return abandonment.abandonment_share_by_category(enriched(spark, base_dir), MIN_CATEGORY_CARTS)
+    return abandonment.abandonment_share_by_category(enriched(spark, base_dir), min_carts)
 
 
 ABANDONMENT_SHARE_BY_CATEGORY_SQL = f"""
@@ -559,9 +565,11 @@ p AS (SELECT category, count(*) AS purchase_count FROM enriched WHERE event_type
 SELECT c.category, c.cart_count, p.purchase_count FROM c LEFT JOIN p USING (category)"""
 
 
-def cart_abandonment_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
+def cart_abandonment_by_brand(
+    spark: SparkSession, base_dir: str, category: str = BRAND_CATEGORY, min_carts: int = MIN_BRAND_CARTS
+) -> DataFrame:
     """Within the studied category, ten brands with the highest abandonment."""
-    return abandonment.cart_abandonment_by_brand(enriched(spark, base_dir), BRAND_CATEGORY, MIN_BRAND_CARTS)
+    return abandonment.cart_abandonment_by_brand(enriched(spark, base_dir), category, min_carts)
 
 
 BRAND_RATES_CTE = f"""
@@ -581,9 +589,11 @@ listed AS (
 CART_ABANDONMENT_BY_BRAND_SQL = f"WITH {BRAND_RATES_CTE} SELECT * FROM listed"
 
 
-def abandonment_share_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
+def abandonment_share_by_brand(
+    spark: SparkSession, base_dir: str, category: str = BRAND_CATEGORY, min_carts: int = MIN_BRAND_CARTS
+) -> DataFrame:
     """Each listed brand's share of the summed brand abandonment rates."""
-    return abandonment.abandonment_share_by_brand(enriched(spark, base_dir), BRAND_CATEGORY, MIN_BRAND_CARTS)
+    return abandonment.abandonment_share_by_brand(enriched(spark, base_dir), category, min_carts)
 
 
 ABANDONMENT_SHARE_BY_BRAND_SQL = f"""

@@ -7,12 +7,17 @@ from pyspark.sql.utils import AnalysisException
 
 from shoplens.plans.prepare import clean_events, enriched_events
 from shoplens.session import use_utc
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import read_events_csv, read_table
 
 
 def events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The raw shop event log."""
+    """The raw shop event log: the folder's table, or ``base_dir`` itself where it names a CSV export.
+
+    Jobs that follow stored row order need the Parquet table.
+    """
     use_utc(spark)
+    if base_dir.rstrip("/").endswith(".csv"):
+        return read_events_csv(spark, base_dir)
     return read_table(spark, base_dir, "shop_events")
 
 

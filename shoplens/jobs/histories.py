@@ -15,9 +15,9 @@ HISTORY_USERS = histories.DEFAULT_HISTORY_USERS
 SUBSET_ROWS = 5000
 
 
-def cart_user_histories(spark: SparkSession, base_dir: str) -> DataFrame:
+def cart_user_histories(spark: SparkSession, base_dir: str, n_users: int = HISTORY_USERS) -> DataFrame:
     """Extract the cart-session histories of the first users who carted and write them out."""
-    history = histories.cart_user_histories(events(spark, base_dir), HISTORY_USERS)
+    history = histories.cart_user_histories(events(spark, base_dir), n_users)
     path = write_parquet(history, run_dir(spark, "cart_user_histories"))
     return spark.read.parquet(path)
 
@@ -52,9 +52,9 @@ history AS (
 CART_USER_HISTORIES_SQL = f"WITH {HISTORY_CTE} SELECT * FROM history"
 
 
-def history_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+def history_profile(spark: SparkSession, base_dir: str, n_users: int = HISTORY_USERS) -> DataFrame:
     """Summary of the extracted histories."""
-    return histories.history_profile(histories.cart_user_histories(events(spark, base_dir), HISTORY_USERS))
+    return histories.history_profile(histories.cart_user_histories(events(spark, base_dir), n_users))
 
 
 HISTORY_PROFILE_SQL = f"""
@@ -65,9 +65,9 @@ SELECT count(*) AS rows, count(DISTINCT user_id) AS users, count(DISTINCT user_s
 FROM history"""
 
 
-def cart_items_shaped(spark: SparkSession, base_dir: str) -> DataFrame:
+def cart_items_shaped(spark: SparkSession, base_dir: str, n_users: int = HISTORY_USERS) -> DataFrame:
     """Cart rows of the extracted histories in the model's input columns."""
-    return histories.cart_items_shaped(histories.cart_user_histories(events(spark, base_dir), HISTORY_USERS))
+    return histories.cart_items_shaped(histories.cart_user_histories(events(spark, base_dir), n_users))
 
 
 CART_ITEMS_SHAPED_SQL = f"""
@@ -78,16 +78,16 @@ SELECT event_type, brand, price, coalesce(count, 1) AS count, 0.0 AS week, categ
 FROM history WHERE event_type = 'cart'"""
 
 
-def write_subset(spark: SparkSession, base_dir: str) -> DataFrame:
+def write_subset(spark: SparkSession, base_dir: str, n: int = SUBSET_ROWS) -> DataFrame:
     """Write the first rows of the log, in stored order, as a CSV sample with a header."""
-    subset = metrics.first_rows(events(spark, base_dir), SUBSET_ROWS)
+    subset = metrics.first_rows(events(spark, base_dir), n)
     write_csv(subset, run_dir(spark, "write_subset"), single_file=True)
     return subset
 
 
-def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows stored after an event more than an hour newer than their own."""
-    return metrics.late_arrivals(events(spark, base_dir))
+def late_arrivals(spark: SparkSession, base_dir: str, slack_seconds: int = 3600) -> DataFrame:
+    """Rows stored after an event more than ``slack_seconds`` newer than their own."""
+    return metrics.late_arrivals(events(spark, base_dir), slack_seconds)
 
 
 def scoring_set(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,8 +24,9 @@ from shoplens.plans.histories import ensure_columns
 from shoplens.plans.prepare import add_names, fill_empty
 from shoplens.plans.shoppers import cart_outcomes
 from shoplens.schema import CART
-from shoplens.session import run_dir, shared_dir
+from shoplens.session import run_dir, shared_dir, use_utc
 from shoplens.sinks import read_written_csv, write_csv
+from shoplens.sources.tables import read_scoring_csv
 
 log = logging.getLogger(__name__)
 
@@ -119,20 +120,28 @@ def model_save_load_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return mdl.prediction_mismatches(model, copy, session_features(spark, base_dir))
 
 
-def _scored_users(spark: SparkSession, base_dir: str) -> DataFrame:
+def _scoring_requests(spark: SparkSession, base_dir: str, requests: str | None) -> DataFrame:
+    """The uploaded CSV file ``requests`` where one is named, else the folder's requests."""
+    if requests is None:
+        return table(spark, base_dir, "cart_requests")
+    use_utc(spark)
+    return read_scoring_csv(spark, requests)
+
+
+def _scored_users(spark: SparkSession, base_dir: str, requests: str | None) -> DataFrame:
     model = trained_model(spark, base_dir)
-    rows = feats.scoring_rows(table(spark, base_dir, "cart_requests"))
+    rows = feats.scoring_rows(_scoring_requests(spark, base_dir, requests))
     return mdl.user_predictions(mdl.predict(model, rows))
 
 
-def score_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One purchase label per user of the uploaded event file."""
-    return _scored_users(spark, base_dir)
+def score_users(spark: SparkSession, base_dir: str, requests: str | None = None) -> DataFrame:
+    """One purchase label per user of the scoring requests or of an uploaded CSV file."""
+    return _scored_users(spark, base_dir, requests)
 
 
-def user_prediction_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+def user_prediction_summary(spark: SparkSession, base_dir: str, requests: str | None = None) -> DataFrame:
     """Users scored and users predicted to purchase."""
-    return mdl.user_prediction_summary(_scored_users(spark, base_dir))
+    return mdl.user_prediction_summary(_scored_users(spark, base_dir, requests))
 
 
 def shape_cart_rows(history: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Positions in stored row order and running maxima over that order.
 
-Rows of a Parquet table are ordered by file path, then by the row index inside the
-file. A global position needs the row counts of all earlier files; that is one small
+Rows of a Parquet table are ordered by file, then by the row index inside the file.
+Files of a folder follow the first number in their name (part-99999 comes before
+part-100000). A global position needs the row counts of all earlier files; that is one small
 row per file, so the prefix sums run over a table whose size is the file count, not
 the row count. Running maxima are split the same way into blocks of positions: a
 window inside each block plus the maximum of all earlier blocks. The per-file and
@@ -11,7 +12,7 @@ a limit; beyond it they are joined with a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.sources.tables import with_stored_order
@@ -22,10 +23,17 @@ BLOCK_ROWS = 1 << 20
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def file_order(path: str = "_file") -> list[Column]:
+    """Sort keys of stored files: what stands before the name's first number, that number, the path."""
+    name = r"^((?:.*/)?[^/0-9]*)([0-9]*)[^/]*$"
+    number = F.regexp_extract(path, name, 2).try_cast("decimal(38,0)")
+    return [F.regexp_extract(path, name, 1), number, F.col(path)]
+
+
 def file_offsets(rows: DataFrame) -> DataFrame:
     """Rows stored before each file, and in it: one row per file, bounded by the file count."""
     files = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(*file_order()).rowsBetween(Window.unboundedPreceding, -1)
     return files.select("_file", "_rows", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
 
 
@@ -63,7 +71,7 @@ def add_position(
 
 
 def with_position(df: DataFrame, position: str = "position") -> DataFrame:
-    """Add the 1-based position of each row in stored order (file path, row index).
+    """Add the 1-based position of each row in stored order (file, row index).
 
     ``df`` must be a Parquet scan (it reads the hidden ``_metadata`` columns).
     """

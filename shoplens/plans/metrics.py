@@ -254,20 +254,20 @@ def first_rows(events: DataFrame, n: int) -> DataFrame:
     """The first ``n`` rows in stored order, in that order (``events`` a Parquet scan).
 
     Per-file row counts come from a scan that reads no columns. Only files that
-    start before row ``n`` can hold such rows; their (path, offset) pairs, at most
-    min(n, files) of them, are brought to the driver and the scan is pruned to those
-    files (up to :data:`MAX_PRUNED_FILES`), so a sample of a huge table reads one or
-    a few files.
+    start before row ``n`` can hold such rows. Where they are at most
+    :data:`MAX_PRUNED_FILES`, the scan is pruned to them, so a sample of a huge table
+    reads one or a few files; otherwise their offsets stay distributed.
     """
     rows = with_stored_order(events)
-    head_files = file_offsets(rows).filter(F.col("_offset") < F.lit(n)).select("_file", "_offset").collect()
-    spark = events.sparkSession
-    offsets = spark.createDataFrame(head_files, "_file string, _offset bigint")
+    offsets = file_offsets(rows).filter(F.col("_offset") < F.lit(n)).select("_file", "_offset")
     head = rows.filter(F.col("_row") < F.lit(n))
+    head_files, files = offsets.limit(MAX_PRUNED_FILES + 1).collect(), None
     if len(head_files) <= MAX_PRUNED_FILES:
+        files = len(head_files)
+        offsets = events.sparkSession.createDataFrame(head_files, "_file string, _offset bigint")
         head = head.filter(F.col("_file").isin([r[0] for r in head_files]))
     return (
-        add_position(head, offsets, files=len(head_files))
+        add_position(head, offsets, files=files)
         .filter(F.col("position") <= F.lit(n))
         .orderBy("position")
         .select(*EVENT_COLUMNS)

@@ -35,7 +35,8 @@ def read_events_csv(spark: SparkSession, path: str, schema: StructType = EVENT_S
     """Read exported event CSV files with a header, using the declared schema.
 
     A leftover pandas index column (``Unnamed: 0`` or ``index``) is dropped. Times are
-    read in the export layout 'YYYY-MM-DD HH:MM:SS UTC'.
+    read in the export layout 'YYYY-MM-DD HH:MM:SS UTC'. Samples written by
+    :func:`shoplens.sinks.write_csv` are read as well.
     """
     header = spark.read.option("header", True).csv(path).columns
     extra = [c for c in header if c not in schema.fieldNames()]
@@ -45,6 +46,8 @@ def read_events_csv(spark: SparkSession, path: str, schema: StructType = EVENT_S
         spark.read.option("header", True)
         .option("timestampFormat", EXPORT_TIME_FORMAT)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .option("nullValue", "\\N")  # as written by write_csv; fields left empty are null too
         .option("enforceSchema", False)  # a file with another header is an error, not a silent shift
         .schema(read_schema)
         .csv(path)

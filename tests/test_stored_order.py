@@ -131,3 +131,10 @@ def test_written_sample_reads_back_exactly(spark, sf001):
     ok, message = frames_match(back, want)
     assert ok, message
     assert len(back) == histories.SUBSET_ROWS
+
+
+def test_part_files_follow_their_number(spark, scratch):
+    for name, value in (("part-99999-a", 1), ("part-100000-b", 2), ("part-100001-a", 3)):
+        pq.write_table(pa.table({"v": pa.array([value], pa.int64())}), os.path.join(scratch, f"{name}.parquet"))
+    rows = with_position(spark.read.parquet(scratch)).orderBy("position").collect()
+    assert [(r.position, r.v) for r in rows] == [(1, 1), (2, 2), (3, 3)]
