@@ -6,26 +6,25 @@ node holds a Krichevsky-Trofimov estimate, and weights computed from the leaves
 mix the estimates of all depths.
 
 Words are counted over all training texts and every distinct word is scored once. The
-tree keeps those contexts that at least one in SHARE of the training bytes passed
-through, so its size is bounded whatever the corpus; rarer ones are
-shortened until they are common enough or have SHALLOW bytes. Null and empty texts consist of the end alone.
+tree keeps every context of the training texts, so it grows with them. It never lies in
+one place: contexts that share their last ROOTS bytes form branches that are grown apart,
+and only the few levels above them, bounded by the alphabet, are known to every task.
+Null and empty texts consist of the end alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm import codebook
 from shoplens.llm.storage import stored
 
-DEPTH, SHALLOW = 5, 2
-SHARE = 1 << 17
+DEPTH, ROOTS = 6, 3
 START, END = b" " * DEPTH, b"\n"
 HALF = np.log(0.5)
 
@@ -58,29 +57,33 @@ def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ContextTree:
-    def __init__(self, gram: np.ndarray, count: np.ndarray, depth: np.ndarray):
-        """``depth``: how many of a gram's preceding bytes count as its context."""
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        below = None
-        for d in range(DEPTH, -1, -1):
-            use = depth >= d
-            node, bit = self._nodes(gram[use], d)
-            keys, place = np.unique(node.ravel(), return_inverse=True)
-            weight = np.broadcast_to(count[use].astype(float), node.shape).ravel()
-            ones = np.bincount(place.ravel(), weight * bit.ravel(), len(keys))
-            zeros = np.bincount(place.ravel(), weight * (1 - bit.ravel()), len(keys))
-            here = _estimate(zeros, ones)
-            trust, total = np.ones(len(keys)), here
-            if below is not None:
-                child, child_zeros, child_ones, child_total = below
-                parent = np.searchsorted(keys, ((child >> 8) & ((1 << 8 * d) - 1)) << 8 | child & 255)
-                sums = [np.bincount(parent, x, len(keys)) for x in (child_zeros, child_ones, child_total)]
-                rest = sums[2] + _estimate(np.maximum(zeros - sums[0], 0), np.maximum(ones - sums[1], 0))
-                inner = sums[0] + sums[1] > 0
-                total = np.where(inner, np.logaddexp(HALF + here, HALF + rest), here)
-                trust = np.where(inner, np.exp(HALF + here - total), 1.0)
-            self.levels.append((keys, ((ones + 0.5) / (zeros + ones + 1)).astype(np.float32), trust.astype(np.float32)))
-            below = keys, zeros, ones, total
+    """The levels of a context tree from depth ``first`` up to depth ``last``.
+
+    ``node`` are nodes at depth ``first``, repeated or not, with the zeros and ones seen
+    there and, unless they are leaves, the log-probability ``within`` their children.
+    ``above`` holds the same four for the level over the last one.
+    """
+
+    def __init__(self, node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, within: np.ndarray | None, first: int, last: int):
+        self.levels: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]] = []
+        for d in range(first, last - 1, -1):
+            keys, place = np.unique(node, return_inverse=True)
+            zeros, ones = np.bincount(place, zeros, len(keys)), np.bincount(place, ones, len(keys))
+            here = total = _estimate(zeros, ones)
+            trust = np.ones(len(keys))
+            if within is not None:
+                total = np.logaddexp(HALF + here, HALF + np.bincount(place, within, len(keys)))
+                trust = np.exp(HALF + here - total)
+            self.levels.append((d, keys, (ones + 0.5) / (zeros + ones + 1), trust))
+            node, within = ((keys >> 8) & ((1 << 8 * max(d - 1, 0)) - 1)) << 8 | keys & 255, total
+        self.above = node, zeros, ones, within
+
+    @classmethod
+    def learn(cls, gram: np.ndarray, count: np.ndarray, last: int = 0) -> ContextTree:
+        """The levels from the leaves to ``last`` for grams seen ``count`` times."""
+        node, bit = cls._nodes(gram[count > 0], DEPTH)
+        seen = np.broadcast_to(count[count > 0].astype(float), node.shape)
+        return cls(node.ravel(), (seen * (1 - bit)).ravel(), (seen * bit).ravel(), None, DEPTH, last)
 
     @staticmethod
     def _nodes(gram: np.ndarray, d: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,54 +92,99 @@ class ContextTree:
         byte, context = gram & 255, (gram >> 8) & ((1 << 8 * d) - 1)
         return context << 8 | 1 << place | byte >> (8 - place), byte >> (7 - place) & 1
 
-    def log10(self, gram: np.ndarray) -> np.ndarray:
-        """Log-probability of each gram's last byte after the others."""
-        chance = np.full((8, len(gram)), np.nan)
-        for d, (keys, one, trust) in zip(range(DEPTH, -1, -1), self.levels):
-            node, bit = self._nodes(gram, d)
+    def mix(self, gram: np.ndarray, chance: np.ndarray | None = None) -> np.ndarray:
+        """For each bit of each gram's last byte the chance of a one, given that of the
+        levels below; NaN where no level knows the context."""
+        chance = np.full((8, len(gram)), np.nan) if chance is None else chance
+        for d, keys, one, trust in self.levels:
             if len(keys):
+                node, _ = self._nodes(gram, d)
                 at = np.minimum(np.searchsorted(keys, node), len(keys) - 1)
                 mixed = np.where(np.isnan(chance), one[at], trust[at] * one[at] + (1 - trust[at]) * chance)
                 chance = np.where(keys[at] == node, mixed, chance)
+        return chance
+
+    def log10(self, gram: np.ndarray, chance: np.ndarray | None = None) -> np.ndarray:
+        """Log-probability of each gram's last byte after the others."""
+        chance, (_, bit) = self.mix(gram, chance), self._nodes(gram, 0)
         chance = np.where(np.isnan(chance), 0.5, chance)
         return np.log10(np.where(bit == 1, chance, 1 - chance)).sum(axis=0)
 
-    def score(self, words: list[bytes]) -> np.ndarray:
-        found, owner = grams(words)
-        different, place = np.unique(found, return_inverse=True)
-        return np.bincount(owner, self.log10(different)[place], len(words))
 
-    def score_end(self) -> float:
-        return float(self.log10(np.array([int.from_bytes(START + END, "big")]))[0])
+def _words(body: bytes) -> tuple[list[bytes], np.ndarray]:
+    """A bucket's distinct words and the times each occurs in the training texts."""
+    sizes, text, times = codebook.unpack(body)
+    return codebook.unpack_words(codebook.pack(codebook.numbers(sizes), text))[0], np.frombuffer(times, "<i8")
 
 
-def _train(vocabulary: DataFrame, ends: int) -> ContextTree:
-    shape = pa.schema([("gram", pa.int64()), ("n", pa.int64())])
+def _score_grams(asked: DataFrame, ends: int, parts: int) -> tuple[DataFrame, float]:
+    """(gram, score) of every gram in ``asked`` (gram, n), and the score of the end of a text."""
+    spark = asked.sparkSession
+    end = int.from_bytes(START + END, "big")
+    counted = asked.select("gram", "n").unionByName(spark.range(1).select(F.lit(end).cast("long").alias("gram"), F.lit(ends).cast("long").alias("n")))
+    counted = counted.groupBy("gram").agg(F.sum("n").alias("n"))
+    root = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * ROOTS) - 1).cast("long"))
+
+    def grow(group: pa.Table) -> pa.Table:
+        gram = group["gram"].to_numpy()
+        tree = ContextTree.learn(gram, group["n"].to_numpy(), ROOTS)
+        chance = tree.mix(gram).T.astype(np.float32)
+        node, place = np.unique(tree.above[0], return_inverse=True)
+        sums = [np.bincount(place, x, len(node)) for x in tree.above[1:]]
+        lists = pa.ListArray.from_arrays(np.arange(len(gram) + 1, dtype=np.int32) * 8, chance.ravel())
+        grams = [pa.array(gram), lists, pa.nulls(len(gram), pa.int64()), *[pa.nulls(len(gram), pa.float64())] * 3]
+        nodes = [pa.nulls(len(node), pa.int64()), pa.nulls(len(node), lists.type), pa.array(node), *[pa.array(x, pa.float64()) for x in sums]]
+        names = ["gram", "chance", "node", "zeros", "ones", "within"]
+        return pa.concat_tables([pa.table(grams, names), pa.table(nodes, names)])
+
+    branches = counted.groupBy(F.pmod(F.hash(root), F.lit(parts)).alias("part")).applyInArrow(
+        grow, "gram long, chance array<float>, node long, zeros double, ones double, within double"
+    )
+    branches = stored(spark, branches, "context-branches")
+    sums = [F.sum(c).alias(c) for c in ("zeros", "ones", "within")]
+    above = branches.where("node IS NOT NULL").groupBy("node").agg(*sums).toArrow()
+    top = ContextTree(*[above[c].to_numpy() for c in ("node", "zeros", "ones", "within")], ROOTS - 1, 0)
+    top = spark.sparkContext.broadcast(top)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chance = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, 8).T
+            score = top.value.log10(batch.column(0).to_numpy(), chance.astype(float))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], ["gram", "score"])
+
+    scored = branches.where("gram IS NOT NULL").select("gram", "chance").mapInArrow(finish, "gram long, score double")
+    return scored, scored.where(F.col("gram") == end).first().score
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _score_words(vocabulary: DataFrame, ends: int, parts: int) -> tuple[DataFrame, float]:
+    """The buckets of ``vocabulary`` with every word's score added, and the score of the end of a text."""
+    shape = pa.schema([("bucket", pa.int32()), ("gram", pa.int64()), ("n", pa.int64())])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for body in batch.column(0):
-                sizes, text, times = codebook.unpack(body.as_py())
-                words, _ = codebook.unpack_words(codebook.pack(codebook.numbers(sizes), text))
+            for bucket, body in zip(batch.column(0), batch.column(1)):
+                words, times = _words(body.as_py())
                 found, owner = grams(words)
                 keys, place = np.unique(found, return_inverse=True)
-                n = np.bincount(place, np.frombuffer(times, "<i8")[owner], len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys[n > 0]), pa.array(n[n > 0])], schema=shape)
-
-    counted = vocabulary.select("body").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    counted = stored(vocabulary.sparkSession, counted, "byte-contexts")
-    least = (counted.agg(F.sum("n")).first()[0] or 0) / SHARE
-    kept, rest = [], counted
-    for d in range(DEPTH, SHALLOW, -1):
-        context = Window.partitionBy(F.shiftright("gram", 8))
-        rest = rest.withColumn("seen", F.sum("n").over(context))
-        kept.append(rest.where(F.col("seen") >= least).select("gram", "n", F.lit(d).alias("depth")))
-        shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * d) - 1).cast("long"))
-        rest = rest.where(F.col("seen") < least).groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n"))
-    found = reduce(DataFrame.unionByName, kept, rest.select("gram", "n", F.lit(SHALLOW).alias("depth"))).toArrow()
-    end = int.from_bytes(START + END, "big")
-    join = lambda name, more: np.append(found[name].to_numpy(), more).astype(np.int64)
-    return ContextTree(join("gram", end), join("n", ends), join("depth", DEPTH))
+                n = np.bincount(place, times[owner], len(keys)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), bucket.as_py(), np.int32)), pa.array(keys), pa.array(n)], schema=shape)
+
+    def add(words_of: pa.Table, scores: pa.Table) -> pa.Table:
+        body = words_of["body"][0].as_py()
+        words, _ = _words(body)
+        found, owner = grams(words)
+        order = np.argsort(scores["gram"].to_numpy())
+        keys, values = scores["gram"].to_numpy()[order], scores["score"].to_numpy()[order]
+        each = np.bincount(owner, values[np.searchsorted(keys, found)], len(words))
+        sizes, text, times = codebook.unpack(body)
+        body = codebook.pack(codebook.numbers(sizes), text, times, each.tobytes())
+        return pa.table({"chunk": pa.array([None], pa.int64()), "bucket": words_of["bucket"].slice(0, 1), "body": [body]})
+
+    asked = vocabulary.select("bucket", "body").mapInArrow(ask, "bucket int, gram long, n long")
+    scored, end_score = _score_grams(asked, ends, parts)
+    answers = asked.select("bucket", "gram").join(scored, "gram").select("bucket", "gram", "score")
+    known = vocabulary.select("bucket", "body").groupBy("bucket").cogroup(answers.groupBy("bucket"))
+    return known.applyInArrow(add, codebook.WORDS), end_score
 
 
 def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -162,8 +210,8 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     ends = rows.where("learn").count()
     n, v = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
     n, v = n + ends, v + (ends > 0)
-    tree = spark.sparkContext.broadcast(_train(vocabulary, ends))
-    unit, end_score = float(np.log10(n + 0.1 * (v + 1))), tree.value.score_end()
+    known_words, end_score = _score_words(vocabulary, ends, codebook.buckets_of(docs))
+    unit = float(np.log10(n + 0.1 * (v + 1)))
 
     def reply():
         place: dict[bytes, int] = {}
@@ -171,12 +219,12 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
 
         def call(bucket: int, chunk: int | None, body: bytes) -> bytes | None:
             nonlocal values
-            sizes, text, times = codebook.unpack(body)
+            sizes, text, times, *scores = codebook.unpack(body)
             words, _ = codebook.unpack_words(codebook.pack(codebook.numbers(sizes), text))
             if chunk is None:
                 place.clear()
                 place.update(zip(words, range(len(words))))
-                values = np.c_[np.log10(np.frombuffer(times, "<i8") + 0.1), tree.value.score(words)]
+                values = np.c_[np.log10(np.frombuffer(times, "<i8") + 0.1), np.frombuffer(scores[0])]
                 return None
             return codebook.pack(values[[place[w] for w in words]].tobytes())
 
@@ -192,4 +240,4 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return codebook.assemble(coded, codebook.answer(coded, reply, first=vocabulary), finish, schema).withColumnRenamed("key", key)
+    return codebook.assemble(coded, codebook.answer(coded, reply, first=known_words), finish, schema).withColumnRenamed("key", key)

@@ -167,9 +167,24 @@ def test_base_scores_and_held_out_texts(docs, texts):
         assert rows[i].score < 0 and rows[i].train_tokens == total
 
 
+def test_rare_contexts_are_learned_in_a_large_corpus(spark):
+    rows = [(i, "xbce " * 60_000) for i in range(10)] + [(10, "abcd " * 20), (11, "abcd"), (12, "abce")]
+    found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id < 11")
+    score = {r.doc_id: r.score for r in found.where("doc_id > 10").collect()}
+    # After "bc" alone, "e" is 30,000 times as frequent as "d"; after "abc" it never occurs.
+    assert score[11] > score[12] + 1
+    # Branches grown apart give the same as one tree of all contexts.
+    words = [b"xbce", b"abcd"]
+    gram, word = language_model.grams(words)
+    end = int.from_bytes(language_model.START + language_model.END, "big")
+    tree = language_model.ContextTree.learn(np.append(gram, end), np.append(np.array([600_000, 20])[word], 11))
+    for i, text in ((11, b"abcd"), (12, b"abce")):
+        assert score[i] == pytest.approx(tree.log10(np.append(language_model.grams([text])[0], end)).sum(), rel=1e-4)
+
+
 def test_next_bytes_add_up_to_one():
     found, _ = language_model.grams([b"banana", b"bandana", b"cabana"])
-    tree = language_model.ContextTree(found, np.full(len(found), 3), np.full(len(found), language_model.DEPTH))
+    tree = language_model.ContextTree.learn(found, np.full(len(found), 3))
     for context in (found[3], found[9], 0):
         every = (context & ~255) + np.arange(256)
         assert (10 ** tree.log10(every)).sum() == pytest.approx(1, rel=1e-5)
