@@ -4,15 +4,17 @@ Formats are found by pattern. Every other long run of token characters is put to
 battery of tests for its inferred encoding (hexadecimal, base 32, base 64): chi-squared
 uniformity of its alphabet, number of runs above and below the middle of the alphabet,
 and lag-one serial correlation. A run is reported when none of the three rejects
-randomness and its symbols are spread far more evenly than in written words of its
-length, with false discoveries controlled among all runs of the text.
+randomness and it is far likelier as random symbols of its encoding than as written
+words, names and numbers, with false discoveries controlled among all runs of the text.
 
 Null and empty texts have no spans. Offsets count code points; ends are exclusive.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +47,16 @@ FORMATS = (
 RANDOM = "random"
 RUN = r"[A-Za-z0-9+/_-]{20,}+"
 
-# Sums of squared and cubed letter frequencies of written European languages.
-SQUARES, CUBES = 0.066, 0.0056
+# How written words, names, paths and numbers go on: the chance of each kind of character
+# after each other kind, and of each single character within its kind.
+KINDS = {"lower": "[a-z]", "upper": "[A-Z]", "digit": "[0-9]", "mark": "[+/_-]"}
+NEXT = {
+    "lower": (0.93, 0.02, 0.01, 0.04),
+    "upper": (0.35, 0.60, 0.02, 0.03),
+    "digit": (0.04, 0.04, 0.85, 0.07),
+    "mark": (0.60, 0.15, 0.20, 0.05),
+}
+SINGLE = {"[aeinorstAEINORST]": 0.078, "[cdghlmpuCDGHLMPU]": 0.034, "[bfjkqvwxyzBFJKQVWXYZ]": 0.0105, "[0-9]": 0.1, "[+/_-]": 0.25}
 REJECTS_RANDOM = 3.0  # standard deviations at which one test of the battery rejects
 FALSE_DISCOVERIES = 0.01
 
@@ -85,12 +95,19 @@ def _spans(found: Column, kind: str, order: int, least: int) -> Column:
     return F.filter(spans, lambda s: F.length(s["part"]) >= least)
 
 
+def _written_chance(part: Column) -> Column:
+    """Logarithm of the probability of ``part`` among written words, names and numbers."""
+    rates = {f"{KINDS[a]}(?={b})": p for a, row in NEXT.items() for b, p in zip(KINDS.values(), row)} | SINGLE
+    terms = [F.regexp_count(part, F.lit(pattern)) * math.log(p) for pattern, p in rates.items()]
+    return reduce(Column.__add__, terms)
+
+
 def _battery(part: Column) -> Column:
-    """(random, evidence): whether no test rejects randomness, and how many standard
-    deviations more evenly spread the symbols are than in written words of this length."""
+    """(random, evidence): whether no test rejects randomness, and the logarithm of how many
+    times likelier the run is as random symbols of its encoding than as written text."""
     size = F.when(part.rlike("^[0-9a-f]+$|^[0-9A-F]+$"), 16).when(part.rlike("^[A-Z2-7]+$"), 32).otherwise(64)
     size = size.cast("double")
-    mixed = part.rlike("[0-9]") & part.rlike("[A-Za-z]")
+    mixed = part.rlike("[0-9]") & part.rlike("[A-Za-z]") | part.rlike("[a-z]") & part.rlike("[A-Z]")
     n = F.length(part).cast("double")
     chars = F.filter(F.split(part, "", -1), lambda c: c != "")
     squares = F.aggregate(
@@ -111,15 +128,13 @@ def _battery(part: Column) -> Column:
     both = 2 * high * (n - high)
     runs = (turns - both / n - 1) / F.sqrt(F.greatest(both * (both - n) / (n * n * (n - 1)), F.lit(1e-9)))
     random = mixed & (F.abs(uneven) < REJECTS_RANDOM) & (F.abs(serial) < REJECTS_RANDOM) & (F.abs(runs) < REJECTS_RANDOM)
-    # The same statistic for written words: mean and deviation follow the length.
-    written = size * (SQUARES * (n - 1) + 1) - n
-    deviation = size / n * F.sqrt(4 * F.pow(n, F.lit(3.0)) * (CUBES - SQUARES**2) + 2 * n * n * SQUARES)
-    return F.struct(random.alias("random"), ((written - chi) / deviation).alias("evidence"))
+    return F.struct(random.alias("random"), (-n * F.log(size) - _written_chance(part)).alias("evidence"))
 
 
 def _discoveries(tested: Column) -> Column:
-    """Benjamini-Hochberg over the runs of one text, with exp(-z*z/2)/2 bounding each tail."""
-    chance = lambda s: F.when(s["test"]["evidence"] > 0, F.exp(-s["test"]["evidence"] * s["test"]["evidence"] / 2) / 2).otherwise(1.0)
+    """Benjamini-Hochberg over the runs of one text, where written text is e**x times likelier
+    as random symbols with a chance of at most e**-x."""
+    chance = lambda s: F.exp(-F.greatest(s["test"]["evidence"], F.lit(0.0)))
     ranked = F.sort_array(F.transform(tested, lambda s: chance(s)))
     limit = F.array_max(
         F.transform(ranked, lambda p, i: F.when(p <= (i + 1) * FALSE_DISCOVERIES / F.size(ranked), p).otherwise(-1.0))

@@ -110,6 +110,29 @@ def test_secrets(spark):
     assert "hunter2" not in clean and token not in clean and clean.startswith("é [secret]! and [secret] then")
 
 
+def test_random_keys_of_every_encoding_are_found(spark):
+    # Keys and the names around them are made up for this test.
+    rng = random.Random(11)
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    alphabets = {"hex": "0123456789abcdef", "HEX": "0123456789ABCDEF", "base32": upper + "234567", "base64": upper + upper.lower() + "0123456789+/"}
+    names = [
+        "usr/local/lib/python3/site-packages", "getElementsByTagNameAndClass2", "internationalization-guide-2024", "order-2024-10-000123-final",
+        "MAX_CONNECTIONS_PER_HOST_V2", "images/summer/beach-holiday-03", "customer_account_history_2023", "Donaudampfschifffahrtsgesellschaft",
+        "2024-10-01T12-30-45-backup", "docs/tutorials/chapter12/section4",
+    ]
+    rows = []
+    for kind, size in [("hex", 20), ("hex", 23), ("HEX", 20), ("HEX", 40), ("base32", 20), ("base32", 32), ("base64", 20), ("base64", 21), ("base64", 32), ("base64", 40)]:
+        for crowded in (False, True):
+            for _ in range(100):
+                key = "".join(rng.choices(alphabets[kind], k=size))
+                rows.append((f"{kind} {size} {crowded}", " ".join([key, *names] if crowded else [key]), size))
+    found = secrets.find_secrets(spark.createDataFrame(rows, "name string, text string, size int"), keep=("name", "size"))
+    whole = F.exists("spans", lambda s: (s["start"] == 0) & (s["end"] == F.col("size")))
+    other = F.exists("spans", lambda s: s["start"] > F.col("size"))
+    for row in found.groupBy("name").agg(F.sum(whole.cast("int")).alias("found"), F.sum(other.cast("int")).alias("wrong")).collect():
+        assert row.found >= 90 and row.wrong == 0, row
+
+
 def test_targets_and_routing():
     targets = mixing.source_targets({"a": 10, "b": 100, None: 90})
     assert sum(targets.values()) == pytest.approx(300) and targets["a"] == 20 and targets["b"] == pytest.approx(2 * targets[None], rel=0.2)
