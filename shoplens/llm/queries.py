@@ -7,12 +7,14 @@ environment variable TOKENIZER_DIR.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language_model, mixing, quality, secrets, simhash, tokens, toxicity, urls, vectors
+from shoplens.llm import language_model, licenses, mixing, part_codes, quality, resampling, secrets, simhash, tokens, toxicity, urls, vectors
+from shoplens.llm.storage import stored
 from shoplens.llm.text import crc_remainder
 from shoplens.sources.tables import read_table
 
@@ -91,3 +93,23 @@ def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = crc_remainder(F.col("doc_id"), 10) == 0
     scored = language_model.score_texts(read_table(spark, base_dir, "documents"), "crc32(cast(cast(doc_id as string) as binary)) % 10 != 0")
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector as eight codebook entries, with its squared error and that of its label."""
+    codes, codebooks = part_codes.encode(read_table(spark, base_dir, "embeddings"), keep=["label"])
+    codes = stored(spark, codes, "vector-codes")
+    errors = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "_label")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    joined = codes.join(errors, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.license_report(licenses.find_licenses(read_table(spark, base_dir, "documents")))
+
+
+def target_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much every document reads like the benchmark texts, and which twentieth is drawn."""
+    return resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,3 +27,8 @@ def word_count(text: Column) -> Column:
 def crc_remainder(key: Column, modulus: int) -> Column:
     """crc32 of the key written as text, modulo ``modulus``: a stable split of rows into folds."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % modulus
+
+
+def lower_ascii(text: Column) -> Column:
+    """The text with A-Z lower-cased and every other character as it was."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
