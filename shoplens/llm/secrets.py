@@ -7,7 +7,11 @@ and lag-one serial correlation. A run is reported when none of the three rejects
 randomness and it is far likelier as random symbols of its encoding than as written
 words, names and numbers, with false discoveries controlled among all runs of the text.
 
-Null and empty texts have no spans. Offsets count code points; ends are exclusive.
+What stands beside a known format in one unbroken run is tested by itself. Random strings
+under 20 characters are not looked for: too few symbols to tell them from names.
+
+Null and empty texts have no spans. Offsets count code points; ends are exclusive. Repeated
+rows are judged alike. The work on a text grows with its length, not with its matches' square.
 """
 
 from __future__ import annotations
@@ -46,6 +50,7 @@ FORMATS = (
 )
 RANDOM = "random"
 RUN = r"[A-Za-z0-9+/_-]{20,}+"
+COVER = "\ufdd0"  # written over secrets; Unicode keeps it free for such use, so texts have none
 
 # How written words, names, paths and numbers go on: the chance of each kind of character
 # after each other kind, and of each single character within its kind.
@@ -71,16 +76,18 @@ def _matches(text: Column, pattern: str, group: int, hint: str) -> Column:
     return F.when(text.rlike(hint), found)
 
 
+def _running_totals(sizes: Column) -> Column:
+    """Sums up to each element. Every pass adds the total of twice as many elements before."""
+    add = lambda done, reach: F.transform(done, lambda x, i: x + F.when(i >= reach, F.get(done, i - reach)).otherwise(0))
+    passes = F.ceil(F.log2(F.greatest(F.size(sizes), F.lit(1)))).cast("int")
+    reaches = F.transform(F.sequence(F.lit(0), passes), lambda k: F.pow(F.lit(2), k).cast("int"))
+    return F.aggregate(reaches, sizes, add)
+
+
 def _spans(found: Column, kind: str, order: int, least: int) -> Column:
     """Structs (start, order, end, kind, part) of the matches whose part is long enough."""
-    steps = F.zip_with(found["between"], found["match"], lambda a, b: F.struct(F.length(a).alias("gap"), F.length(b).alias("size")))
-    steps = F.slice(steps, 1, F.size(found["match"]))
-    # The end of each match is a running total of what came before it.
-    ends = F.aggregate(
-        steps,
-        F.array().cast("array<int>"),
-        lambda done, s: F.concat(done, F.array(F.coalesce(F.element_at(F.concat(F.array(F.lit(0)), done), -1), F.lit(0)) + s["gap"] + s["size"])),
-    )
+    steps = F.zip_with(found["between"], found["match"], lambda a, b: F.length(a) + F.length(b))
+    ends = _running_totals(F.slice(steps, 1, F.size(found["match"])))
     spans = F.zip_with(
         F.zip_with(ends, found["match"], lambda e, m: F.struct(e.alias("end"), F.length(m).alias("size"))),
         found["part"],
@@ -95,6 +102,13 @@ def _spans(found: Column, kind: str, order: int, least: int) -> Column:
     return F.filter(spans, lambda s: F.length(s["part"]) >= least)
 
 
+def _covered(text: Column, found: Column, secret: Column) -> Column:
+    """The text with those matches covered, character by character, whose element of ``secret`` is true."""
+    matches = F.zip_with(found["match"], secret, lambda m, yes: F.when(yes, F.repeat(F.lit(COVER), F.length(m))).otherwise(m))
+    pieces = F.zip_with(found["between"], matches, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    return F.when(found.isNotNull(), F.array_join(pieces, "")).otherwise(text)
+
+
 def _written_chance(part: Column) -> Column:
     """Logarithm of the probability of ``part`` among written words, names and numbers."""
     rates = {f"{KINDS[a]}(?={b})": p for a, row in NEXT.items() for b, p in zip(KINDS.values(), row)} | SINGLE
@@ -131,43 +145,52 @@ def _battery(part: Column) -> Column:
     return F.struct(random.alias("random"), (-n * F.log(size) - _written_chance(part)).alias("evidence"))
 
 
-def _discoveries(tested: Column) -> Column:
-    """Benjamini-Hochberg over the runs of one text, where written text is e**x times likelier
-    as random symbols with a chance of at most e**-x."""
-    chance = lambda s: F.exp(-F.greatest(s["test"]["evidence"], F.lit(0.0)))
-    ranked = F.sort_array(F.transform(tested, lambda s: chance(s)))
-    limit = F.array_max(
-        F.transform(ranked, lambda p, i: F.when(p <= (i + 1) * FALSE_DISCOVERIES / F.size(ranked), p).otherwise(-1.0))
-    )
-    return F.filter(tested, lambda s: s["test"]["random"] & (chance(s) <= limit))
+def _chance(test: Column) -> Column:
+    """Written text is e**x times likelier as random symbols with a chance of at most e**-x."""
+    return F.exp(-F.greatest(test["evidence"], F.lit(0.0)))
+
+
+def _highest_chance(tests: Column) -> Column:
+    """Benjamini-Hochberg over the runs of one text: up to this chance, runs are reported."""
+    ranked = F.sort_array(F.transform(tests, _chance))
+    return F.array_max(F.transform(ranked, lambda p, i: F.when(p <= (i + 1) * FALSE_DISCOVERIES / F.size(tests), p).otherwise(-1.0)))
 
 
 def _written(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _scan(docs: DataFrame, text: str, keep: tuple[str, ...]) -> DataFrame:
+    """Columns ``_row`` (a struct of ``keep``), ``_text``, ``_f0`` and so on (matches of each
+    format), ``_rest`` (the text with those covered), ``_runs`` and ``_random``: the other long
+    runs of token characters and, one by one, whether each is a secret."""
+    rows = docs.select(F.struct(*keep).alias("_row"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
+    rows = rows.select("*", *[_matches(F.col("_text"), f.pattern, f.group, f.hint).alias(f"_f{i}") for i, f in enumerate(FORMATS)])
+    rows = rows.withColumn("_rest", F.col("_text"))
+    changed = F.lit(False)
+    for i, f in enumerate(FORMATS):
+        # Formats overlap, so each is looked for again where an earlier one covered something.
+        again = _matches(F.col("_rest"), f.pattern, f.group, f.hint)
+        rows = rows.withColumn("_left", F.when(changed, again).otherwise(F.col(f"_f{i}")))
+        long_enough = F.transform("_left.part", lambda p: F.length(p) >= f.least)
+        rows = rows.withColumn("_rest", _covered(F.col("_rest"), F.col("_left"), long_enough))
+        changed = changed | F.col(f"_f{i}").isNotNull()
+    rows = rows.drop("_left").withColumn("_runs", _matches(F.col("_rest"), RUN, 0, RUN))
+    rows = rows.withColumn("_tests", F.transform("_runs.match", _battery))
+    rows = rows.withColumn("_limit", _highest_chance(F.col("_tests")))
+    return rows.withColumn("_random", F.transform("_tests", lambda t: t["random"] & (_chance(t) <= F.col("_limit"))))
+
+
 def find_secrets(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The columns ``keep``, ``base`` (spans of the known formats) and ``spans`` (those and the
-    random runs that touch none of them), both arrays ordered by start."""
-    body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.struct(*keep).alias("_row"), body.alias("_text"))
-    rows = rows.select(
-        "_row",
-        *[_matches(F.col("_text"), f.pattern, f.group, f.hint).alias(f"_{f.kind}") for f in FORMATS],
-        _matches(F.col("_text"), RUN, 0, RUN).alias("_runs"),
-    )
+    random runs beside them), both arrays ordered by start."""
+    rows = _scan(docs, text, keep)
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string,part:string>>")
-    found = [F.coalesce(_spans(F.col(f"_{f.kind}"), f.kind, i, f.least), none) for i, f in enumerate(FORMATS)]
-    runs = F.coalesce(_spans(F.col("_runs"), RANDOM, len(FORMATS), 1), none)
-    rows = rows.select("_row", F.array_sort(F.concat(*found)).alias("_base"), runs.alias("_runs"))
-    rows = rows.withColumn(
-        "_runs",
-        F.filter("_runs", lambda r: ~F.exists("_base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"]))),
-    )
-    rows = rows.withColumn("_tested", F.transform("_runs", lambda r: F.struct(r.alias("span"), _battery(r["part"]).alias("test"))))
-    added = F.transform(_discoveries(F.col("_tested")), lambda s: s["span"])
-    rows = rows.withColumn("_added", F.when(F.size("_tested") > 0, added).otherwise(none))
-    return rows.select("_row.*", F.col("_base").alias("base"), F.array_sort(F.concat("_base", "_added")).alias("spans"))
+    found = [F.coalesce(_spans(F.col(f"_f{i}"), f.kind, i, f.least), none) for i, f in enumerate(FORMATS)]
+    runs = _spans(F.col("_runs"), RANDOM, len(FORMATS), 1)
+    chosen = F.filter(F.zip_with(runs, "_random", lambda s, yes: F.when(yes, s)), lambda s: s.isNotNull())
+    rows = rows.select("_row", F.sort_array(F.concat(*found)).alias("_base"), F.coalesce(chosen, none).alias("_added"))
+    return rows.select("_row.*", F.col("_base").alias("base"), F.sort_array(F.concat("_base", "_added")).alias("spans"))
 
 
 def span_report(found: DataFrame) -> DataFrame:
@@ -187,21 +210,9 @@ def redact(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataF
     Spans that touch or overlap become one mark. Texts without secrets stay as they are.
     """
     boxed = docs.select(F.struct(*docs.columns).alias("_doc"), F.col(text).alias("_body"))
-    found = find_secrets(boxed, "_body", keep=("_doc", "_body"))
-    body = F.col("_body")
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("parts"))
-
-    def step(done: Column, span: Column) -> Column:
-        apart = (span["start"] > done["end"]) | (F.size(done["parts"]) == 0)
-        between = F.array(F.substring(body, done["end"] + 1, span["start"] - done["end"]), F.lit(mark))
-        return F.struct(
-            F.greatest(done["end"], span["end"]).alias("end"),
-            F.when(apart, F.concat(done["parts"], between)).otherwise(done["parts"]).alias("parts"),
-        )
-
-    def finish(done: Column) -> Column:
-        return F.concat(F.array_join(done["parts"], ""), F.substring(body, done["end"] + 1, F.length(body)))
-
-    clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, finish)).otherwise(body)
-    fields = [clean.alias(c) if c == text else F.col("_doc")[c].alias(c) for c in docs.columns]
-    return found.select(*fields)
+    rows = _scan(boxed, "_body", keep=("_doc", "_body"))
+    covered = _covered(F.col("_rest"), F.col("_runs"), F.col("_random"))
+    rows = rows.select("_row.*", covered.alias("_covered"))
+    hidden = F.regexp_replace("_covered", COVER + "+", mark.replace("\\", r"\\").replace("$", r"\$"))
+    clean = F.when(F.contains("_covered", F.lit(COVER)), hidden).otherwise(F.col("_body"))
+    return rows.select(*[clean.alias(c) if c == text else F.col("_doc")[c].alias(c) for c in docs.columns])

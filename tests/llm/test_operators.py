@@ -95,19 +95,69 @@ def test_components_of_a_long_chain(spark):
     assert found == {i: 1 for i in range(1, 41)} | {99: 99, 100: 99}
 
 
-def test_secrets(spark):
-    # Credentials made up for this test.
-    token = "q7Zp0Xk2Vb9LmT4sRw8YhJ3nGd6CfA1e"
-    body = f"é password = hunter2! and AKIA{'Q7' * 9} then {'0123456789abcdef' * 2} key {token} end thethethethethethethethe"
-    row = secrets.span_report(secrets.find_secrets(spark.createDataFrame([(1, body), (2, None)], "doc_id int, text string"))).orderBy("doc_id").collect()
-    assert (row[0].n_assign, row[0].n_access, row[0].n_hex) == (1, 1, 1)
-    base = row[0].spans.split(",")[:3]
-    assert row[0].base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
-    start = body.index(token)
-    assert row[0].spans.split(",")[3:] == [f"random:{start}:{start + len(token)}"]
-    assert row[1].spans == ""
-    clean = secrets.redact(spark.createDataFrame([(1, body)], "doc_id int, text string")).first().text
-    assert "hunter2" not in clean and token not in clean and clean.startswith("é [secret]! and [secret] then")
+def plain_spans(text):
+    """Spans of the fixed formats, by their rules."""
+    found = []
+    for m in re.finditer(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text):
+        found += [(m.start(), 0, f"assign:{m.start()}:{m.end()}")] if len(m[2]) >= 6 else []
+    for order, kind, pattern, least in ((1, "access", "AKIA[A-Z0-9]+", 20), (2, "hex", "[0-9a-f]+", 24)):
+        found += [(m.start(), order, f"{kind}:{m.start()}:{m.end()}") for m in re.finditer(pattern, text) if len(m[0]) >= least]
+    return [s for _, _, s in sorted(found)]
+
+
+# Credentials made up for these tests.
+TOKEN = "q7Zp0Xk2Vb9LmT4sRw8YhJ3nGd6CfA1e"
+KEY_ID = "AKIA" + "Q7" * 8
+
+
+def test_spans_of_known_formats(spark):
+    rng = random.Random(8)
+    bits = ["é ", "password", " = ", "hunter2!", "TOKEN:", '"', "api_key=", "apikey'", "abc", KEY_ID, "AKIA", "0123456789abcdef" * 2, "face", "/", " ", "\n", "secret", "日本"]
+    texts = ["".join(rng.choices(bits, k=rng.randrange(40))) for _ in range(400)] + [None, ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for row in secrets.span_report(secrets.find_secrets(rows)).collect():
+        expected = plain_spans(texts[row.doc_id] or "")
+        assert row.base_sha256 == hashlib.sha256(",".join(expected).encode()).hexdigest()
+        assert set(expected) <= set(row.spans.split(",")) | {""}
+        assert [row.n_assign, row.n_access, row.n_hex] == [sum(s.startswith(k) for s in expected) for k in ("assign", "access", "hex")]
+
+
+def test_secrets_beside_known_formats_are_hidden(spark):
+    texts = [
+        (1, f"é password = hunter2! then {TOKEN} end thethethethethethethethe"),
+        (2, f"id {KEY_ID}/{TOKEN} end"),
+        (3, f"{'0123456789abcdef' * 2}{TOKEN}, [secret] $1"),
+        (4, "nothing here"),
+        (5, None),
+    ]
+    rows = spark.createDataFrame([(*t, 3) for t in texts], "doc_id int, text string, _rest int")
+    clean = secrets.redact(rows)
+    assert clean.columns == rows.columns
+    found = {r.doc_id: r.text for r in clean.collect()}
+    assert found == {
+        1: "é [secret]! then [secret] end thethethethethethethethe",
+        2: "id [secret] end",
+        3: "[secret], [secret] $1",
+        4: "nothing here",
+        5: None,
+    }
+
+
+def test_random_keys_after_a_key_id_are_hidden(spark):
+    rng = random.Random(6)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    rows = [(i, f"id {KEY_ID}/{''.join(rng.choices(letters, k=40))} end") for i in range(200)]
+    clean = [r.text for r in secrets.redact(spark.createDataFrame(rows, "doc_id int, text string")).collect()]
+    assert clean.count("id [secret] end") + clean.count("id [secret]/[secret] end") >= 190
+
+
+def test_a_text_of_very_many_keys(spark):
+    rng = random.Random(2)
+    text = " ".join(f"{rng.getrandbits(128):032x}" for _ in range(100_000))
+    rows = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    found = secrets.find_secrets(rows).select(F.size("spans"), F.element_at("spans", -1)["start"]).first()
+    assert tuple(found) == (100_000, 33 * 99_999)
+    assert secrets.redact(rows).first().text == " ".join(["[secret]"] * 100_000)
 
 
 def test_random_keys_of_every_encoding_are_found(spark):
