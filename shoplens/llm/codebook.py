@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import send_package, stored
+from shoplens.llm.storage import send_few_texts, send_package, stored
 
 CHUNK_BYTES = 6 << 20  # of text coded together
 WORDS = "chunk long, bucket int, body binary"
@@ -84,6 +84,7 @@ def code(docs: DataFrame, text: str, split: Callable[[str], list], counted: str
     use, which saves their size on disk; ``docs`` must then be a plain table scan.
     """
     send_package(docs.sparkSession)
+    send_few_texts(docs.sparkSession)
     buckets = buckets_of(docs)
     others = [c for c in docs.columns if c != text]
 

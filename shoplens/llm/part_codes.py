@@ -211,6 +211,19 @@ class Forest:
         return found, error
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``BLOCK`` rows, but for the last."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= BLOCK:
+            yield pa.concat_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.concat_batches(held)
+
+
 FIELDS = {
     "points": (LongType(), pa.int64()), "order": (IntegerType(), pa.int32()), "start": (IntegerType(), pa.int32()), "end": (IntegerType(), pa.int32()),
     "left": (IntegerType(), pa.int32()), "right": (IntegerType(), pa.int32()), "radius": (DoubleType(), pa.float64()), "sums": (LongType(), pa.int64()),
@@ -250,7 +263,7 @@ def encode(
         return spark.createDataFrame([], result), book
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _blocks(batches):
             for at in range(0, batch.num_rows, BLOCK):
                 some = batch.slice(at, BLOCK)
                 sizes = pa.compute.list_value_length(some.column(1)).to_numpy()

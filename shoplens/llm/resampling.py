@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import send_package, stored
+from shoplens.llm.storage import send_few_texts, send_package, stored
 from shoplens.operators.stored_order import with_position
 
 BUCKETS = 10_000
@@ -63,6 +63,7 @@ def _cut(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     ends, line ids) and distinct lines (line id, occurrences, buckets)."""
     spark = texts.sparkSession
     send_package(spark)
+    send_few_texts(spark)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.storage import send_package, stored
+from shoplens.llm.storage import send_few_texts, send_package, stored
 
 SHINGLE, DISTANCE = 4, 4
 BITS = 64
@@ -53,6 +53,7 @@ def fingerprints(docs: DataFrame, key: str = "doc_id", text: str = "text", shing
             yield pa.RecordBatch.from_arrays([batch.column(0), found], ["key", "fp"])
 
     send_package(docs.sparkSession)
+    send_few_texts(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return rows.mapInArrow(run, f"key {docs.schema[key].dataType.simpleString()}, fp long")
 
@@ -128,6 +129,6 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     groups = groups.where("_key IS NOT NULL")
     dropped = groups.where("_key != component_id").select("_key")
     repeated = groups.where("_key = component_id").groupBy("_key").count().where("count > 1").select("_key")
-    here = F.col(key) == F.col("_key")
-    single = docs.join(stored(docs.sparkSession, dropped.unionByName(repeated), "dropped"), here, "left_anti")
-    return single.unionByName(docs.join(repeated, here, "left_semi").dropDuplicates([key]))
+    gone = stored(docs.sparkSession, dropped.unionByName(repeated), "dropped")
+    single = docs.join(gone, docs[key] == gone["_key"], "left_anti")
+    return single.unionByName(docs.join(repeated, docs[key] == repeated["_key"], "left_semi").dropDuplicates([key]))

@@ -11,13 +11,29 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.session import run_dir
 
 
+TEXTS_PER_BATCH = 1000
+ROW_GROUP = 32 << 20
+
+
+def send_few_texts(spark: SparkSession) -> None:
+    """Let the session's Python workers get at most a thousand rows at a time.
+
+    Spark's own ten thousand texts can take a hundred megabytes, several times over: in the
+    executor's buffers, in the worker's and again as Python strings.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(name)) > TEXTS_PER_BATCH:
+        spark.conf.set(name, TEXTS_PER_BATCH)
+
+
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below ``spark.checkpoint.dir`` and read it back.
 
-    The result has no lineage: a lost executor costs a reread, not a recomputation.
+    The result has no lineage: a lost executor costs a reread, not a recomputation. A
+    writing task holds one row group of whole texts, so row groups are kept small.
     """
     path = run_dir(spark, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm import bpe, codebook
-from shoplens.llm.storage import send_package
+from shoplens.llm.storage import send_few_texts, send_package
 
 KNOWN_WORDS = 500_000  # counts a task remembers before it starts afresh
 TOGETHER = 2 << 20  # characters merged together
@@ -39,6 +39,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     how that library reads texts by default; nothing is added at begin or end.
     """
     send_package(docs.sparkSession)
+    send_few_texts(docs.sparkSession)
     with open(vocabulary, encoding="utf-8") as file:
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
@@ -121,7 +122,11 @@ def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text")
 
 
 def decode(encoded: DataFrame, ranks: str, ids: str = "ids") -> DataFrame:
-    """Add ``decoded``: the bytes of the texts whose packed ids are in column ``ids``."""
+    """Add ``decoded``: the bytes of the texts whose packed ids are in column ``ids``.
+
+    A column of that name is replaced.
+    """
+    encoded = encoded.drop("decoded")
     send_package(encoded.sparkSession)
     with open(ranks, "rb") as file:
         content = encoded.sparkSession.sparkContext.broadcast(file.read())
