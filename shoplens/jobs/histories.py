@@ -72,7 +72,7 @@ def cart_items_shaped(spark: SparkSession, base_dir: str, n_users: int = HISTORY
 
 CART_ITEMS_SHAPED_SQL = f"""
 WITH {HISTORY_CTE}
-SELECT event_type, brand, price, coalesce(count, 1) AS count, 0.0 AS week, category, product,
+SELECT event_type, brand, price, coalesce(count, 1) AS count, weekday AS week, category, product,
        CAST(0 AS INTEGER) AS is_purchased, product_id, user_id, user_session,
        coalesce(hour, 0) AS hour, coalesce(day, 1) AS day
 FROM history WHERE event_type = 'cart'"""

@@ -1,15 +1,13 @@
 """Purchase-model jobs: features, split, training, saved-model checks and scoring.
 
 The model is saved below the session's shared folder, in a folder named after the
-table folder it was trained on. Jobs that score load that model; when none has been
-saved yet they run the training job first.
+table folder it was trained on. Jobs that score load that model and fail where none has
+been saved; :mod:`shoplens.jobs.first_runs` has the same jobs with a training run before them.
 """
 
 from __future__ import annotations
 
-import hashlib
 import logging
-import os
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +22,7 @@ from shoplens.plans.histories import ensure_columns
 from shoplens.plans.prepare import add_names, fill_empty
 from shoplens.plans.shoppers import cart_outcomes
 from shoplens.schema import CART
-from shoplens.session import run_dir, shared_dir, use_utc
+from shoplens.session import kept_dir, run_dir, shared_dir, use_utc
 from shoplens.sinks import read_written_csv, write_csv
 from shoplens.sources.tables import read_scoring_csv
 
@@ -33,9 +31,7 @@ log = logging.getLogger(__name__)
 
 def model_path(spark: SparkSession, base_dir: str, kind: str = "purchase") -> str:
     """Where the model of this kind trained on ``base_dir`` is saved."""
-    place = base_dir.rstrip("/") if "://" in base_dir else os.path.abspath(base_dir)
-    digest = hashlib.sha1(place.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/models/{kind}-{digest}"
+    return kept_dir(spark, f"models/{kind}", base_dir)
 
 
 def session_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,7 +46,7 @@ def _checkpointed_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feature_vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Index each categorical value gets: frequency descending, then value."""
-    return feats.feature_vocabulary(session_features(spark, base_dir))
+    return feats.feature_vocabulary(feats.picked_rows(enriched(spark, base_dir)).select("r.*"))
 
 
 def features_without_target(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,40 +58,31 @@ def features_without_target(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seeded 70/30 split of the session feature rows."""
-    return feats.train_test_split(session_features(spark, base_dir))
+    return feats.train_test_split(feats.picked_rows(enriched(spark, base_dir)))
 
 
 def train_purchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build features, split by session, fit encoders and forest, save, reload, score the test part."""
     rows = _checkpointed_features(spark, base_dir).withColumn("_split", feats.split_column())
     train = rows.filter(F.col("_split") == "train")
-    if train.isEmpty():
+    train_rows = train.count()
+    if not train_rows:
         raise ValueError(f"no session with a cart or purchase to train on in {base_dir}")
-    model = mdl.fit_purchase_model(train)
-    path = mdl.save_model(model, model_path(spark, base_dir))
-    scored = mdl.predict(mdl.load_model(path), rows)
-    is_test = F.col("_split") == "test"
-    correct = is_test & (F.col("prediction") == F.col("is_purchased").cast("double"))
-    return scored.agg(
-        F.count_if(~is_test).cast("bigint").alias("train_rows"),
-        F.count_if(is_test).cast("bigint").alias("test_rows"),
-        F.try_divide(F.count_if(correct).cast("double"), F.count_if(is_test).cast("double")).alias("accuracy"),
-    )
-
+    path = mdl.save_model(mdl.fit_purchase_model(train), model_path(spark, base_dir))
+    judged = mdl.accuracy(mdl.predict(mdl.load_model(path), rows.filter(F.col("_split") == "test")))
+    return judged.select(F.lit(train_rows).cast("bigint").alias("train_rows"), F.col("rows").alias("test_rows"), "accuracy")
 
-def trained_model(spark: SparkSession, base_dir: str) -> PipelineModel:
-    """The saved model for ``base_dir``, training and saving it first if none exists.
 
-    A saved model that cannot be read is an error and stays untouched.
-    """
-    path = model_path(spark, base_dir)
-    if not _exists(spark, path):
-        log.info("no saved purchase model at %s; training one", path)
-        train_purchase_model(spark, base_dir).collect()
+def saved_model(spark: SparkSession, base_dir: str, kind: str = "purchase") -> PipelineModel:
+    """The model of this kind saved for ``base_dir``; an error where none is saved or it cannot be read."""
+    path = model_path(spark, base_dir, kind)
+    if not is_saved(spark, path):
+        raise FileNotFoundError(f"no {kind} model is saved at {path}; run the training job for {base_dir} first")
     return mdl.load_model(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``, on whichever file system it names."""
     jvm = spark.sparkContext._jvm
     place = jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
@@ -103,21 +90,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Session feature rows encoded by the saved model into the vectors its forest reads."""
-    return mdl.feature_vectors(trained_model(spark, base_dir), session_features(spark, base_dir))
+    return mdl.feature_vectors(saved_model(spark, base_dir), session_features(spark, base_dir))
 
 
 def purchase_model_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy of the saved model on the test sessions."""
-    model = trained_model(spark, base_dir)
+    model = saved_model(spark, base_dir)
     rows = session_features(spark, base_dir).filter(feats.split_column() == "test")
     return mdl.accuracy(mdl.predict(model, rows))
 
 
 def model_save_load_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save the model to a new folder, reload it, and count rows the two copies score differently."""
-    model = trained_model(spark, base_dir)
-    copy = mdl.load_model(mdl.save_model(model, run_dir(spark, "model_roundtrip")))
-    return mdl.prediction_mismatches(model, copy, session_features(spark, base_dir))
+    """Fit a model, save it to a new folder, reload it, and count rows the two score differently."""
+    rows = _checkpointed_features(spark, base_dir)
+    fitted = mdl.fit_purchase_model(rows.filter(feats.split_column() == "train"))
+    copy = mdl.load_model(mdl.save_model(fitted, run_dir(spark, "model_roundtrip")))
+    return mdl.prediction_mismatches(fitted, copy, rows)
 
 
 def _scoring_requests(spark: SparkSession, base_dir: str, requests: str | None) -> DataFrame:
@@ -129,7 +117,7 @@ def _scoring_requests(spark: SparkSession, base_dir: str, requests: str | None)
 
 
 def _scored_users(spark: SparkSession, base_dir: str, requests: str | None) -> DataFrame:
-    model = trained_model(spark, base_dir)
+    model = saved_model(spark, base_dir)
     rows = feats.scoring_rows(_scoring_requests(spark, base_dir, requests))
     return mdl.user_predictions(mdl.predict(model, rows))
 
@@ -182,7 +170,7 @@ def score_cart_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score every cart row of the scoring requests and write the predictions folder."""
     requests = table(spark, base_dir, "cart_requests")
     _report_cardinality(requests)
-    scored = score_cart_rows(trained_model(spark, base_dir), requests)
+    scored = score_cart_rows(saved_model(spark, base_dir), requests)
     path = write_csv(scored, run_dir(spark, "cart_predictions"))
     written = read_written_csv(spark, path, scored.schema)
     summary = mdl.cart_prediction_summary(written).first()
@@ -196,13 +184,13 @@ def score_cart_items(spark: SparkSession, base_dir: str) -> DataFrame:
 def cart_prediction_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cart rows scored, predicted purchases and their percent."""
     requests = table(spark, base_dir, "cart_requests")
-    return mdl.cart_prediction_summary(score_cart_rows(trained_model(spark, base_dir), requests))
+    return mdl.cart_prediction_summary(score_cart_rows(saved_model(spark, base_dir), requests))
 
 
 def evaluate_cart_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cart predictions of the flagged rows judged against the purchases that followed."""
     requests = table(spark, base_dir, "cart_requests")
-    scored = score_cart_rows(trained_model(spark, base_dir), requests, extra=["for_prediction"])
+    scored = score_cart_rows(saved_model(spark, base_dir), requests, extra=["for_prediction"])
     flagged = scored.filter(F.col("for_prediction") == 1)
     return mdl.evaluate_cart_scores(flagged, table(spark, base_dir, "held_out_purchases"))
 
@@ -216,15 +204,9 @@ def train_cart_purchase_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_cart_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Probability that each requested cart row is bought, beside what happened; written as Parquet.
-
-    Trains first only where no model has been saved; a saved one that cannot be read is an error.
-    """
-    path = model_path(spark, base_dir, "carts")
-    if not _exists(spark, path):
-        train_cart_purchase_model(spark, base_dir).collect()
+    """Probability that each requested cart row is bought, beside what happened; written as Parquet."""
     found = carts.forecast(
-        mdl.load_model(path), table(spark, base_dir, "cart_requests"), table(spark, base_dir, "held_out_purchases")
+        saved_model(spark, base_dir, "carts"), table(spark, base_dir, "cart_requests"), table(spark, base_dir, "held_out_purchases")
     )
     out = run_dir(spark, "cart_forecast")
     found.write.parquet(out)

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.plans.metrics import funnel_from_counts
-from shoplens.schema import TABLE_SCHEMAS
+from shoplens.schema import EVENT_COLUMNS, EVENT_SCHEMA, TABLE_SCHEMAS
 from shoplens.session import run_dir, use_utc
+from shoplens.sinks.day_table import read_days
 from shoplens.sources.tables import read_stream, table_path
-from shoplens.streaming import counters
+from shoplens.streaming import counters, visitors
+from shoplens.streaming.dedup import start_dedup
 from shoplens.streaming.ingest import IngestPaths, ingest_headless, ingested_events, quarantined_lines, start_ingest
 from shoplens.streaming.sinks import BATCH, latest_per_key, read_batches
+from shoplens.streaming.visitors import start_summaries
 
 # Files read per micro-batch, in arrival order. Each batch pays a fixed cost (planning,
 # state-store commits), so batches take many files.
@@ -83,8 +86,9 @@ def streaming_session_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_dedup_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The event stream with exact repeats removed."""
-    out = _run(spark, counters.deduplicated(_stream(spark, base_dir, "shop_events")), "dedup", output_mode="append")
-    return out.drop(BATCH)
+    root = run_dir(spark, "streams/dedup")
+    start_dedup(_stream(spark, base_dir, "shop_events"), f"{root}/events", f"{root}/_checkpoint").awaitTermination()
+    return read_days(spark, f"{root}/events", EVENT_SCHEMA).select(*EVENT_COLUMNS)
 
 
 def streaming_approx_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,6 +97,16 @@ def streaming_approx_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_per_key(updates, ["day"])
 
 
+def visitors_by_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct visitors of every period of days, answered from daily summaries."""
+    root = run_dir(spark, "streams/visitor_summaries")
+    start_summaries(_stream(spark, base_dir, "shop_events"), f"{root}/days", f"{root}/_checkpoint").awaitTermination()
+    summaries = read_batches(spark, f"{root}/days")
+    if summaries is None:
+        return spark.createDataFrame([], "first_day date, last_day date, visitors bigint")
+    return visitors.visitors_by_period(summaries)
+
+
 # DuckDB statements of the final streaming results (the batch answers they converge to).
 STREAMING_HOURLY_ACTIVITY_SQL = """
 SELECT date_trunc('hour', timezone('UTC', event_time)) AS window_start,
@@ -112,7 +126,7 @@ EVENT_LINES_CLASSIFIED_CTE = r"""
 lines AS (SELECT DISTINCT file_name, line_no, line FROM event_lines),
 headers AS (SELECT file_name, starts_with(line, 'Unnamed: 0') AS indexed FROM lines WHERE line_no = 1),
 data AS (
-    SELECT l.file_name, l.line_no, l.line, regexp_replace(l.line, '\r$', '') AS t, coalesce(h.indexed, false) AS indexed
+    SELECT l.file_name, l.line_no, l.line, regexp_replace(l.line, '\r+$', '') AS t, coalesce(h.indexed, false) AS indexed
     FROM lines l LEFT JOIN headers h USING (file_name)
     WHERE l.line_no <> 1
 ),

@@ -25,8 +25,9 @@ TRAIN_FRACTION = 0.7
 SPLIT_SEED = 42
 
 
-def _session_rows(enriched: DataFrame, counts: DataFrame) -> DataFrame:
-    picked = (
+def picked_rows(enriched: DataFrame) -> DataFrame:
+    """The row ``r`` kept for each session with a cart or purchase."""
+    return (
         enriched.filter(F.col("event_type").isin(CART, PURCHASE) & F.col("user_session").isNotNull())
         .groupBy("user_session")
         .agg(
@@ -35,7 +36,10 @@ def _session_rows(enriched: DataFrame, counts: DataFrame) -> DataFrame:
             ).alias("r")
         )
     )
-    return picked.join(counts.filter(F.col("user_session").isNotNull()), "user_session").select(
+
+
+def _session_rows(enriched: DataFrame, counts: DataFrame) -> DataFrame:
+    return picked_rows(enriched).join(counts.filter(F.col("user_session").isNotNull()), "user_session").select(
         "user_session",
         "r.event_type",
         "r.brand",

@@ -114,14 +114,20 @@ def ensure_columns(df: DataFrame, columns: list[str], numeric: set[str] = _NUMER
 
 
 def cart_items_shaped(history: DataFrame) -> DataFrame:
-    """Cart rows of a history file in the model's input columns, defaults filled."""
-    carts = ensure_columns(history.filter(F.col("event_type") == CART), [c for c in SHAPED_COLUMNS if c != "is_purchased"])
+    """Cart rows of a history file in the model's input columns, defaults filled.
+
+    ``week`` is the row's weekday, as in the model's training rows.
+    """
+    carts = history.filter(F.col("event_type") == CART)
+    if "weekday" in carts.columns:
+        carts = carts.withColumn("week", F.col("weekday"))
+    carts = ensure_columns(carts, [c for c in SHAPED_COLUMNS if c != "is_purchased"])
     return carts.select(
         "event_type",
         "brand",
         F.col("price").cast("double").alias("price"),
         F.coalesce(F.col("count").cast("bigint"), F.lit(NULL_DEFAULTS["count"]).cast("bigint")).alias("count"),
-        F.coalesce(F.col("week").cast("double"), F.lit(float(NULL_DEFAULTS["week"]))).alias("week"),
+        F.coalesce(F.col("week").cast("int"), F.lit(NULL_DEFAULTS["week"])).alias("week"),
         "category",
         "product",
         F.lit(0).alias("is_purchased"),

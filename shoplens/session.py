@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 import uuid
 
@@ -111,6 +113,12 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def kept_dir(spark: SparkSession, name: str, base_dir: str) -> str:
+    """The folder below the shared folder that later runs over the same ``base_dir`` find again."""
+    place = base_dir.rstrip("/") if "://" in base_dir else os.path.abspath(base_dir)
+    return f"{shared_dir(spark)}/{name}-{hashlib.sha1(place.encode()).hexdigest()[:12]}"
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder below the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"

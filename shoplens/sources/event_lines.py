@@ -6,7 +6,7 @@ line 1 being the header. The rules:
 * a file delivered twice counts once (copies share file name and line number);
 * if the header starts with ``Unnamed: 0`` every line carries a leading index
   field, which is dropped;
-* a trailing carriage return is ignored and empty lines are skipped;
+* trailing carriage returns are ignored and empty lines are skipped;
 * fields are split on commas; double quotes enclose a field ("" inside is a quote);
 * a good line has exactly nine fields: time 'YYYY-MM-DD HH:MM:SS UTC', event type,
   product id, category id, category code, brand, price, user id, session; the ids
@@ -21,7 +21,7 @@ whole line.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.stored_order import broadcast_if_small
@@ -41,11 +41,7 @@ TYPED_COLUMNS = ["file_name", "line_no"] + EVENT_COLUMNS
 
 
 def _text(line: Column) -> Column:
-    return F.regexp_replace(line, "\r\\z", "")
-
-
-def _fields(text: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
+    return F.regexp_replace(line, "\r+\\z", "")
 
 
 def _unquote(field: Column) -> Column:
@@ -128,13 +124,37 @@ def parse_event_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Export lines of the CSV files at ``path``, numbered within each file, however large it is.
+
+    Files are read in splits, each by its own task. Line numbers need the lines of the
+    earlier splits of the same file: one small row per split, summed up file by file.
+    """
+    splits = (
+        spark.read.option("lineSep", "\n").option("recursiveFileLookup", True).text(path)
+        .select(
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("_start"),
+            F.monotonically_increasing_id().alias("_row"),
+            F.col("value").alias("line"),
+        )
+    )
+    sizes = splits.groupBy("file_name", "_start").agg(F.count(F.lit(1)).alias("_lines"), F.min("_row").alias("_first"))
+    before = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+    known = broadcast_if_small(sizes.select("file_name", "_start", "_first", "_before"), sizes.count())
+    line_no = F.col("_before") + F.col("_row") - F.col("_first") + 1
+    return splits.join(known, ["file_name", "_start"]).select("file_name", line_no.cast("bigint").alias("line_no"), "line")
+
+
 def lines_from_files(files: DataFrame, root: str | None = None) -> DataFrame:
     """Export lines from whole-file text rows (``spark.read.text(path, wholetext=True)``).
 
     Adds the 1-based line number of each line. The file name is the path read from
     the hidden ``_metadata`` column, relative to ``root`` when given (so a landing
     folder can move without renaming its files). Works on batch and streaming reads.
-    Each file is one row here, so a single file must fit in one task.
+    Each file is one row here, so a single file must fit in one task; batch jobs read
+    larger ones with :func:`read_numbered_lines`.
     """
     path = F.col("_metadata.file_path")
     if root is not None:

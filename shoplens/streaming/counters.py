@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.counting import type_counts
-from shoplens.schema import CART, EVENT_COLUMNS, FUNNEL_STAGES, PURCHASE
+from shoplens.schema import CART, FUNNEL_STAGES, PURCHASE
 from shoplens.streaming.sinks import update_sink
 
 APPROX_RSD = 0.01
@@ -73,14 +73,6 @@ def daily_visitors(stream: DataFrame, lateness: str | None = None, rsd: float =
     )
 
 
-def deduplicated(stream: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Events with exact repeats (all nine columns equal, null equal to null) dropped.
-
-    The event time is part of the key, so the watermark expires old keys' state.
-    """
-    return _bounded(stream, lateness).dropDuplicates(EVENT_COLUMNS)
-
-
 def run_to_sink(aggregate: DataFrame, path: str, checkpoint: str, output_mode: str = "update", available_now: bool = True):
     """Run a streaming result into an update log at ``path``; returns the ``StreamingQuery``."""
     writer = (

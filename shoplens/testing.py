@@ -33,6 +33,8 @@ def _norm_value(v):
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
+    if isinstance(v, list) or getattr(v, "ndim", 0):
+        return tuple(map(_norm_value, v))
     if hasattr(v, "item"):
         return _norm_value(v.item())
     return v

@@ -1,6 +1,6 @@
 """Jobs that have a DuckDB statement of their result, by query name."""
 
-from shoplens.jobs import analytics, histories, models, shoppers, streams
+from shoplens.jobs import analytics, histories, models, products, shoppers, streams, uploads
 
 STATED = {
     "clean_events": (analytics.clean_events, analytics.CLEAN_EVENTS_SQL),
@@ -65,6 +65,12 @@ STATED = {
     "ingest_event_files": (streams.ingest_event_files, streams.INGEST_EVENT_FILES_SQL),
     "event_line_rejects": (streams.event_line_rejects, streams.EVENT_LINE_REJECTS_SQL),
     "streaming_ingest_events": (streams.streaming_ingest_events, streams.INGEST_EVENT_FILES_SQL),
+    "uploaded_csv_report": (uploads.uploaded_csv_report, uploads.UPLOADED_CSV_REPORT_SQL),
+    "merge_exports_into_log": (uploads.merge_exports_into_log, uploads.MERGE_EXPORTS_INTO_LOG_SQL),
+    "product_catalogue": (products.product_catalogue, products.PRODUCT_CATALOGUE_SQL),
+    "products_bought_together": (products.products_bought_together, products.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "category_transitions": (products.category_transitions, products.CATEGORY_TRANSITIONS_SQL),
+    "export_cart_features": (products.export_cart_features, products.EXPORT_CART_FEATURES_SQL),
     "brand_weekly_share": (shoppers.brand_weekly_share, shoppers.BRAND_WEEKLY_SHARE_SQL),
     "session_funnel_by_entry_category": (
         shoppers.session_funnel_by_entry_category,

@@ -58,7 +58,7 @@ def test_vocabulary_indexes_have_no_gaps(spark, sf001):
 
 
 def test_scoring_takes_unseen_values_without_refit(spark, sf001, trained):
-    model = models.trained_model(spark, sf001)
+    model = models.saved_model(spark, sf001)
     # A scoring request made up for this test, with a brand and category the model never saw.
     t = dt.datetime(2024, 10, 5, 10)
     rows = [
@@ -112,7 +112,7 @@ def test_feature_vectors_follow_the_saved_vocabulary(spark, sf001, trained):
     vectors = models.feature_vectors(spark, sf001)
     rows = models.session_features(spark, sf001)
     assert vectors.count() == rows.count()
-    model = models.trained_model(spark, sf001)
+    model = models.saved_model(spark, sf001)
     sizes = [len(labels) for labels in model.stages[0].labelsArray]
     first = vectors.first()
     assert first.features.size == sum(sizes) + 3

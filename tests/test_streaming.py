@@ -70,8 +70,14 @@ def test_funnel_and_session_activity(spark, landing, scratch):
 
 
 def test_dedup_keeps_one_of_each_exact_repeat(spark, landing, scratch):
-    out = _run(spark, landing, scratch, counters.deduplicated, output_mode="append").drop(BATCH)
+    from shoplens.schema import EVENT_SCHEMA
+    from shoplens.sinks.day_table import read_days
+    from shoplens.streaming.dedup import start_dedup
+
     events = spark.read.parquet(landing)
+    stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    start_dedup(stream, f"{scratch}/events", f"{scratch}/checkpoint").awaitTermination()
+    out = read_days(spark, f"{scratch}/events", EVENT_SCHEMA).drop("day")
     ok, message = frames_match(out.toPandas(), events.distinct().toPandas())
     assert ok, message
     assert out.count() < events.count()
