@@ -1,7 +1,10 @@
 """URL filters: fixed allow and block rules, and a learned verdict where no rule fits.
 
 The rules decide every URL they fit; those decisions are also the labels from which
-gradient-boosted trees learn to judge the rest by lexical features alone. Null URLs and
+gradient-boosted trees learn to judge the rest by lexical features alone: lengths, depths,
+digits, entropy, parameters, and how often the host's last label is blocked in other URLs. No
+feature repeats what a rule reads of the path. A fifth of the labelled URLs is held out of the
+training, to judge it by. Null URLs and
 those without ``://`` have an empty host and path; no rule fits them and the trees
 judge their features like any other's.
 """
@@ -23,8 +26,9 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 TRAINING_URLS = 20_000  # about so many different labelled URLs are learned from
 FEATURES = (
     "url_length", "host_length", "path_length", "host_depth", "path_depth", "digits", "hyphens",
-    "entropy", "parameters", "suffix_share", "suffix_blocked", "section_blocked",
+    "entropy", "parameters", "suffix_share", "suffix_blocked",
 )
+FOLDS = 5  # of the labelled URLs; the first is held out
 
 
 @dataclass(frozen=True)
@@ -84,19 +88,28 @@ def _lexical(rows: DataFrame) -> DataFrame:
         entropy.alias("entropy"),
         F.regexp_count(url, F.lit("[?&][^=&#]+=")).cast("double").alias("parameters"),
         F.substring_index("host", ".", -1).alias("suffix"),
-        F.regexp_extract("path", "^/([^/]*)/", 1).alias("section"),
+        F.pmod(F.xxhash64(F.lit(2), "url"), F.lit(FOLDS)).alias("fold"),
     )
 
 
-def _blocked_share(labelled: DataFrame, key: str) -> DataFrame:
-    """Per value of ``key``: its rows and its share of blocked rows, drawn towards one half."""
-    return labelled.groupBy(key).agg(
-        F.count(F.lit(1)).alias(f"{key}_rows"), ((F.sum("label") + 5) / (F.count(F.lit(1)) + 10)).alias(f"{key}_blocked")
-    )
+def _with_suffixes(features: DataFrame) -> DataFrame:
+    """Add the share of labelled URLs that have the suffix, and how many of those are blocked,
+    drawn towards one half. A labelled URL sees only the other folds, never its own label."""
+    spark, found = features.sparkSession, ["rows", "blocked"]
+    labelled = features.where("label IS NOT NULL AND fold > 0")
+    by_fold = labelled.groupBy("suffix", "fold").agg(F.count(F.lit(1)).alias("rows"), F.sum("label").alias("blocked"))
+    by_fold = stored(spark, by_fold, "url-suffixes")
+    own = by_fold.select("suffix", "fold", *[F.col(c).alias(f"own_{c}") for c in found])
+    every = by_fold.groupBy("suffix").agg(*[F.sum(c).alias(c) for c in found])
+    total = by_fold.agg(F.sum("rows")).first()[0] or 1
+    joined = features.join(every, "suffix", "left").join(own, ["suffix", "fold"], "left").fillna(0, found + [f"own_{c}" for c in found])
+    rest = [F.col(c) - F.when(F.col("label").isNotNull(), F.col(f"own_{c}")).otherwise(0) for c in found]
+    return joined.withColumns({"suffix_share": rest[0] / total, "suffix_blocked": (rest[1] + 5) / (rest[0] + 10)})
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, key: str = "page_id", url: str = "url", trees: int = 15, depth: int = 4, training_urls: int = TRAINING_URLS) -> DataFrame:
-    """Per row: key, host, path, the rule that decided (or null), verdict, and the trees' score.
+    """Per row: key, host, path, the rule that decided (or null), verdict, the trees' score of
+    how likely the URL is blocked, and whether its label was held out of their training.
 
     Equal URLs are judged once. Of the different URLs with a rule, a stable sample of about
     ``training_urls`` is learned from. Without labels of both kinds, the rest is allowed.
@@ -112,30 +125,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, key: str = "p
         _lexical(different).withColumn("label", F.when(F.col("fits").isNotNull(), (F.col("fits.verdict") == "block").cast("double"))),
         "url-features",
     )
-    labelled = features.where("label IS NOT NULL")
-    suffixes = stored(spark, _blocked_share(labelled, "suffix"), "url-suffixes")
-    sections = stored(spark, _blocked_share(labelled, "section"), "url-sections")
+    features = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(_with_suffixes(features))
+    labelled = features.where("label IS NOT NULL AND fold > 0")
     counts = labelled.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("blocked")).first()
-
-    def with_statistics(some: DataFrame) -> DataFrame:
-        some = some.join(suffixes, "suffix", "left").join(sections, "section", "left")
-        some = some.withColumn("suffix_share", F.coalesce("suffix_rows", F.lit(0)) / max(counts["n"], 1))
-        some = some.fillna(0.5, ["suffix_blocked", "section_blocked"])
-        return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(some)
-
     block = F.lit(0.0)
     judged = features
     if 0 < counts["blocked"] < counts["n"]:
         part = min(1.0, training_urls / counts["n"])
         sample = labelled.where(F.pmod(F.xxhash64(F.lit(1), "url"), F.lit(1 << 20)) < int(part * (1 << 20)) + 1)
-        model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1).fit(with_statistics(sample).select("features", "label"))
-        judged = model.transform(with_statistics(features))
+        model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1).fit(sample.select("features", "label"))
+        judged = model.transform(features)
         block = vector_to_array("probability")[1]
     verdict = F.coalesce("fits.verdict", F.when(block >= 0.5, "block").otherwise("allow"))
     judged = stored(
         spark,
-        judged.select("url", "host", "path", F.col("fits.rule").alias("rule"), verdict.alias("verdict"), block.alias("block_score")),
+        judged.select("url", "host", "path", F.col("fits.rule").alias("rule"), verdict.alias("verdict"), block.alias("block_score"), F.expr("label IS NOT NULL AND fold = 0").alias("held_out")),
         "url-verdicts",
     )
     joined = rows.alias("r").join(judged.withColumnRenamed("url", "_url"), F.expr("r.url <=> _url"))
-    return joined.select(F.col("key").alias(key), "host", "path", "rule", "verdict", "block_score")
+    return joined.select(F.col("key").alias(key), "host", "path", "rule", "verdict", "block_score", "held_out")

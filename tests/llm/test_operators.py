@@ -229,6 +229,25 @@ def test_url_rules(spark):
     assert (rows[0].host, rows[4].path, rows[7].host) == ("a.example.org", "/fr/", "")
 
 
+def test_urls_are_judged_by_their_look(spark):
+    # Made-up addresses: the labels follow from rules on the path, the look from length and digits.
+    rng = random.Random(4)
+    rules = (urls.UrlRule("allow", "net", "/a"), urls.UrlRule("block", "net", "/b"))
+    rows = []
+    for i in range(3000):
+        bad, labelled = i % 2, i % 3
+        tail = "".join(rng.choices("0123456789" if bad else "klmnop", k=30 if bad else 8))
+        path = ("b" if bad else "a") if labelled else rng.choice("xyz")
+        rows.append((i, f"http://h{rng.randrange(50)}.net/{path}/{tail}", "block" if bad else "allow"))
+    found = urls.judge_urls(spark.createDataFrame(rows, "page_id int, url string, label string"), rules)
+    expected = {i: v for i, _, v in rows}
+    found = found.collect()
+    assert all(r.verdict == expected[r.page_id] for r in found if r.rule)
+    unruled = [r.verdict == expected[r.page_id] for r in found if not r.rule]
+    held_out = [(r.block_score >= 0.5) == (r.verdict == "block") for r in found if r.held_out]
+    assert len(unruled) == 1000 and sum(unruled) > 980 and len(held_out) > 300 and sum(held_out) > 0.98 * len(held_out)
+
+
 def test_base_scores_and_held_out_texts(docs, texts):
     rows = {r.doc_id: r for r in language_model.score_texts(docs, "doc_id % 3 != 0").collect()}
     split = [[*(t or "").encode().lower().split(), None] for t in texts]
