@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import language_model, licenses, mixing, part_codes, quality, resampling, secrets, simhash, tokens, toxicity, urls, vectors
+from shoplens.llm import language_model, licenses, mixing, part_codes, quality, resampling, rule_costs, secrets, simhash, tokens, toxicity, urls, vectors
 from shoplens.llm.storage import stored
 from shoplens.llm.text import crc_remainder
 from shoplens.sources.tables import read_table
@@ -113,3 +113,8 @@ def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def target_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much every document reads like the benchmark texts, and which twentieth is drawn."""
     return resampling.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def corpus_rule_costs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that each quality rule rejects, and those only it rejects, to tune policies."""
+    return rule_costs.rule_costs(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "quality_rules"))

@@ -9,7 +9,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from shoplens.llm import licenses, part_codes, resampling
+from shoplens.llm import licenses, part_codes, resampling, rule_costs
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -127,6 +127,34 @@ def test_resampling(spark):
     assert {tuple(r) for r in found.collect()} == plain_draw(texts, target)
 
 
+def test_rule_costs(spark):
+    texts = ["a a a b", "one 22\n\none 22\r\nx", None, "", "\x0bword\x0b 1", "a b c d e f", "a b c d e f", "日本 語 1"]
+    nan = float("nan")
+    rules = [
+        (1, 1, "words", 3.0, None), (2, 1, "repeated_word_share", None, 0.2), (3, 1, "digit_share", nan, 0.1), (4, 2, "chars", 1.0, 10.0),
+        (5, 2, "unknown", 9.0, 9.0), (6, 2, "repeated_line_share", None, 0.3), (7, 2, "mean_word_chars", 1.5, nan), (8, 2, "words", None, None),
+    ]
+
+    def measures(text):
+        words, lines = re.findall("[^ \t\r\n]+", text), [x for x in text.split("\n") if x]
+        return {
+            "chars": len(text), "words": len(words), "mean_word_chars": sum(map(len, words)) / max(len(words), 1),
+            "digit_share": len(re.findall("[0-9]", text)) / max(len(text), 1),
+            "repeated_word_share": (len(words) - len(set(words))) / max(len(words), 1), "repeated_line_share": (len(lines) - len(set(lines))) / max(len(lines), 1),
+        }
+
+    broken = []
+    for m in (measures(t or "") for t in texts):
+        broken.append({(p, r) for r, p, name, low, high in rules if name in m and (low is not None and m[name] < low or high is not None and m[name] > high)})
+    expected = {
+        (p, r, sum((p, r) in b for b in broken), sum((p, r) in b and sum(q == p for q, _ in b) == 1 for b in broken)) for r, p, *_ in rules
+    }
+    limits = spark.createDataFrame(rules, "rule_id long, policy_id long, measure string, min_value double, max_value double")
+    docs = spark.createDataFrame([(t, 1) for t in texts], "text string, m int")
+    assert {tuple(r) for r in rule_costs.rule_costs(docs, limits).collect()} == expected
+    assert rule_costs.rule_costs(docs.limit(0), limits).count() == 8 and rule_costs.rule_costs(docs, limits.limit(0)).count() == 0
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert licenses.license_report(licenses.find_licenses(docs)).count() == 0
