@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from shoplens.jobs.common import clean, enriched, events
 from shoplens.plans import abandonment, activity, metrics, rankings, report
+from shoplens.schema import EVENT_COLUMNS
 from shoplens.session import run_dir, shared_dir
 from shoplens.sinks import write_parquet
+from shoplens.sinks.user_log import read_users, write_by_user
 
 # Categories need more than this many carts to enter the category abandonment list.
 MIN_CATEGORY_CARTS = 100
@@ -203,14 +205,25 @@ FROM enriched WHERE user_session = (SELECT user_session FROM chosen)
 ORDER BY event_time"""
 
 
-def user_history_lookup(spark: SparkSession, base_dir: str, user_id: int | None = None) -> DataFrame:
-    """Every row of one shopper in time order; by default the busiest shopper."""
+def user_history_lookup(spark: SparkSession, base_dir: str, user_id: int | None = None, by_user: str | None = None) -> DataFrame:
+    """Every row of one shopper in time order; by default the busiest shopper.
+
+    ``by_user`` names a copy of the log arranged by shopper (:func:`arrange_log_by_user`),
+    of which only the files of this shopper's group are read.
+    """
     rows = events(spark, base_dir)
     if user_id is None:
         user_id = busiest_user(rows)
+    if by_user is not None and user_id is not None:
+        rows = read_users(spark, by_user, [user_id])
     return metrics.user_history_lookup(rows, user_id if user_id is not None else -1)
 
 
+def arrange_log_by_user(spark: SparkSession, base_dir: str, by_user: str) -> DataFrame:
+    """Write a copy of the log arranged by shopper at ``by_user``, for lookups; returns its rows."""
+    return spark.read.parquet(write_by_user(events(spark, base_dir), by_user)).select(*EVENT_COLUMNS)
+
+
 EVENT_COLUMNS_UTC = """timezone('UTC', event_time) AS event_time, event_type, product_id, category_id,
        category_code, brand, price, user_id, user_session"""
 

@@ -9,7 +9,10 @@ results current as files arrive and resume after a restart.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.plans.metrics import funnel_from_counts
@@ -66,6 +69,14 @@ def _run(spark: SparkSession, aggregate: DataFrame, name: str, output_mode: str
     return out
 
 
+def _partial_counts(spark: SparkSession, base_dir: str, count: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """The counts of every micro-batch of the event stream, to be summed per key."""
+    root, stream = run_dir(spark, f"streams/{name}"), _stream(spark, base_dir, "shop_events")
+    counters.start_partial_counts(stream, count, f"{root}/counts", f"{root}/_checkpoint").awaitTermination()
+    written = read_batches(spark, f"{root}/counts")
+    return count(spark.createDataFrame([], stream.schema)) if written is None else written.drop(BATCH)
+
+
 def streaming_event_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Funnel counts kept by a running aggregate over the event stream."""
     updates = _run(spark, counters.funnel_counts(_stream(spark, base_dir, "shop_events")), "funnel")
@@ -74,14 +85,13 @@ def streaming_event_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def streaming_hourly_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts per event-time hour window, late rows included."""
-    updates = _run(spark, counters.hourly_counts(_stream(spark, base_dir, "shop_events")), "hourly")
-    return latest_per_key(updates, ["window_start"])
+    counts = _partial_counts(spark, base_dir, counters.hourly_counts, "hourly")
+    return counts.groupBy("window_start").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("view_count", "cart_count", "purchase_count")])
 
 
 def streaming_session_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cart and purchase rows per session, kept up to date."""
-    updates = _run(spark, counters.session_activity(_stream(spark, base_dir, "shop_events")), "sessions")
-    return counters.session_totals(latest_per_key(updates, ["user_session", "window_start"]))
+    return counters.session_totals(_partial_counts(spark, base_dir, counters.session_activity, "sessions"))
 
 
 def streaming_dedup_events(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from shoplens.schema import EVENT_SCHEMA, SCORING_SCHEMA, TABLE_SCHEMAS
 
 # Layout of event_time in the shop's CSV exports; fractional seconds are optional.
 EXPORT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS] z"
+HEADER_READERS = 16
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -31,14 +34,49 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The CSV files at ``path`` by their own header. Only each file's first line is read; empty files are left out."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf)
+
+    def header(uri: str) -> tuple[str, tuple[str, ...]]:
+        file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        stream = file.getFileSystem(conf).open(file)
+        try:
+            codec = codecs.getCodec(file)
+            opened = codec.createInputStream(stream) if codec else stream
+            line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(opened, "UTF-8")).readLine()
+        finally:
+            stream.close()
+        return file.toString(), tuple(next(csv.reader([(line or "").lstrip("\ufeff")]), ()))
+
+    found: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        for file, columns in pool.map(header, sorted(spark.read.text(path).inputFiles())):
+            if columns:
+                found.setdefault(columns, []).append(file)
+    return found
+
+
 def read_events_csv(spark: SparkSession, path: str, schema: StructType = EVENT_SCHEMA) -> DataFrame:
     """Read exported event CSV files with a header, using the declared schema.
 
-    A leftover pandas index column (``Unnamed: 0`` or ``index``) is dropped. Times are
-    read in the export layout 'YYYY-MM-DD HH:MM:SS UTC'. Samples written by
-    :func:`shoplens.sinks.write_csv` are read as well.
+    Files of one folder may have different headers: columns are found by name in each file,
+    and one that only some files have is null in the others. A leftover pandas index column
+    (``Unnamed: 0`` or ``index``) is dropped. Times are read in the export layout
+    'YYYY-MM-DD HH:MM:SS UTC'. Samples written by :func:`shoplens.sinks.write_csv` are read as well.
     """
-    header = spark.read.option("header", True).csv(path).columns
+    groups = [_read_alike(spark, files, list(header), schema) for header, files in _files_by_header(spark, path).items()]
+    if not groups:
+        return spark.createDataFrame([], schema)
+    rows = groups[0]
+    for more in groups[1:]:
+        rows = rows.unionByName(more, allowMissingColumns=True)
+    return rows.select(*[c for c in schema.fieldNames() if c in rows.columns])
+
+
+def _read_alike(spark: SparkSession, files: list[str], header: list[str], schema: StructType) -> DataFrame:
+    """The rows of CSV files that all have this header."""
     extra = [c for c in header if c not in schema.fieldNames()]
     fields = {f.name: f for f in schema.fields}
     read_schema = StructType([fields.get(c, StructField(c, StringType())) for c in header])
@@ -50,7 +88,7 @@ def read_events_csv(spark: SparkSession, path: str, schema: StructType = EVENT_S
         .option("nullValue", "\\N")  # as written by write_csv; fields left empty are null too
         .option("enforceSchema", False)  # a file with another header is an error, not a silent shift
         .schema(read_schema)
-        .csv(path)
+        .csv(files)
     )
     return df.drop(*extra)
 

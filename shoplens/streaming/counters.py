@@ -9,12 +9,14 @@ later still may be dropped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.counting import type_counts
 from shoplens.schema import CART, FUNNEL_STAGES, PURCHASE
-from shoplens.streaming.sinks import update_sink
+from shoplens.streaming.sinks import update_sink, write_batch
 
 APPROX_RSD = 0.01
 
@@ -73,6 +75,19 @@ def daily_visitors(stream: DataFrame, lateness: str | None = None, rsd: float =
     )
 
 
+def start_partial_counts(
+    stream: DataFrame, count: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, available_now: bool = True
+):
+    """Count each micro-batch by itself and keep its counts at ``path``; returns the ``StreamingQuery``.
+
+    Nothing is held between batches, however many keys there are or how late a row comes. The
+    counts of a key are summed on reading, and a replayed batch replaces its own.
+    """
+    writer = stream.writeStream.foreachBatch(lambda rows, batch: write_batch(count(rows), batch, path)).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def run_to_sink(aggregate: DataFrame, path: str, checkpoint: str, output_mode: str = "update", available_now: bool = True):
     """Run a streaming result into an update log at ``path``; returns the ``StreamingQuery``."""
     writer = (

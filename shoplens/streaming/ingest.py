@@ -3,7 +3,9 @@
 Each micro-batch of export lines is made distinct per (file, line), stripped of lines
 that earlier batches wrote, parsed, and written as partitions of the same batch id:
 typed rows, quarantined lines, and the header lines that say how a file is laid out.
-Lines that arrive before their file's header wait, and join the next batch. A restart
+Which batches hold lines of a file is written down too, so a batch is compared with those
+batches only, and a new file with none. Lines that arrive before their file's header are
+put aside once, and join the batch that brings the header. A restart
 replays an unfinished batch with the same id and replaces its partitions, so nothing is
 lost or doubled, however the lines of a file are spread over batches.
 """
@@ -43,6 +45,10 @@ class IngestPaths:
     def waiting(self) -> str:
         return f"{self.manifest}-waiting"
 
+    @property
+    def files(self) -> str:
+        return f"{self.manifest}-files"
+
 
 def ingest_batch(lines: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     """Ingest one micro-batch of export lines (the ``foreachBatch`` body).
@@ -51,20 +57,27 @@ def ingest_batch(lines: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     counting their header rows sizes the per-file lookup before it is broadcast.
     """
     spark = lines.sparkSession
+    lines = lines.select(*LINE_COLUMNS)
     waiting = read_batches(spark, paths.waiting, before=batch_id)
     if waiting is not None:
-        lines = lines.select(*LINE_COLUMNS).unionByName(waiting.filter(F.col(BATCH) == batch_id - 1).select(*LINE_COLUMNS))
+        headed = lines.filter(F.col("line_no") == 1).select("file_name")
+        lines = lines.unionByName(waiting.select(*LINE_COLUMNS).join(headed, "file_name", "left_semi"))
     new = distinct_lines(lines)
-    for path in (paths.events, paths.rejects):
+    arrived = lines.select("file_name").distinct()
+    earlier = read_batches(spark, paths.files, before=batch_id)
+    batches = [] if earlier is None else [r[0] for r in earlier.join(arrived, "file_name", "left_semi").select(BATCH).distinct().collect()]
+    for path in (paths.events, paths.rejects) if batches else ():
         done = read_batches(spark, path, before=batch_id)
         if done is not None:
-            new = new.join(done.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+            done = done.filter(F.col(BATCH).isin(batches)).select("file_name", "line_no")
+            new = new.join(done, ["file_name", "line_no"], "left_anti")
     new = new.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         headers = new.filter(F.col("line_no") == 1)
         seen = read_batches(spark, paths.manifest, before=batch_id)
         if seen is not None:
-            headers = distinct_lines(headers.unionByName(seen.select(*LINE_COLUMNS)))
+            seen = seen.select(*LINE_COLUMNS).join(arrived, "file_name", "left_semi")
+            headers = distinct_lines(headers.unionByName(seen))
         ready = new.filter(F.col("line_no") != 1).join(headers.select("file_name"), "file_name", "left_semi")
         early = new.filter(F.col("line_no") != 1).join(headers.select("file_name"), "file_name", "left_anti")
         classified = classify_lines(ready.unionByName(headers), headers.count())
@@ -72,6 +85,7 @@ def ingest_batch(lines: DataFrame, batch_id: int, paths: IngestPaths) -> None:
         write_batch(classified.filter(~F.col("_good")).select(*LINE_COLUMNS), batch_id, paths.rejects)
         write_batch(early, batch_id, paths.waiting)
         write_batch(new.filter(F.col("line_no") == 1), batch_id, paths.manifest)
+        write_batch(new.select("file_name").distinct(), batch_id, paths.files)
     finally:
         new.unpersist()
 

@@ -14,6 +14,7 @@ from shoplens.ml import cart_export
 from shoplens.plans import histories, products
 from shoplens.schema import EVENT_SCHEMA
 from shoplens.sinks.day_table import add_missing, read_days
+from shoplens.sinks.user_log import GROUPS
 from shoplens.sources.event_lines import read_numbered_lines
 from shoplens.streaming.visitors import add_summaries, visitors_by_period
 
@@ -167,3 +168,17 @@ def test_visitors_of_every_period(spark, sf001, scratch):
         exact = len(set().union(*[users for day, users in seen.items() if r.first_day <= day <= r.last_day]))
         assert abs(r.visitors - exact) <= 0.05 * exact, r
     assert streams.visitors_by_period(spark, sf001).count() == len(found)
+
+
+def test_a_lookup_reads_only_the_files_of_its_shopper(spark, sf0001, scratch):
+    from shoplens.jobs import analytics
+
+    copy = f"{scratch}/by_user"
+    assert analytics.arrange_log_by_user(spark, sf0001, copy).count() == spark.read.parquet(f"{sf0001}/shop_events.parquet").count()
+    user = analytics.user_history_lookup(spark, sf0001).first().user_id
+    found = analytics.user_history_lookup(spark, sf0001, user, copy)
+    plain = analytics.user_history_lookup(spark, sf0001, user)
+    assert found.exceptAll(plain).count() == 0 and plain.exceptAll(found).count() == 0
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    filters = plan[plan.index("PartitionFilters") :].split("]")[0]
+    assert "user_group" in filters and str(user % GROUPS) in filters

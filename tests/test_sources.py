@@ -1,11 +1,12 @@
 """Reading exported CSV files and raw export files."""
 
+import csv
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from shoplens.plans.prepare import enriched_events
+from shoplens.schema import EVENT_COLUMNS
 from shoplens.sinks import read_written_csv, write_csv
 from shoplens.sources.event_lines import lines_from_files, parse_event_lines
 from shoplens.sources.tables import read_events_csv, read_scoring_csv
@@ -64,12 +65,17 @@ def test_written_csv_comes_back_value_for_value(spark, scratch):
     assert [r.text for r in read_written_csv(spark, path, df.schema).orderBy("id").collect()] == texts
 
 
-def test_folder_with_different_headers_is_an_error(spark, scratch):
-    folder = os.path.join(scratch, "mixed")
+def test_folder_with_different_headers_is_read_by_column_name(spark, scratch):
+    folder = os.path.join(scratch, "mixed folder")
     os.makedirs(folder)
     plain = "\n".join(line.split(",", 1)[1] for line in EXPORT.splitlines())
-    for name, content in (("a.csv", EXPORT), ("b.csv", plain)):
+    columns = list(zip(*csv.reader(plain.splitlines())))
+    turned = "\n".join(",".join(row) for row in zip(*reversed(columns[:-1])))  # other order, the last column missing
+    for name, content in (("a.csv", EXPORT), ("b.csv", plain), ("c.csv", turned), ("d.csv", "")):
         with open(os.path.join(folder, name), "w") as f:
             f.write(content)
-    with pytest.raises(Exception, match="header"):
-        read_events_csv(spark, folder).collect()
+    rows = read_events_csv(spark, folder)
+    whole = [tuple(r) for r in read_events_csv(spark, os.path.join(folder, "b.csv")).collect()]
+    assert rows.columns == EVENT_COLUMNS
+    key = lambda r: tuple(map(str, r))
+    assert sorted(map(tuple, rows.collect()), key=key) == sorted(2 * whole + [(*r[:-1], None) for r in whole], key=key)
