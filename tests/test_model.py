@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.jobs import analytics, histories, models
+from shoplens.jobs import analytics, first_runs, histories, models
 from shoplens.ml import features as feats
 from shoplens.ml import model as mdl
 from shoplens.schema import SCORING_SCHEMA
@@ -91,7 +91,7 @@ def test_score_users_and_summaries(spark, sf001, trained):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_evaluation_counts_fixed_by_tables(spark, data_root, folder):
     sf001 = f"{data_root}/{folder}"
-    got = models.evaluate_cart_scores(spark, sf001).first()
+    got = first_runs.evaluate_cart_scores(spark, sf001).first()
     requests = spark.read.parquet(f"{sf001}/cart_requests.parquet").filter("for_prediction = 1 AND event_type = 'cart'")
     held = spark.read.parquet(f"{sf001}/held_out_purchases.parquet").select("user_id", "user_session", "product_id")
     keys = ["user_id", "user_session", "product_id"]
