@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 GAP = "[ \t\r\n]+"
 
 
-def _measures(text: Column) -> dict[str, Column]:
-    words = F.array_remove(F.split(text, GAP, -1), "")
-    lines = F.array_remove(F.split(text, "\n", -1), "")
+def _measures(text: Column, words: Column, lines: Column) -> dict[str, Column]:
     share = lambda part, whole: F.coalesce(F.try_divide(part.cast("double"), whole.cast("double")), F.lit(0.0))
     return {
         "chars": F.length(text).cast("double"),
         "words": F.size(words).cast("double"),
-        "mean_word_chars": share(F.length(F.regexp_replace(text, GAP, "")), F.size(words)),
+        "mean_word_chars": share(F.length(F.array_join(words, "")), F.size(words)),
         "digit_share": share(F.regexp_count(text, F.lit("[0-9]")), F.length(text)),
         "repeated_word_share": share(F.size(words) - F.size(F.array_distinct(words)), F.size(words)),
         "repeated_line_share": share(F.size(lines) - F.size(F.array_distinct(lines)), F.size(lines)),
@@ -37,16 +35,22 @@ def rule_costs(docs: DataFrame, rules: DataFrame, text: str = "text") -> DataFra
     NaN limit, or a measure that nobody defined, rejects nothing.
     """
     body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(body.alias("body")).select(F.struct(*[m.alias(n) for n, m in _measures(F.col("body")).items()]).alias("m"))
-    known = rows.schema["m"].dataType.fieldNames()
+    # In steps of plain columns, each used several times: Spark then computes each only once.
+    rows = docs.select(
+        body.alias("body"), F.array_remove(F.split(body, GAP, -1), "").alias("words"), F.array_remove(F.split(body, "\n", -1), "").alias("lines")
+    )
+    rows = rows.select(*[m.alias(n) for n, m in _measures(*map(F.col, rows.columns)).items()])
     broken = []
     for rule in rules.collect():
-        if rule.measure not in known:
+        if rule.measure not in rows.columns:
             continue
-        value, limit = F.col("m")[rule.measure], lambda x: F.lit(None if x is None or math.isnan(x) else x).cast("double")
+        value, limit = F.col(rule.measure), lambda x: F.lit(None if x is None or math.isnan(x) else x).cast("double")
         breaks = F.coalesce(value < limit(rule.min_value), F.lit(False)) | F.coalesce(value > limit(rule.max_value), F.lit(False))
         broken.append(F.when(breaks, F.struct(F.lit(rule.policy_id).alias("policy"), F.lit(rule.rule_id).alias("rule"))))
     pattern = F.array_compact(F.array(*broken)) if broken else F.array().cast("array<struct<policy:bigint,rule:bigint>>")
+    # The row number, which is never negative, keeps the later filter on patterns above the
+    # measures. Pushed below them, it would contain each measure again for every rule.
+    pattern = F.when(F.monotonically_increasing_id() >= 0, pattern)
     patterns = rows.select(pattern.alias("broken")).groupBy("broken").agg(F.count(F.lit(1)).alias("n"))
     hits = patterns.select("n", "broken", F.explode("broken").alias("hit"))
     alone = F.size(F.filter("broken", lambda b: b["policy"] == F.col("hit.policy"))) == 1
