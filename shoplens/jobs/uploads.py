@@ -19,7 +19,7 @@ from shoplens.ml import features as feats
 from shoplens.ml import model as mdl
 from shoplens.plans import metrics, rankings, report
 from shoplens.plans.prepare import clean_events, enriched_events
-from shoplens.schema import CART, EVENT_COLUMNS, EVENT_SCHEMA, LINE_SCHEMA, PURCHASE
+from shoplens.schema import CART, EVENT_COLUMNS, EVENT_SCHEMA, PURCHASE
 from shoplens.session import kept_dir, run_dir, shared_dir, use_utc
 from shoplens.sinks.day_table import DAY, add_missing, read_days
 from shoplens.sources.event_lines import LINE_COLUMNS, TYPED_COLUMNS, classify_lines, distinct_lines, read_numbered_lines
