@@ -1,32 +1,38 @@
 """Log-probabilities of texts under word frequencies and a byte-level context-tree model.
 
 A text is its lower-cased words, each followed by one space, and an end. The context tree
-predicts every byte bit by bit from up to DEPTH preceding bytes of the same word. Each
-node holds a Krichevsky-Trofimov estimate, and weights computed from the leaves upwards
-mix the estimates of all depths.
-
-Words are counted over all training texts and every distinct word is scored once. The
-tree keeps every context of the training texts, so it grows with them. It never lies in
-one place: contexts that share their last ROOTS bytes form branches that are grown apart,
-and only the few levels above them, bounded by the alphabet, are known to every task.
-Null and empty texts consist of the end alone.
+predicts every byte bit by bit from up to DEPTH preceding bytes, which may reach into the
+words before. Each node holds a Krichevsky-Trofimov estimate, and weights computed from
+the leaves upwards mix the estimates of all depths.
+
+The tree keeps every context of the training texts, so it grows with them. It never lies
+in one place: contexts that share their last ROOTS bytes form branches that are grown
+apart, and only the few levels above them, bounded by the alphabet, are known to every
+task. Texts are handled in chunks. Each chunk sends its distinct contexts to the branches
+once, however often they occur in it, and gets one score for each back.
+
+Null and empty texts consist of the end alone. Repeated keys are scored row by row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm import codebook
-from shoplens.llm.storage import stored
+from shoplens.llm.storage import send_few_texts, send_package, stored
 
 DEPTH, ROOTS = 6, 3
 START, END = b" " * DEPTH, b"\n"
 HALF = np.log(0.5)
+CHUNK_BYTES = 12 << 20  # of text whose contexts are sent together
+PIECE = 4 << 20  # bytes looked at together within a chunk
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -43,17 +49,53 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def grams(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every word and its closing space: the byte with its DEPTH predecessors
-    as one integer, and the number of the word."""
-    text = np.frombuffer(b"".join(START + w + b" " for w in words), np.uint8).astype(np.int64)
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    found = text[DEPTH:].copy()
-    for back in range(1, DEPTH + 1):
-        found |= text[DEPTH - back : len(text) - back] << (8 * back)
-    starts = np.cumsum(sizes + DEPTH) - sizes - DEPTH
-    at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-    return found[at], np.repeat(np.arange(len(words)), sizes)
+def lay_out(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, each between START and END, behind DEPTH more bytes; and their sizes."""
+    parts = [START + b" ".join([*(t or "").encode().lower().split(), END]) for t in texts]
+    return np.frombuffer(b"".join([END * DEPTH, *parts]), np.uint8), np.fromiter(map(len, parts), np.int64, len(parts))
+
+
+def grams(laid_out: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Piece by piece: its place, every byte with its DEPTH predecessors as one integer, and
+    whether the byte belongs to a text, not to its START."""
+    for at in range(0, len(laid_out) - DEPTH, PIECE):
+        text = laid_out[at : at + PIECE + DEPTH].astype(np.int64)
+        found = text[DEPTH:].copy()
+        for back in range(1, DEPTH + 1):
+            found |= text[DEPTH - back : len(text) - back] << (8 * back)
+        # Within a text, a space never follows a space or an end.
+        last = found & 0xFFFF
+        yield at, found, (last != 0x2020) & (last != 0x0A20)
+
+
+def add_up(lists: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams in ascending order with their summed counts, from many such lists."""
+
+    def merge() -> tuple[np.ndarray, np.ndarray]:
+        gram, place = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
+        return gram, np.bincount(place, np.concatenate([n for _, n in held]), len(gram)).astype(np.int64)
+
+    held, fresh = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
+    for gram, n in lists:
+        held.append((gram, n))
+        fresh += len(gram)
+        if fresh > max(len(held[0][0]), PIECE):
+            held, fresh = [merge()], 0
+    return merge()
+
+
+def count_grams(texts: list[str | None], learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams of ``texts``, and how often each occurs in those to ``learn`` from."""
+    laid_out, sizes = lay_out(texts)
+    learn = np.repeat(learn, sizes)
+
+    def lists() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for at, found, inside in grams(laid_out):
+            for counts in (False, True):
+                gram, n = np.unique(found[inside & (learn[at : at + len(found)] == counts)], return_counts=True)
+                yield gram, n * counts
+
+    return add_up(lists())
 
 
 class ContextTree:
@@ -111,80 +153,133 @@ class ContextTree:
         return np.log10(np.where(bit == 1, chance, 1 - chance)).sum(axis=0)
 
 
-def _words(body: bytes) -> tuple[list[bytes], np.ndarray]:
-    """A bucket's distinct words and the times each occurs in the training texts."""
-    sizes, text, times = codebook.unpack(body)
-    return codebook.unpack_words(codebook.pack(codebook.numbers(sizes), text))[0], np.frombuffer(times, "<i8")
+def _pack(gram: np.ndarray, values: np.ndarray) -> bytes:
+    """Ascending grams, which lie close together, and a row of values for each."""
+    return codebook.pack(np.diff(gram, prepend=0).tobytes(), values.tobytes())
+
+
+def _unpack(body: bytes, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    gram, values = codebook.unpack(body)
+    return np.cumsum(np.frombuffer(gram, np.int64)), np.frombuffer(values, kind)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows again, with about CHUNK_BYTES of text at a time; no text is divided."""
+    held, size = [], 0
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = np.cumsum(sizes) // CHUNK_BYTES
+        for rows in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
+            if len(rows):
+                held.append(batch.slice(int(rows[0]), len(rows)))
+                size += int(sizes[rows].sum())
+            if size >= CHUNK_BYTES:
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
 
+def _cut(rows: DataFrame, parts: int) -> DataFrame:
+    """Chunks of ``rows`` (chunk, bucket, body): without a bucket the rows themselves, with
+    one the chunk's distinct grams of that bucket and their training counts."""
+    shape = pa.schema([("chunk", pa.int64()), ("bucket", pa.int32()), ("body", pa.binary())])
 
-def _score_grams(asked: DataFrame, ends: int, parts: int) -> tuple[DataFrame, float]:
-    """(gram, score) of every gram in ``asked`` (gram, n), and the score of the end of a text."""
-    spark = asked.sparkSession
-    end = int.from_bytes(START + END, "big")
-    counted = asked.select("gram", "n").unionByName(spark.range(1).select(F.lit(end).cast("long").alias("gram"), F.lit(ends).cast("long").alias("n")))
-    counted = counted.groupBy("gram").agg(F.sum("n").alias("n"))
-    root = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << 8 * ROOTS) - 1).cast("long"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, table in enumerate(_chunks(batches), TaskContext.get().partitionId() << 32):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, table.schema) as writer:
+                writer.write_table(table)
+            yield pa.RecordBatch.from_pydict({"chunk": [number], "bucket": [None], "body": [codebook.pack(sink.getvalue().to_pybytes())]}, schema=shape)
+            gram, n = count_grams(table["text"].to_pylist(), np.array(table["learn"].to_pylist(), bool))
+            # Grams whose contexts end alike belong to one branch of the tree.
+            root = (gram >> 8) & ((1 << 8 * ROOTS) - 1)
+            bucket = (root * 2_654_435_761 >> 16) % parts
+            order = np.argsort(bucket, kind="stable")
+            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+                yield pa.RecordBatch.from_pydict({"chunk": [number], "bucket": [int(bucket[part[0]])], "body": [_pack(gram[part], n[part])]}, schema=shape)
+
+    return stored(rows.sparkSession, rows.mapInArrow(run, codebook.WORDS), "text-chunks")
+
+
+def _score_grams(cut: DataFrame) -> DataFrame:
+    """Per bucket one body with the score of each of its grams."""
+    spark = cut.sparkSession
 
     def grow(group: pa.Table) -> pa.Table:
-        gram = group["gram"].to_numpy()
-        tree = ContextTree.learn(gram, group["n"].to_numpy(), ROOTS)
-        chance = tree.mix(gram).T.astype(np.float32)
+        gram, n = add_up(_unpack(body.as_py(), np.int64) for body in group["body"])
+        tree = ContextTree.learn(gram, n, ROOTS)
         node, place = np.unique(tree.above[0], return_inverse=True)
         sums = [np.bincount(place, x, len(node)) for x in tree.above[1:]]
-        lists = pa.ListArray.from_arrays(np.arange(len(gram) + 1, dtype=np.int32) * 8, chance.ravel())
-        grams = [pa.array(gram), lists, pa.nulls(len(gram), pa.int64()), *[pa.nulls(len(gram), pa.float64())] * 3]
-        nodes = [pa.nulls(len(node), pa.int64()), pa.nulls(len(node), lists.type), pa.array(node), *[pa.array(x, pa.float64()) for x in sums]]
-        names = ["gram", "chance", "node", "zeros", "ones", "within"]
-        return pa.concat_tables([pa.table(grams, names), pa.table(nodes, names)])
-
-    branches = counted.groupBy(F.pmod(F.hash(root), F.lit(parts)).alias("part")).applyInArrow(
-        grow, "gram long, chance array<float>, node long, zeros double, ones double, within double"
+        body = _pack(gram, tree.mix(gram).astype(np.float32))
+        return pa.table({"bucket": group["bucket"].slice(0, 1), "body": [body], "node": pa.array([node], pa.list_(pa.int64())), **{c: pa.array([x], pa.list_(pa.float64())) for c, x in zip(sums_of, sums)}})
+
+    sums_of = ["zeros", "ones", "within"]
+    branches = cut.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(
+        grow, "bucket int, body binary, node array<long>, zeros array<double>, ones array<double>, within array<double>"
     )
     branches = stored(spark, branches, "context-branches")
-    sums = [F.sum(c).alias(c) for c in ("zeros", "ones", "within")]
-    above = branches.where("node IS NOT NULL").groupBy("node").agg(*sums).toArrow()
-    top = ContextTree(*[above[c].to_numpy() for c in ("node", "zeros", "ones", "within")], ROOTS - 1, 0)
+    above = branches.select(F.inline(F.arrays_zip("node", *sums_of))).groupBy("node").agg(*[F.sum(c).alias(c) for c in sums_of]).toArrow()
+    top = ContextTree(*[above[c].to_numpy() for c in ("node", *sums_of)], ROOTS - 1, 0)
     top = spark.sparkContext.broadcast(top)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chance = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(-1, 8).T
-            score = top.value.log10(batch.column(0).to_numpy(), chance.astype(float))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score)], ["gram", "score"])
+            for bucket, body in zip(batch.column(0), batch.column(1)):
+                gram, chance = _unpack(body.as_py(), np.float32)
+                score = top.value.log10(gram, chance.reshape(8, -1).astype(float))
+                yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([bucket.as_py()], pa.int32()), pa.array([_pack(gram, score.astype(np.float32))])], ["chunk", "bucket", "body"])
 
-    scored = branches.where("gram IS NOT NULL").select("gram", "chance").mapInArrow(finish, "gram long, score double")
-    return scored, scored.where(F.col("gram") == end).first().score
+    return branches.select("bucket", "body").mapInArrow(finish, codebook.WORDS)
 
 
-def _score_words(vocabulary: DataFrame, ends: int, parts: int) -> tuple[DataFrame, float]:
-    """The buckets of ``vocabulary`` with every word's score added, and the score of the end of a text."""
-    shape = pa.schema([("bucket", pa.int32()), ("gram", pa.int64()), ("n", pa.int64())])
+def context_scores(rows: DataFrame) -> DataFrame:
+    """``rows`` (key, learn, text) with ``score``, the log10 probability of each text under the
+    context tree of the texts to ``learn`` from."""
+    send_package(rows.sparkSession)
+    send_few_texts(rows.sparkSession)
+    cut = _cut(rows, codebook.buckets_of(rows))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bucket, body in zip(batch.column(0), batch.column(1)):
-                words, times = _words(body.as_py())
-                found, owner = grams(words)
-                keys, place = np.unique(found, return_inverse=True)
-                n = np.bincount(place, times[owner], len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), bucket.as_py(), np.int32)), pa.array(keys), pa.array(n)], schema=shape)
-
-    def add(words_of: pa.Table, scores: pa.Table) -> pa.Table:
-        body = words_of["body"][0].as_py()
-        words, _ = _words(body)
-        found, owner = grams(words)
-        order = np.argsort(scores["gram"].to_numpy())
-        keys, values = scores["gram"].to_numpy()[order], scores["score"].to_numpy()[order]
-        each = np.bincount(owner, values[np.searchsorted(keys, found)], len(words))
-        sizes, text, times = codebook.unpack(body)
-        body = codebook.pack(codebook.numbers(sizes), text, times, each.tobytes())
-        return pa.table({"chunk": pa.array([None], pa.int64()), "bucket": words_of["bucket"].slice(0, 1), "body": [body]})
-
-    asked = vocabulary.select("bucket", "body").mapInArrow(ask, "bucket int, gram long, n long")
-    scored, end_score = _score_grams(asked, ends, parts)
-    answers = asked.select("bucket", "gram").join(scored, "gram").select("bucket", "gram", "score")
-    known = vocabulary.select("bucket", "body").groupBy("bucket").cogroup(answers.groupBy("bucket"))
-    return known.applyInArrow(add, codebook.WORDS), end_score
+    def reply():
+        known: list[np.ndarray] = []
+
+        def call(bucket: int, chunk: int | None, body: bytes) -> bytes | None:
+            if chunk is None:
+                known[:] = _unpack(body, np.float32)
+                return None
+            gram, _ = _unpack(body, np.int64)
+            return _pack(gram, known[1][np.searchsorted(known[0], gram)])
+
+        return call
+
+    def finish(group: pa.Table) -> pa.Table:
+        answers, texts = [], b""
+        for bucket, body in zip(group["bucket"].to_pylist(), group["body"]):
+            if bucket is None:
+                (texts,) = codebook.unpack(body.as_py())
+            else:
+                answers.append(_unpack(body.as_py(), np.float32))
+        with pa.ipc.open_stream(texts) as reader:
+            table = reader.read_all()
+        gram, score = (np.concatenate(x) for x in zip(*answers))
+        order = np.argsort(gram)
+        gram, score = gram[order], score[order]
+        laid_out, sizes = lay_out(table["text"].to_pylist())
+        each = np.zeros(len(laid_out) - DEPTH)
+        for at, found, inside in grams(laid_out):
+            order = np.argsort(found)  # neighbours are found fast
+            place = np.minimum(np.searchsorted(gram, found[order]), len(gram) - 1)
+            each[at + order] = np.where(inside[order], score[place], 0)
+        return table.append_column("score", pa.array(np.add.reduceat(each, np.cumsum(sizes) - sizes)))
+
+    together = cut.where("bucket IS NULL").unionByName(codebook.answer(cut, reply, first=_score_grams(cut)))
+    return together.groupBy("chunk").applyInArrow(finish, f"key {rows.schema['key'].dataType.simpleString()}, learn boolean, text string, score double")
+
+
+def _words(body: bytes) -> tuple[list[bytes], np.ndarray]:
+    """A bucket's distinct words and the times each occurs in the training texts."""
+    sizes, text, times = codebook.unpack(body)
+    return codebook.unpack_words(codebook.pack(codebook.numbers(sizes), text))[0], np.frombuffer(times, "<i8")
 
 
 def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -193,7 +288,7 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     both log10. The SQL condition ``training`` names the rows to learn from."""
     spark = docs.sparkSession
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.expr(training), F.lit(False)).alias("learn"), F.col(text).alias("text"))
-    coded = codebook.code(rows, "text", lambda t: t.encode().lower().split(), counted="learn")
+    coded = codebook.code(context_scores(rows), "text", lambda t: t.encode().lower().split(), counted="learn")
 
     def merge(lists: pa.Table) -> pa.Table:
         total: dict[bytes, int] = {}
@@ -210,34 +305,33 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     ends = rows.where("learn").count()
     n, v = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
     n, v = n + ends, v + (ends > 0)
-    known_words, end_score = _score_words(vocabulary, ends, codebook.buckets_of(docs))
     unit = float(np.log10(n + 0.1 * (v + 1)))
 
     def reply():
         place: dict[bytes, int] = {}
-        values = np.zeros((0, 2))
+        values = np.zeros(0)
 
         def call(bucket: int, chunk: int | None, body: bytes) -> bytes | None:
             nonlocal values
-            sizes, text, times, *scores = codebook.unpack(body)
-            words, _ = codebook.unpack_words(codebook.pack(codebook.numbers(sizes), text))
             if chunk is None:
+                words, times = _words(body)
                 place.clear()
                 place.update(zip(words, range(len(words))))
-                values = np.c_[np.log10(np.frombuffer(times, "<i8") + 0.1), np.frombuffer(scores[0])]
+                values = np.log10(times + 0.1)
                 return None
+            words, _ = codebook.unpack_words(body)
             return codebook.pack(values[[place[w] for w in words]].tobytes())
 
         return call
 
     def finish(rows, sizes, codes, answers, place):
-        each = np.concatenate([np.frombuffer(codebook.unpack(a)[0]).reshape(-1, 2) for a in answers] or [np.zeros((0, 2))])
+        each = np.concatenate([np.frombuffer(codebook.unpack(a)[0]) for a in answers] or [np.zeros(0)])
         found, doc = each[place[codes]], np.repeat(np.arange(len(sizes)), sizes)
         total = lambda values: np.bincount(doc, values, len(sizes))
-        known = total(found[:, 0] > -0.5).astype(np.int64) + (ends > 0)
-        base = total(found[:, 0]) + np.log10(ends + 0.1) - (sizes + 1) * unit
-        return pa.table({"key": rows["key"], "n_tokens": sizes + 1, "n_known": known, "train_tokens": np.full(len(sizes), n), "base_score": base, "score": total(found[:, 1]) + end_score})
+        known = total(found > -0.5).astype(np.int64) + (ends > 0)
+        base = total(found) + np.log10(ends + 0.1) - (sizes + 1) * unit
+        return pa.table({"key": rows["key"], "n_tokens": sizes + 1, "n_known": known, "train_tokens": np.full(len(sizes), n), "base_score": base, "score": rows["score"]})
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return codebook.assemble(coded, codebook.answer(coded, reply, first=known_words), finish, schema).withColumnRenamed("key", key)
+    return codebook.assemble(coded, codebook.answer(coded, reply, first=vocabulary.select("chunk", "bucket", "body")), finish, schema).withColumnRenamed("key", key)

@@ -259,24 +259,52 @@ def test_base_scores_and_held_out_texts(docs, texts):
         assert rows[i].score < 0 and rows[i].train_tokens == total
 
 
+def scored_by_one_tree(texts, learn):
+    """Scores by a single tree, with the grams of every text cut out in plain Python."""
+
+    def cut(text):
+        body = language_model.START + b"".join(w + b" " for w in (text or "").encode().lower().split()) + language_model.END
+        return [int.from_bytes(body[i - language_model.DEPTH : i + 1], "big") for i in range(language_model.DEPTH, len(body))]
+
+    seen = Counter(g for text, counts in zip(texts, learn) if counts for g in cut(text))
+    tree = language_model.ContextTree.learn(np.array(list(seen), np.int64), np.array(list(seen.values())))
+    return [tree.log10(np.array(cut(text), np.int64)).sum() for text in texts]
+
+
+def test_branches_grown_apart_equal_one_tree(spark, monkeypatch):
+    rng = random.Random(5)
+    words = ["caf\u00e9", "Tree", "trees", "a", "of", "\U0001f600", "x" * 40, "two\x00"]
+    texts = [None, "", " \t\n", *[" ".join(rng.choices(words, k=rng.randrange(1, 60))) for _ in range(60)]]
+    texts += texts[:20]
+    # Texts cut into small pieces give the same contexts.
+    found = language_model.count_grams(texts, np.ones(len(texts), bool))
+    monkeypatch.setattr(language_model, "PIECE", 50)
+    for one, other in zip(found, language_model.count_grams(texts, np.ones(len(texts), bool))):
+        assert (one == other).all()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    score = {r.doc_id: r.score for r in language_model.score_texts(docs, "doc_id % 3 != 0").collect()}
+    want = scored_by_one_tree(texts, [i % 3 != 0 for i in range(len(texts))])
+    assert [score[i] for i in range(len(texts))] == pytest.approx(want, rel=1e-4)
+
+
 def test_rare_contexts_are_learned_in_a_large_corpus(spark):
     rows = [(i, "xbce " * 60_000) for i in range(10)] + [(10, "abcd " * 20), (11, "abcd"), (12, "abce")]
     found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id < 11")
     score = {r.doc_id: r.score for r in found.where("doc_id > 10").collect()}
     # After "bc" alone, "e" is 30,000 times as frequent as "d"; after "abc" it never occurs.
     assert score[11] > score[12] + 1
-    # Branches grown apart give the same as one tree of all contexts.
-    words = [b"xbce", b"abcd"]
-    gram, word = language_model.grams(words)
-    end = int.from_bytes(language_model.START + language_model.END, "big")
-    tree = language_model.ContextTree.learn(np.append(gram, end), np.append(np.array([600_000, 20])[word], 11))
-    for i, text in ((11, b"abcd"), (12, b"abce")):
-        assert score[i] == pytest.approx(tree.log10(np.append(language_model.grams([text])[0], end)).sum(), rel=1e-4)
+
+
+def test_texts_like_the_training_texts_score_above_word_frequencies(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    found = language_model.score_texts(docs, "doc_id % 10 != 0").where("doc_id % 10 = 0")
+    total = found.agg(F.sum("score").alias("tree"), F.sum("base_score").alias("words")).first()
+    assert total.tree > total.words
 
 
 def test_next_bytes_add_up_to_one():
-    found, _ = language_model.grams([b"banana", b"bandana", b"cabana"])
-    tree = language_model.ContextTree.learn(found, np.full(len(found), 3))
+    found, n = language_model.count_grams(["banana bandana cabana"], np.ones(1, bool))
+    tree = language_model.ContextTree.learn(found, 3 * n)
     for context in (found[3], found[9], 0):
         every = (context & ~255) + np.arange(256)
         assert (10 ** tree.log10(every)).sum() == pytest.approx(1, rel=1e-5)
