@@ -8,14 +8,16 @@ the leaves upwards mix the estimates of all depths.
 The tree keeps every context of the training texts, so it grows with them. It never lies
 in one place: contexts that share their last ROOTS bytes form branches that are grown
 apart, and only the few levels above them, bounded by the alphabet, are known to every
-task. Texts are handled in chunks. Each chunk sends its distinct contexts to the branches
-once, however often they occur in it, and gets one score for each back.
+task. Texts are handled in chunks. Each chunk sends its distinct words and contexts to
+where they are counted once, however often they occur in it, and gets one answer for each.
 
 Null and empty texts consist of the end alone. Repeated keys are scored row by row.
 """
 
 from __future__ import annotations
 
+import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,8 +33,9 @@ from shoplens.llm.storage import send_few_texts, send_package, stored
 DEPTH, ROOTS = 6, 3
 START, END = b" " * DEPTH, b"\n"
 HALF = np.log(0.5)
-CHUNK_BYTES = 12 << 20  # of text whose contexts are sent together
-PIECE = 4 << 20  # bytes looked at together within a chunk
+CHUNK_BYTES = 10 << 20  # of text whose contexts are sent together
+PIECE = 1 << 20  # bytes looked at together within a chunk
+STEP = 2.0**-16  # to which the score of a byte is rounded on its way
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -49,9 +52,13 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def lay_out(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts, each between START and END, behind DEPTH more bytes; and their sizes."""
-    parts = [START + b" ".join([*(t or "").encode().lower().split(), END]) for t in texts]
+def split(text: str | None) -> list[bytes]:
+    return (text or "").encode().lower().split()
+
+
+def lay_out(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts, each text between START and END, behind DEPTH more bytes; and the texts' sizes."""
+    parts = [START + b" ".join([*words, END]) for words in texts]
     return np.frombuffer(b"".join([END * DEPTH, *parts]), np.uint8), np.fromiter(map(len, parts), np.int64, len(parts))
 
 
@@ -84,7 +91,7 @@ def add_up(lists: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return merge()
 
 
-def count_grams(texts: list[str | None], learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def count_grams(texts: list[list[bytes]], learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct grams of ``texts``, and how often each occurs in those to ``learn`` from."""
     laid_out, sizes = lay_out(texts)
     learn = np.repeat(learn, sizes)
@@ -153,14 +160,15 @@ class ContextTree:
         return np.log10(np.where(bit == 1, chance, 1 - chance)).sum(axis=0)
 
 
-def _pack(gram: np.ndarray, values: np.ndarray) -> bytes:
-    """Ascending grams, which lie close together, and a row of values for each."""
-    return codebook.pack(np.diff(gram, prepend=0).tobytes(), values.tobytes())
+def _pack(gram: np.ndarray, values: np.ndarray | bytes) -> bytes:
+    """Ascending grams, as steps from one to the next, and a value for each."""
+    step = np.diff(gram, prepend=0)
+    return codebook.pack(step & 0xFFFFFFFF, step >> 32, values)
 
 
-def _unpack(body: bytes, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    gram, values = codebook.unpack(body)
-    return np.cumsum(np.frombuffer(gram, np.int64)), np.frombuffer(values, kind)
+def _unpack(body: bytes) -> tuple[np.ndarray, bytes]:
+    low, high, values = codebook.unpack(body)
+    return np.cumsum(codebook.numbers(low) | codebook.numbers(high) << 32), values
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -182,156 +190,160 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 def _cut(rows: DataFrame, parts: int) -> DataFrame:
     """Chunks of ``rows`` (chunk, bucket, body): without a bucket the rows themselves, with
-    one the chunk's distinct grams of that bucket and their training counts."""
+    one the chunk's distinct grams (buckets below ``parts``) or words (the others) of that
+    bucket and their training counts."""
     shape = pa.schema([("chunk", pa.int64()), ("bucket", pa.int32()), ("body", pa.binary())])
 
+    def bodies(table: pa.Table) -> Iterator[tuple[int | None, bytes]]:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as writer:
+            writer.write_table(table)
+        yield None, codebook.pack(sink.getvalue().to_pybytes())
+        texts, learn = [split(t) for t in table["text"].to_pylist()], np.array(table["learn"].to_pylist(), bool)
+        times, others = Counter(), set()
+        for words, counts in zip(texts, learn.tolist()):
+            (times if counts else others).update(words)
+        words = [*times, *(others - times.keys())]
+        bucket = np.fromiter((zlib.crc32(w) % parts for w in words), np.int64, len(words)) + parts
+        for part in by_bucket(bucket):
+            some = [words[i] for i in part.tolist()]
+            yield int(bucket[part[0]]), codebook.pack_words(some, np.array([times[w] for w in some]))
+        del words, others, times
+        gram, n = count_grams(texts, learn)
+        # Grams whose contexts end alike belong to one branch of the tree.
+        root = (gram >> 8) & ((1 << 8 * ROOTS) - 1)
+        bucket = (root * 2_654_435_761 >> 16) % parts
+        for part in by_bucket(bucket):
+            yield int(bucket[part[0]]), _pack(gram[part], n[part])
+
+    def by_bucket(bucket: np.ndarray) -> list[np.ndarray]:
+        order = np.argsort(bucket, kind="stable")
+        return [p for p in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(p)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, table in enumerate(_chunks(batches), TaskContext.get().partitionId() << 32):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, table.schema) as writer:
-                writer.write_table(table)
-            yield pa.RecordBatch.from_pydict({"chunk": [number], "bucket": [None], "body": [codebook.pack(sink.getvalue().to_pybytes())]}, schema=shape)
-            gram, n = count_grams(table["text"].to_pylist(), np.array(table["learn"].to_pylist(), bool))
-            # Grams whose contexts end alike belong to one branch of the tree.
-            root = (gram >> 8) & ((1 << 8 * ROOTS) - 1)
-            bucket = (root * 2_654_435_761 >> 16) % parts
-            order = np.argsort(bucket, kind="stable")
-            for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                yield pa.RecordBatch.from_pydict({"chunk": [number], "bucket": [int(bucket[part[0]])], "body": [_pack(gram[part], n[part])]}, schema=shape)
+            for bucket, body in bodies(table):
+                yield pa.RecordBatch.from_pydict({"chunk": [number], "bucket": [bucket], "body": [body]}, schema=shape)
 
     return stored(rows.sparkSession, rows.mapInArrow(run, codebook.WORDS), "text-chunks")
 
 
-def _score_grams(cut: DataFrame) -> DataFrame:
-    """Per bucket one body with the score of each of its grams."""
-    spark = cut.sparkSession
+def _count_words(bodies: pa.ChunkedArray) -> dict[bytes, int]:
+    total: dict[bytes, int] = {}
+    for body in bodies:
+        words, (times,) = codebook.unpack_words(body.as_py())
+        for word, n in zip(words, times.tolist()):
+            total[word] = total.get(word, 0) + n
+    return total
+
+
+def _learn(cut: DataFrame, parts: int) -> tuple[DataFrame, int, int]:
+    """Per bucket one body with the score of each gram or the count of each word; and the
+    number of words, all and distinct, in the training texts."""
+    spark, sums = cut.sparkSession, ["zeros", "ones", "within"]
 
     def grow(group: pa.Table) -> pa.Table:
-        gram, n = add_up(_unpack(body.as_py(), np.int64) for body in group["body"])
-        tree = ContextTree.learn(gram, n, ROOTS)
-        node, place = np.unique(tree.above[0], return_inverse=True)
-        sums = [np.bincount(place, x, len(node)) for x in tree.above[1:]]
-        body = _pack(gram, tree.mix(gram).astype(np.float32))
-        return pa.table({"bucket": group["bucket"].slice(0, 1), "body": [body], "node": pa.array([node], pa.list_(pa.int64())), **{c: pa.array([x], pa.list_(pa.float64())) for c, x in zip(sums_of, sums)}})
-
-    sums_of = ["zeros", "ones", "within"]
-    branches = cut.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(
-        grow, "bucket int, body binary, node array<long>, zeros array<double>, ones array<double>, within array<double>"
-    )
-    branches = stored(spark, branches, "context-branches")
-    above = branches.select(F.inline(F.arrays_zip("node", *sums_of))).groupBy("node").agg(*[F.sum(c).alias(c) for c in sums_of]).toArrow()
-    top = ContextTree(*[above[c].to_numpy() for c in ("node", *sums_of)], ROOTS - 1, 0)
-    top = spark.sparkContext.broadcast(top)
+        if group["bucket"][0].as_py() < parts:
+            gram, n = add_up((g, codebook.numbers(v)) for g, v in (_unpack(body.as_py()) for body in group["body"]))
+            tree = ContextTree.learn(gram, n, ROOTS)
+            body, total, distinct = _pack(gram, tree.mix(gram).astype(np.float32).tobytes()), 0, 0
+            node, place = np.unique(tree.above[0], return_inverse=True)
+            above = [np.bincount(place, x, len(node)) for x in tree.above[1:]]
+        else:
+            times = _count_words(group["body"])
+            n = np.fromiter(times.values(), np.int64, len(times))
+            body, total, distinct = codebook.pack(np.fromiter(map(len, times), np.int64, len(times)), b"".join(times), n.tobytes()), n.sum(), (n > 0).sum()
+            node, above = np.zeros(0, np.int64), [np.zeros(0)] * 3
+        lists = {c: pa.array([x], pa.list_(pa.float64())) for c, x in zip(sums, above)}
+        return pa.table({"bucket": group["bucket"].slice(0, 1), "body": [body], "n": [int(total)], "v": [int(distinct)], "node": pa.array([node], pa.list_(pa.int64())), **lists})
+
+    schema = "bucket int, body binary, n long, v long, node array<long>, zeros array<double>, ones array<double>, within array<double>"
+    learned = stored(spark, cut.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(grow, schema), "branches-and-words")
+    above = learned.select(F.inline(F.arrays_zip("node", *sums))).groupBy("node").agg(*[F.sum(c).alias(c) for c in sums]).toArrow()
+    top = spark.sparkContext.broadcast(ContextTree(*[above[c].to_numpy() for c in ("node", *sums)], ROOTS - 1, 0))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for bucket, body in zip(batch.column(0), batch.column(1)):
-                gram, chance = _unpack(body.as_py(), np.float32)
-                score = top.value.log10(gram, chance.reshape(8, -1).astype(float))
-                yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([bucket.as_py()], pa.int32()), pa.array([_pack(gram, score.astype(np.float32))])], ["chunk", "bucket", "body"])
-
-    return branches.select("bucket", "body").mapInArrow(finish, codebook.WORDS)
-
-
-def context_scores(rows: DataFrame) -> DataFrame:
-    """``rows`` (key, learn, text) with ``score``, the log10 probability of each text under the
-    context tree of the texts to ``learn`` from."""
-    send_package(rows.sparkSession)
-    send_few_texts(rows.sparkSession)
-    cut = _cut(rows, codebook.buckets_of(rows))
-
-    def reply():
-        known: list[np.ndarray] = []
-
-        def call(bucket: int, chunk: int | None, body: bytes) -> bytes | None:
-            if chunk is None:
-                known[:] = _unpack(body, np.float32)
-                return None
-            gram, _ = _unpack(body, np.int64)
-            return _pack(gram, known[1][np.searchsorted(known[0], gram)])
-
-        return call
-
-    def finish(group: pa.Table) -> pa.Table:
-        answers, texts = [], b""
-        for bucket, body in zip(group["bucket"].to_pylist(), group["body"]):
-            if bucket is None:
-                (texts,) = codebook.unpack(body.as_py())
-            else:
-                answers.append(_unpack(body.as_py(), np.float32))
-        with pa.ipc.open_stream(texts) as reader:
-            table = reader.read_all()
-        gram, score = (np.concatenate(x) for x in zip(*answers))
-        order = np.argsort(gram)
-        gram, score = gram[order], score[order]
-        laid_out, sizes = lay_out(table["text"].to_pylist())
-        each = np.zeros(len(laid_out) - DEPTH)
-        for at, found, inside in grams(laid_out):
-            order = np.argsort(found)  # neighbours are found fast
-            place = np.minimum(np.searchsorted(gram, found[order]), len(gram) - 1)
-            each[at + order] = np.where(inside[order], score[place], 0)
-        return table.append_column("score", pa.array(np.add.reduceat(each, np.cumsum(sizes) - sizes)))
-
-    together = cut.where("bucket IS NULL").unionByName(codebook.answer(cut, reply, first=_score_grams(cut)))
-    return together.groupBy("chunk").applyInArrow(finish, f"key {rows.schema['key'].dataType.simpleString()}, learn boolean, text string, score double")
+            for bucket, body in zip(batch.column(0).to_pylist(), batch.column(1)):
+                body = body.as_py()
+                if bucket < parts:
+                    gram, chance = _unpack(body)
+                    score = top.value.log10(gram, np.frombuffer(chance, np.float32).reshape(8, -1).astype(float))
+                    body = _pack(gram, np.rint(-score / STEP))
+                yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array([bucket], pa.int32()), pa.array([body])], ["chunk", "bucket", "body"])
 
-
-def _words(body: bytes) -> tuple[list[bytes], np.ndarray]:
-    """A bucket's distinct words and the times each occurs in the training texts."""
-    sizes, text, times = codebook.unpack(body)
-    return codebook.unpack_words(codebook.pack(codebook.numbers(sizes), text))[0], np.frombuffer(times, "<i8")
+    n, v = learned.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
+    return learned.select("bucket", "body").mapInArrow(finish, codebook.WORDS), n, v
 
 
 def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: key, n_tokens (words and the end), n_known of them seen in training,
     train_tokens, base_score (smoothed word frequencies) and score (the context tree),
     both log10. The SQL condition ``training`` names the rows to learn from."""
-    spark = docs.sparkSession
+    send_package(docs.sparkSession)
+    send_few_texts(docs.sparkSession)
+    parts = codebook.buckets_of(docs)
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.expr(training), F.lit(False)).alias("learn"), F.col(text).alias("text"))
-    coded = codebook.code(context_scores(rows), "text", lambda t: t.encode().lower().split(), counted="learn")
-
-    def merge(lists: pa.Table) -> pa.Table:
-        total: dict[bytes, int] = {}
-        for body in lists["body"]:
-            words, (times,) = codebook.unpack_words(body.as_py())
-            for word, n in zip(words, times.tolist()):
-                total[word] = total.get(word, 0) + n
-        counts = np.fromiter(total.values(), "<i8", len(total))
-        body = codebook.pack_words(list(total), counts.tobytes())
-        return pa.table({"chunk": pa.array([None], pa.int64()), "bucket": lists["bucket"].slice(0, 1), "body": [body], "n": [int(counts.sum())], "v": [int((counts > 0).sum())]})
-
-    lists = coded.where("bucket IS NOT NULL")
-    vocabulary = stored(spark, lists.groupBy("bucket").applyInArrow(merge, "chunk long, bucket int, body binary, n long, v long"), "vocabulary")
+    cut = _cut(rows, parts)
+    learned, n, v = _learn(cut, parts)
     ends = rows.where("learn").count()
-    n, v = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
     n, v = n + ends, v + (ends > 0)
     unit = float(np.log10(n + 0.1 * (v + 1)))
 
     def reply():
-        place: dict[bytes, int] = {}
-        values = np.zeros(0)
+        grams_known: list[np.ndarray] = []
+        words_known: dict[bytes, int] = {}
 
         def call(bucket: int, chunk: int | None, body: bytes) -> bytes | None:
-            nonlocal values
+            if bucket < parts:
+                gram, values = _unpack(body)
+                if chunk is None:
+                    grams_known[:] = gram, codebook.numbers(values)
+                    return None
+                return _pack(gram, grams_known[1][np.searchsorted(grams_known[0], gram)])
+            sizes, text, times = codebook.unpack(body)
+            sizes = codebook.numbers(sizes)
+            words, _ = codebook.unpack_words(codebook.pack(sizes, text))
             if chunk is None:
-                words, times = _words(body)
-                place.clear()
-                place.update(zip(words, range(len(words))))
-                values = np.log10(times + 0.1)
+                words_known.clear()
+                words_known.update(zip(words, np.frombuffer(times, np.int64).tolist()))
                 return None
-            words, _ = codebook.unpack_words(body)
-            return codebook.pack(values[[place[w] for w in words]].tobytes())
+            return codebook.pack(sizes, text, np.array([words_known[w] for w in words], np.int64).tobytes())
 
         return call
 
-    def finish(rows, sizes, codes, answers, place):
-        each = np.concatenate([np.frombuffer(codebook.unpack(a)[0]) for a in answers] or [np.zeros(0)])
-        found, doc = each[place[codes]], np.repeat(np.arange(len(sizes)), sizes)
-        total = lambda values: np.bincount(doc, values, len(sizes))
-        known = total(found > -0.5).astype(np.int64) + (ends > 0)
-        base = total(found) + np.log10(ends + 0.1) - (sizes + 1) * unit
-        return pa.table({"key": rows["key"], "n_tokens": sizes + 1, "n_known": known, "train_tokens": np.full(len(sizes), n), "base_score": base, "score": rows["score"]})
+    def finish(group: pa.Table) -> pa.Table:
+        grams_of, chance, table = [], {}, None
+        for bucket, body in zip(group["bucket"].to_pylist(), group["body"]):
+            if bucket is None:
+                with pa.ipc.open_stream(codebook.unpack(body.as_py())[0]) as reader:
+                    table = reader.read_all()
+            elif bucket < parts:
+                gram, values = _unpack(body.as_py())
+                grams_of.append((gram, codebook.numbers(values)))
+            else:
+                sizes, text, times = codebook.unpack(body.as_py())
+                words, _ = codebook.unpack_words(codebook.pack(codebook.numbers(sizes), text))
+                chance.update(zip(words, np.log10(np.frombuffer(times, np.int64) + 0.1).tolist()))
+        gram, score = (np.concatenate(x) for x in zip(*grams_of))
+        order = np.argsort(gram)
+        gram, score = gram[order], score[order]
+        texts = [split(t) for t in table["text"].to_pylist()]
+        found = [np.fromiter(map(chance.__getitem__, words), float, len(words)) for words in texts]
+        n_tokens = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+        base = np.array([x.sum() for x in found]) + np.log10(ends + 0.1) - n_tokens * unit
+        n_known = np.array([(x > -0.5).sum() for x in found]) + (ends > 0)
+        laid_out, sizes = lay_out(texts)
+        del texts, found, chance
+        each = np.zeros(len(laid_out) - DEPTH, np.int64)
+        for at, asked, inside in grams(laid_out):
+            order = np.argsort(asked)  # neighbours are found fast
+            place = np.minimum(np.searchsorted(gram, asked[order]), len(gram) - 1)
+            each[at + order] = np.where(inside[order], score[place], 0)
+        total = np.add.reduceat(each, np.cumsum(sizes) - sizes) * -STEP
+        return pa.table({"key": table["key"], "n_tokens": n_tokens, "n_known": n_known, "train_tokens": np.full(len(sizes), n), "base_score": base, "score": total})
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return codebook.assemble(coded, codebook.answer(coded, reply, first=vocabulary.select("chunk", "bucket", "body")), finish, schema).withColumnRenamed("key", key)
+    together = cut.where("bucket IS NULL").unionByName(codebook.answer(cut, reply, first=learned))
+    return together.groupBy("chunk").applyInArrow(finish, schema).withColumnRenamed("key", key)

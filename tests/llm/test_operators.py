@@ -277,9 +277,10 @@ def test_branches_grown_apart_equal_one_tree(spark, monkeypatch):
     texts = [None, "", " \t\n", *[" ".join(rng.choices(words, k=rng.randrange(1, 60))) for _ in range(60)]]
     texts += texts[:20]
     # Texts cut into small pieces give the same contexts.
-    found = language_model.count_grams(texts, np.ones(len(texts), bool))
+    split = [language_model.split(t) for t in texts]
+    found = language_model.count_grams(split, np.ones(len(texts), bool))
     monkeypatch.setattr(language_model, "PIECE", 50)
-    for one, other in zip(found, language_model.count_grams(texts, np.ones(len(texts), bool))):
+    for one, other in zip(found, language_model.count_grams(split, np.ones(len(texts), bool))):
         assert (one == other).all()
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     score = {r.doc_id: r.score for r in language_model.score_texts(docs, "doc_id % 3 != 0").collect()}
@@ -303,7 +304,7 @@ def test_texts_like_the_training_texts_score_above_word_frequencies(spark, data_
 
 
 def test_next_bytes_add_up_to_one():
-    found, n = language_model.count_grams(["banana bandana cabana"], np.ones(1, bool))
+    found, n = language_model.count_grams([[b"banana", b"bandana", b"cabana"]], np.ones(1, bool))
     tree = language_model.ContextTree.learn(found, 3 * n)
     for context in (found[3], found[9], 0):
         every = (context & ~255) + np.arange(256)
