@@ -23,8 +23,10 @@ BACK_OFF = 20.0  # imagined views that went elsewhere: rarely seen products vote
 def visit_views(events: DataFrame) -> DataFrame:
     """Views by visit, with the time each visit began."""
     views = events.filter((F.col("event_type") == VIEW) & F.col("user_session").isNotNull())
-    begun = views.groupBy("user_session").agg(F.min("event_time").alias("begun"), F.max("event_time").alias("ended"))
-    return views.select("user_session", "event_time", "product_id").distinct().join(begun, "user_session")
+    visit = Window.partitionBy("user_session")
+    # All steps go by visit, so the log is shuffled once.
+    views = views.select("user_session", "event_time", "product_id").repartition("user_session").distinct()
+    return views.withColumns({"begun": F.min("event_time").over(visit), "ended": F.max("event_time").over(visit)})
 
 
 def followers(learned: DataFrame) -> DataFrame:
@@ -50,11 +52,17 @@ def suggest(views: DataFrame, known: DataFrame, filling: list[int], top: int = 1
     back = Window.partitionBy("user_session").orderBy(F.desc("event_time"), "product_id")
     recent = views.select("user_session", "product_id", (1.0 / F.row_number().over(back)).alias("weight"))
     recent = recent.groupBy("user_session", "product_id").agg(F.sum("weight").alias("weight"))
-    votes = recent.join(known, "product_id").select("user_session", F.col("next_id").alias("product_id"), (F.col("weight") * F.col("share")).alias("vote"))
-    # Far below any vote, in order of their views.
-    rest = F.array(*[F.struct(F.lit(p).cast("bigint").alias("product_id"), F.lit(1e-9 / (i + 1)).alias("vote")) for i, p in enumerate(filling)])
+    # A product's followers travel to the visit as one row, and become votes only there.
+    lists = known.groupBy("product_id").agg(F.collect_list(F.struct("next_id", "share")).alias("next"))
+    lists = lists.select("product_id", F.col("next.next_id").alias("ids"), F.col("next.share").alias("shares"))
+    ballots = recent.join(lists, "product_id").select("user_session", "weight", "ids", "shares")
     if filling:
-        votes = votes.unionByName(views.select("user_session").distinct().select("user_session", F.inline(rest)))
+        # Far below any vote, in order of their views.
+        ids = F.array(*[F.lit(p).cast("bigint") for p in filling]).alias("ids")
+        shares = F.array(*[F.lit(1e-9 / (i + 1)) for i in range(len(filling))]).alias("shares")
+        ballots = ballots.unionByName(views.select("user_session").distinct().select("user_session", F.lit(1.0).alias("weight"), ids, shares))
+    votes = ballots.repartition("user_session").select("user_session", "weight", F.inline(F.arrays_zip("ids", "shares")))
+    votes = votes.select("user_session", F.col("ids").alias("product_id"), (F.col("weight") * F.col("shares")).alias("vote"))
     best = Window.partitionBy("user_session").orderBy(F.desc("vote"), "product_id")
     summed = votes.groupBy("user_session", "product_id").agg(F.sum("vote").alias("vote"))
     return summed.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top).select("user_session", "rank", "product_id")

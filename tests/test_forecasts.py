@@ -62,6 +62,11 @@ def test_suggestions_follow_past_paths(spark):
     assert ranks == {("new", 1): 2, ("new", 2): 3, ("new", 3): 1, ("strange", 1): 3, ("strange", 2): 1, ("strange", 3): 2}
 
 
+def test_views_are_shuffled_once_to_their_visits(spark, log):
+    plan = recommendations.visit_views(log)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 def test_suggestions_beat_the_most_viewed_products(spark, data_root):
     found = jobs.recommend_next_products(spark, f"{data_root}/sf0.1")
     views = recommendations.visit_views(spark.read.parquet(f"{data_root}/sf0.1/shop_events.parquet"))
