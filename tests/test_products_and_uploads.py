@@ -13,6 +13,7 @@ from shoplens.jobs import first_runs, models, streams, uploads
 from shoplens.ml import cart_export
 from shoplens.plans import histories, products
 from shoplens.schema import EVENT_SCHEMA
+from shoplens.sinks import day_table
 from shoplens.sinks.day_table import add_missing, read_days
 from shoplens.sinks.user_log import GROUPS
 from shoplens.sources.event_lines import read_numbered_lines
@@ -138,6 +139,22 @@ def test_merging_twice_changes_nothing(spark, sf0001):
     assert before and _files(folder) == before
 
 
+def test_rows_are_shuffled_once_on_their_way_into_a_day_table(spark, monkeypatch):
+    monkeypatch.setattr(day_table, "FILE_ROWS", 2)
+    rows = _events(spark, *[_event(m) for m in range(6)] * 2, _event(1440))
+    dated = rows.withColumn("day", F.to_date("event_time")).withColumns(day_table._fingerprint(rows.columns))
+    found = day_table.distinct_by_day(dated, {r.day: r["count"] for r in dated.groupBy("day").count().collect()})
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert found.count() == 7
+
+
+def test_values_that_change_columns_make_another_row(spark, scratch):
+    path = f"{scratch}/swapped"
+    for batch in ([_event(code="x", brand=None)], [_event(code=None, brand="x")] * 2, [_event(code="x", brand=None)]):
+        add_missing(_events(spark, *batch), path)
+    assert sorted((r.category_code or "", r.brand or "") for r in read_days(spark, path, EVENT_SCHEMA).collect()) == [("", "x"), ("x", "")]
+
+
 def test_lines_of_a_file_read_in_many_splits(spark, scratch):
     lines = {f"{n}.csv": [f"{n} {i} " + "x" * (i % 50) for i in range(3000)] + ["", "end"] for n in ("a", "b")}
     for name, rows in lines.items():
