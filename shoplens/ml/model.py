@@ -19,6 +19,7 @@ from shoplens.schema import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 
 # Forest settings: 20 trees of depth at most 5, Gini impurity, 32 bins, seed 42.
 FOREST_PARAMS = {"numTrees": 20, "maxDepth": 5, "impurity": "gini", "maxBins": 32, "seed": 42}
+FOREST_TASK_BYTES = 64 << 20  # of encoded rows that one task trains on
 
 
 def purchase_pipeline(forest_params: dict | None = None, categorical: list[str] | None = None) -> Pipeline:
@@ -45,7 +46,21 @@ def with_label(features: DataFrame) -> DataFrame:
 
 def fit_purchase_model(train: DataFrame, categorical: list[str] | None = None) -> PipelineModel:
     """Fit encoders and forest on the training rows as one model."""
-    return purchase_pipeline(categorical=categorical).fit(with_label(train))
+    *encoding, forest = purchase_pipeline(categorical=categorical).getStages()
+    encoders = Pipeline(stages=encoding).fit(train)
+    width = sum(map(len, encoders.stages[0].labelsArray)) + len(NUMERIC_FEATURES)
+    rows = encoders.transform(spread_out(with_label(train), width))
+    return PipelineModel(stages=[*encoders.stages, forest.fit(rows)])
+
+
+def spread_out(rows: DataFrame, width: int) -> DataFrame:
+    """``rows`` over so many partitions that each stays small once encoded into ``width`` slots.
+
+    Training a forest keeps four bytes for every slot of every row, zeros included, which is
+    hundreds of times the size of the rows themselves.
+    """
+    parts = -(-rows.count() * width * 4 // FOREST_TASK_BYTES)
+    return rows if parts <= 1 else rows.repartition(max(parts, rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def save_model(model: PipelineModel, path: str) -> str:

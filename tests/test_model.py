@@ -152,3 +152,9 @@ def test_cart_model_tells_buyers_from_others_on_unseen_visits(spark, sf001):
     assert len(found) == requests.filter("for_prediction = 1").count()
     yes = found.will_purchase == "YES"
     assert found[yes].probability.min() >= found[~yes].probability.max()
+
+
+def test_encoded_rows_of_a_wide_vocabulary_are_spread_over_tasks(spark):
+    rows = spark.range(1000).coalesce(1)
+    assert mdl.spread_out(rows, 1_000_000).rdd.getNumPartitions() >= 4e9 / mdl.FOREST_TASK_BYTES
+    assert mdl.spread_out(rows, 10).rdd.getNumPartitions() == 1
