@@ -17,8 +17,8 @@ Null and empty texts consist of the end alone. Repeated keys are scored row by r
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -56,12 +56,30 @@ def split(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
+def number_words(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The distinct words of all texts in order of appearance, the number of every word among them, and its text."""
+    coded = pa.array(list(chain.from_iterable(texts)), pa.binary()).dictionary_encode()
+    text = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64, len(texts)))
+    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), text
+
+
+def by_bucket(bucket: np.ndarray) -> np.ndarray:
+    """The order that brings equal buckets together and keeps it within them."""
+    return np.argsort(bucket.astype(np.min_scalar_type(int(bucket.max(initial=0)))), kind="stable")
+
+
 def lay_out(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts, each text between START and END, behind DEPTH more bytes; and the texts' sizes."""
     parts = [START + b" ".join([*words, END]) for words in texts]
     return np.frombuffer(b"".join([END * DEPTH, *parts]), np.uint8), np.fromiter(map(len, parts), np.int64, len(parts))
 
 
+def in_text(gram: np.ndarray) -> np.ndarray:
+    """Whether the last byte belongs to a text: there, a space never follows a space or an end."""
+    last = gram & 0xFFFF
+    return (last != 0x2020) & (last != 0x0A20)
+
+
 def grams(laid_out: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Piece by piece: its place, every byte with its DEPTH predecessors as one integer, and
     whether the byte belongs to a text, not to its START."""
@@ -70,9 +88,7 @@ def grams(laid_out: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         found = text[DEPTH:].copy()
         for back in range(1, DEPTH + 1):
             found |= text[DEPTH - back : len(text) - back] << (8 * back)
-        # Within a text, a space never follows a space or an end.
-        last = found & 0xFFFF
-        yield at, found, (last != 0x2020) & (last != 0x0A20)
+        yield at, found, in_text(found)
 
 
 def add_up(lists: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -91,6 +107,28 @@ def add_up(lists: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return merge()
 
 
+class Slots:
+    """Most of the distinct grams of a text, each in a slot of its own, so that it is found without sorting.
+
+    Of grams that want the same slot the last one keeps it; :meth:`find` tells which are left out.
+    """
+
+    BITS = 22
+
+    def __init__(self, laid_out: np.ndarray):
+        self.held = np.full(1 << self.BITS, -1, np.int64)
+        for _, found, _ in grams(laid_out):
+            self.held[self._slot(found)] = found
+
+    def _slot(self, gram: np.ndarray) -> np.ndarray:
+        return (gram * np.int64(-7046029254386353131)) >> (64 - self.BITS) & ((1 << self.BITS) - 1)
+
+    def find(self, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The slot of each gram, and whether the gram is the one that lies there."""
+        slot = self._slot(gram)
+        return slot, self.held[slot] == gram
+
+
 def count_grams(texts: list[list[bytes]], learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct grams of ``texts``, and how often each occurs in those to ``learn`` from."""
     laid_out, sizes = lay_out(texts)
@@ -188,6 +226,39 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _word_buckets(words: list[bytes], parts: int) -> np.ndarray:
+    return np.fromiter((zlib.crc32(w) % parts for w in words), np.int64, len(words)) + parts
+
+
+def _branch(gram: np.ndarray, parts: int) -> np.ndarray:
+    """The bucket of each gram; grams whose contexts end alike belong to one branch of the tree."""
+    root = (gram >> 8) & ((1 << 8 * ROOTS) - 1)
+    return (root * 2_654_435_761 >> 16) % parts
+
+
+def spread_scores(texts: list[list[bytes]], scores: dict[int, np.ndarray], parts: int) -> np.ndarray:
+    """The summed score of each text, from the scores that each bucket gave to its distinct
+    grams of all ``texts``, in ascending order of the grams."""
+    laid_out, sizes = lay_out(texts)
+    slots = Slots(laid_out)
+    others = [found[~slots.find(found)[1]] for _, found, _ in grams(laid_out)]
+    known = np.sort(np.concatenate([slots.held[slots.held >= 0], *others]))
+    known = known[(np.diff(known, prepend=-1) > 0) & in_text(known)]
+    score = np.empty(len(known), np.int32)
+    score[by_bucket(_branch(known, parts))] = np.concatenate([scores[b] for b in sorted(scores)])
+    slot, there = slots.find(known)
+    at_slot = np.zeros(len(slots.held), np.int32)
+    at_slot[slot[there]] = score[there]
+    each = np.zeros(len(laid_out) - DEPTH, np.int32)
+    for at, found, inside in grams(laid_out):
+        slot, there = slots.find(found)
+        here = at_slot[slot]
+        other = np.flatnonzero(inside & ~there)
+        here[other] = score[np.searchsorted(known, found[other])]
+        each[at : at + len(found)] = here * inside
+    return np.add.reduceat(each, np.cumsum(sizes) - sizes, dtype=np.int64)
+
+
 def _cut(rows: DataFrame, parts: int) -> DataFrame:
     """Chunks of ``rows`` (chunk, bucket, body): without a bucket the rows themselves, with
     one the chunk's distinct grams (buckets below ``parts``) or words (the others) of that
@@ -200,24 +271,19 @@ def _cut(rows: DataFrame, parts: int) -> DataFrame:
             writer.write_table(table)
         yield None, codebook.pack(sink.getvalue().to_pybytes())
         texts, learn = [split(t) for t in table["text"].to_pylist()], np.array(table["learn"].to_pylist(), bool)
-        times, others = Counter(), set()
-        for words, counts in zip(texts, learn.tolist()):
-            (times if counts else others).update(words)
-        words = [*times, *(others - times.keys())]
-        bucket = np.fromiter((zlib.crc32(w) % parts for w in words), np.int64, len(words)) + parts
-        for part in by_bucket(bucket):
-            some = [words[i] for i in part.tolist()]
-            yield int(bucket[part[0]]), codebook.pack_words(some, np.array([times[w] for w in some]))
-        del words, others, times
+        words, number, text = number_words(texts)
+        times = np.bincount(number[learn[text]], minlength=len(words))
+        bucket = _word_buckets(words, parts)
+        for part in buckets(bucket):
+            yield int(bucket[part[0]]), codebook.pack_words([words[i] for i in part.tolist()], times[part])
+        del words, number, text
         gram, n = count_grams(texts, learn)
-        # Grams whose contexts end alike belong to one branch of the tree.
-        root = (gram >> 8) & ((1 << 8 * ROOTS) - 1)
-        bucket = (root * 2_654_435_761 >> 16) % parts
-        for part in by_bucket(bucket):
+        bucket = _branch(gram, parts)
+        for part in buckets(bucket):
             yield int(bucket[part[0]]), _pack(gram[part], n[part])
 
-    def by_bucket(bucket: np.ndarray) -> list[np.ndarray]:
-        order = np.argsort(bucket, kind="stable")
+    def buckets(bucket: np.ndarray) -> list[np.ndarray]:
+        order = by_bucket(bucket)
         return [p for p in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(p)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,7 +324,7 @@ def _learn(cut: DataFrame, parts: int) -> tuple[DataFrame, int, int]:
         return pa.table({"bucket": group["bucket"].slice(0, 1), "body": [body], "n": [int(total)], "v": [int(distinct)], "node": pa.array([node], pa.list_(pa.int64())), **lists})
 
     schema = "bucket int, body binary, n long, v long, node array<long>, zeros array<double>, ones array<double>, within array<double>"
-    learned = stored(spark, cut.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(grow, schema), "branches-and-words")
+    learned = stored(spark, cut.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(grow, schema), "branches-and-words", drop_shuffles=True)
     above = learned.select(F.inline(F.arrays_zip("node", *sums))).groupBy("node").agg(*[F.sum(c).alias(c) for c in sums]).toArrow()
     top = spark.sparkContext.broadcast(ContextTree(*[above[c].to_numpy() for c in ("node", *sums)], ROOTS - 1, 0))
 
@@ -300,48 +366,38 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
                 if chunk is None:
                     grams_known[:] = gram, codebook.numbers(values)
                     return None
-                return _pack(gram, grams_known[1][np.searchsorted(grams_known[0], gram)])
-            sizes, text, times = codebook.unpack(body)
-            sizes = codebook.numbers(sizes)
-            words, _ = codebook.unpack_words(codebook.pack(sizes, text))
+                # The chunk finds its grams and words again in its texts, so only the answers travel.
+                return codebook.pack(grams_known[1][np.searchsorted(grams_known[0], gram)])
+            words, _ = codebook.unpack_words(body)
             if chunk is None:
                 words_known.clear()
-                words_known.update(zip(words, np.frombuffer(times, np.int64).tolist()))
+                words_known.update(zip(words, np.frombuffer(codebook.unpack(body)[2], np.int64).tolist()))
                 return None
-            return codebook.pack(sizes, text, np.array([words_known[w] for w in words], np.int64).tobytes())
+            return codebook.pack(np.array([words_known[w] for w in words], np.int64).tobytes())
 
         return call
 
     def finish(group: pa.Table) -> pa.Table:
-        grams_of, chance, table = [], {}, None
+        scores, times, table = {}, {}, None
         for bucket, body in zip(group["bucket"].to_pylist(), group["body"]):
             if bucket is None:
                 with pa.ipc.open_stream(codebook.unpack(body.as_py())[0]) as reader:
                     table = reader.read_all()
             elif bucket < parts:
-                gram, values = _unpack(body.as_py())
-                grams_of.append((gram, codebook.numbers(values)))
+                scores[bucket] = codebook.numbers(codebook.unpack(body.as_py())[0])
             else:
-                sizes, text, times = codebook.unpack(body.as_py())
-                words, _ = codebook.unpack_words(codebook.pack(codebook.numbers(sizes), text))
-                chance.update(zip(words, np.log10(np.frombuffer(times, np.int64) + 0.1).tolist()))
-        gram, score = (np.concatenate(x) for x in zip(*grams_of))
-        order = np.argsort(gram)
-        gram, score = gram[order], score[order]
+                times[bucket] = np.frombuffer(codebook.unpack(body.as_py())[0], np.int64)
         texts = [split(t) for t in table["text"].to_pylist()]
-        found = [np.fromiter(map(chance.__getitem__, words), float, len(words)) for words in texts]
-        n_tokens = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
-        base = np.array([x.sum() for x in found]) + np.log10(ends + 0.1) - n_tokens * unit
-        n_known = np.array([(x > -0.5).sum() for x in found]) + (ends > 0)
-        laid_out, sizes = lay_out(texts)
-        del texts, found, chance
-        each = np.zeros(len(laid_out) - DEPTH, np.int64)
-        for at, asked, inside in grams(laid_out):
-            order = np.argsort(asked)  # neighbours are found fast
-            place = np.minimum(np.searchsorted(gram, asked[order]), len(gram) - 1)
-            each[at + order] = np.where(inside[order], score[place], 0)
-        total = np.add.reduceat(each, np.cumsum(sizes) - sizes) * -STEP
-        return pa.table({"key": table["key"], "n_tokens": n_tokens, "n_known": n_known, "train_tokens": np.full(len(sizes), n), "base_score": base, "score": total})
+        words, number, text = number_words(texts)
+        seen = np.zeros(len(words), np.int64)
+        if words:
+            seen[by_bucket(_word_buckets(words, parts))] = np.concatenate([times[b] for b in sorted(times)])
+        n_tokens = np.bincount(text, minlength=len(texts)) + 1
+        base = np.bincount(text, np.log10(seen + 0.1)[number], len(texts)) + np.log10(ends + 0.1) - n_tokens * unit
+        n_known = np.bincount(text[seen[number] > 0], minlength=len(texts)) + (ends > 0)
+        del words, number, text, seen
+        total = spread_scores(texts, scores, parts) * -STEP
+        return pa.table({"key": table["key"], "n_tokens": n_tokens, "n_known": n_known, "train_tokens": np.full(len(texts), n), "base_score": base, "score": total})
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoplens.llm import language_model, mixing, quality, secrets, simhash, tokens, toxicity, urls, vectors
+from shoplens.llm.storage import stored
 from shoplens.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -331,3 +332,22 @@ def test_empty_tables(spark):
         urls.judge_urls(spark.createDataFrame([], "page_id long, url string")),
     ):
         assert result.count() == 0
+
+
+def test_scores_alone_find_their_places_in_the_texts(monkeypatch):
+    texts = [language_model.split(t) for t in ("a banana", None, "bandana a a", "a banana")]
+    monkeypatch.setattr(language_model, "PIECE", 7)
+    monkeypatch.setattr(language_model.Slots, "BITS", 4)  # fewer slots than contexts
+    gram, _ = language_model.count_grams(texts, np.ones(len(texts), bool))
+    branch = language_model._branch(gram, 4)
+    # The score of a context is its last byte, so the score of a text is the sum of its bytes.
+    scores = {b: gram[branch == b] & 255 for b in set(branch.tolist())}
+    want = [sum(b"".join(w + b" " for w in words) + language_model.END) for words in texts]
+    assert language_model.spread_scores(texts, scores, 4).tolist() == want
+
+
+def test_shuffles_behind_a_stored_table_leave_the_disk(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before = disk.getAllFiles().size()
+    rows = stored(spark, spark.range(1000).repartition(7, "id"), "spread", drop_shuffles=True)
+    assert rows.count() == 1000 and disk.getAllFiles().size() <= before + 2  # those of the count
