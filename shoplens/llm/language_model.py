@@ -236,10 +236,9 @@ def _branch(gram: np.ndarray, parts: int) -> np.ndarray:
     return (root * 2_654_435_761 >> 16) % parts
 
 
-def spread_scores(texts: list[list[bytes]], scores: dict[int, np.ndarray], parts: int) -> np.ndarray:
+def spread_scores(laid_out: np.ndarray, sizes: np.ndarray, scores: dict[int, np.ndarray], parts: int) -> np.ndarray:
     """The summed score of each text, from the scores that each bucket gave to its distinct
-    grams of all ``texts``, in ascending order of the grams."""
-    laid_out, sizes = lay_out(texts)
+    grams of all texts, in ascending order of the grams."""
     slots = Slots(laid_out)
     others = [found[~slots.find(found)[1]] for _, found, _ in grams(laid_out)]
     known = np.sort(np.concatenate([slots.held[slots.held >= 0], *others]))
@@ -267,9 +266,9 @@ def _cut(rows: DataFrame, parts: int) -> DataFrame:
 
     def bodies(table: pa.Table) -> Iterator[tuple[int | None, bytes]]:
         sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema) as writer:
-            writer.write_table(table)
-        yield None, codebook.pack(sink.getvalue().to_pybytes())
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as writer:
+            writer.write_table(table.combine_chunks())
+        yield None, sink.getvalue().to_pybytes()
         texts, learn = [split(t) for t in table["text"].to_pylist()], np.array(table["learn"].to_pylist(), bool)
         words, number, text = number_words(texts)
         times = np.bincount(number[learn[text]], minlength=len(words))
@@ -381,7 +380,7 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
         scores, times, table = {}, {}, None
         for bucket, body in zip(group["bucket"].to_pylist(), group["body"]):
             if bucket is None:
-                with pa.ipc.open_stream(codebook.unpack(body.as_py())[0]) as reader:
+                with pa.ipc.open_stream(body.as_py()) as reader:
                     table = reader.read_all()
             elif bucket < parts:
                 scores[bucket] = codebook.numbers(codebook.unpack(body.as_py())[0])
@@ -395,9 +394,10 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
         n_tokens = np.bincount(text, minlength=len(texts)) + 1
         base = np.bincount(text, np.log10(seen + 0.1)[number], len(texts)) + np.log10(ends + 0.1) - n_tokens * unit
         n_known = np.bincount(text[seen[number] > 0], minlength=len(texts)) + (ends > 0)
-        del words, number, text, seen
-        total = spread_scores(texts, scores, parts) * -STEP
-        return pa.table({"key": table["key"], "n_tokens": n_tokens, "n_known": n_known, "train_tokens": np.full(len(texts), n), "base_score": base, "score": total})
+        laid_out, sizes = lay_out(texts)
+        del texts, words, number, text, seen
+        total = spread_scores(laid_out, sizes, scores, parts) * -STEP
+        return pa.table({"key": table["key"], "n_tokens": n_tokens, "n_known": n_known, "train_tokens": np.full(len(sizes), n), "base_score": base, "score": total})
 
     kind = docs.schema[key].dataType.simpleString()
     schema = f"key {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -343,11 +344,15 @@ def test_scores_alone_find_their_places_in_the_texts(monkeypatch):
     # The score of a context is its last byte, so the score of a text is the sum of its bytes.
     scores = {b: gram[branch == b] & 255 for b in set(branch.tolist())}
     want = [sum(b"".join(w + b" " for w in words) + language_model.END) for words in texts]
-    assert language_model.spread_scores(texts, scores, 4).tolist() == want
+    assert language_model.spread_scores(*language_model.lay_out(texts), scores, 4).tolist() == want
 
 
 def test_shuffles_behind_a_stored_table_leave_the_disk(spark):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     before = disk.getAllFiles().size()
     rows = stored(spark, spark.range(1000).repartition(7, "id"), "spread", drop_shuffles=True)
-    assert rows.count() == 1000 and disk.getAllFiles().size() <= before + 2  # those of the count
+    for _ in range(50):  # Spark may delete them a moment later
+        if disk.getAllFiles().size() <= before:
+            break
+        time.sleep(0.1)
+    assert disk.getAllFiles().size() <= before and rows.count() == 1000

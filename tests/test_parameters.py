@@ -40,6 +40,7 @@ def test_uploaded_file_is_scored(spark, sf0001, scratch):
     path = os.path.join(scratch, "upload.csv")
     with open(path, "w") as f:
         f.write("\n".join([HEADER + ",for_prediction", *(f"{row},{int(',cart,' in row)}" for row in ROWS)]) + "\n")
+    models.train_purchase_model(spark, sf0001)
     assert {r.user_id for r in models.score_users(spark, sf0001, requests=path).collect()} == {901, 902}
 
 
