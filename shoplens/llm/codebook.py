@@ -34,11 +34,13 @@ def pack(*arrays: np.ndarray | bytes) -> bytes:
             # Bytes of equal weight lie together: most numbers here are small.
             a = np.ascontiguousarray(a, dtype="<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
         parts += [len(a).to_bytes(8, "little"), a]
-    return zlib.compress(b"".join(parts), 1)
+    raw = b"".join(parts)
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
 
 
 def unpack(body: bytes) -> list[bytes]:
-    raw, at, parts = zlib.decompress(body), 0, []
+    raw = pa.decompress(memoryview(body)[8:], int.from_bytes(body[:8], "little"), "zstd", asbytes=True)
+    at, parts = 0, []
     while at < len(raw):
         n = int.from_bytes(raw[at : at + 8], "little")
         parts.append(raw[at + 8 : at + 8 + n])

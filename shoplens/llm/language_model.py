@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,10 @@ from shoplens.llm.storage import send_few_texts, send_package, stored
 
 DEPTH, ROOTS = 6, 3
 START, END = b" " * DEPTH, b"\n"
+PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 HALF = np.log(0.5)
 CHUNK_BYTES = 10 << 20  # of text whose contexts are sent together
-PIECE = 1 << 20  # bytes looked at together within a chunk
+PIECE = 1 << 18  # bytes looked at together within a chunk
 STEP = 2.0**-16  # to which the score of a byte is rounded on its way
 
 
@@ -52,15 +53,25 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def split(text: str | None) -> list[bytes]:
-    return (text or "").encode().lower().split()
+def split(text: str | None) -> bytes:
+    """The text's bytes, with A-Z lower-cased and every white space turned into a space."""
+    return (text or "").encode().translate(PLAIN)
 
 
-def number_words(texts: list[list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+def number_words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The distinct words of all texts in order of appearance, the number of every word among them, and its text."""
-    coded = pa.array(list(chain.from_iterable(texts)), pa.binary()).dictionary_encode()
-    text = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64, len(texts)))
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), text
+    laid_out, sizes = lay_out(texts)
+    letter = (laid_out != ord(" ")) & (laid_out != ord(END))
+    edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    # The words become an Arrow array as they lie there, without a Python object for each.
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(laid_out[letter])]
+    coded = pa.Array.from_buffers(pa.binary(), len(starts), buffers).dictionary_encode()
+    text = np.searchsorted(np.cumsum(sizes) + DEPTH, starts, side="right")
+    _, at, letters = coded.dictionary.buffers()
+    at, letters = np.frombuffer(at, np.int32, len(coded.dictionary) + 1).tolist(), letters.to_pybytes()
+    return [letters[a:b] for a, b in pairwise(at)], coded.indices.to_numpy(), text
 
 
 def by_bucket(bucket: np.ndarray) -> np.ndarray:
@@ -68,10 +79,15 @@ def by_bucket(bucket: np.ndarray) -> np.ndarray:
     return np.argsort(bucket.astype(np.min_scalar_type(int(bucket.max(initial=0)))), kind="stable")
 
 
-def lay_out(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-    """The words of all texts, each text between START and END, behind DEPTH more bytes; and the texts' sizes."""
-    parts = [START + b" ".join([*words, END]) for words in texts]
-    return np.frombuffer(b"".join([END * DEPTH, *parts]), np.uint8), np.fromiter(map(len, parts), np.int64, len(parts))
+def lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The words of all texts, each before one space and each text between START and END, behind DEPTH more bytes; and the texts' sizes."""
+    space, start = ord(" "), b"\t" * DEPTH  # no split text holds a tab
+    raw = np.frombuffer(b"".join([END * DEPTH, *chain.from_iterable((start, t, b" ", END) for t in texts)]), np.uint8)
+    kept = raw != space
+    kept[1:] |= (raw[:-1] != space) & (raw[:-1] != start[0])
+    laid_out = raw[kept]
+    laid_out[laid_out == start[0]] = space
+    return laid_out, np.diff(np.flatnonzero(laid_out[DEPTH:] == ord(END)), prepend=-1)
 
 
 def in_text(gram: np.ndarray) -> np.ndarray:
@@ -95,14 +111,17 @@ def add_up(lists: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     """Distinct grams in ascending order with their summed counts, from many such lists."""
 
     def merge() -> tuple[np.ndarray, np.ndarray]:
-        gram, place = np.unique(np.concatenate([g for g, _ in held]), return_inverse=True)
-        return gram, np.bincount(place, np.concatenate([n for _, n in held]), len(gram)).astype(np.int64)
+        gram = np.concatenate([g for g, _ in held])
+        order = np.argsort(gram, kind="stable")
+        gram = gram[order]
+        first = np.flatnonzero(np.diff(gram, prepend=-1))
+        return gram[first], np.add.reduceat(np.concatenate([n for _, n in held])[order], first)
 
     held, fresh = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
     for gram, n in lists:
         held.append((gram, n))
         fresh += len(gram)
-        if fresh > max(len(held[0][0]), PIECE):
+        if fresh > max(len(held[0][0]), 4 * PIECE):
             held, fresh = [merge()], 0
     return merge()
 
@@ -129,16 +148,27 @@ class Slots:
         return slot, self.held[slot] == gram
 
 
-def count_grams(texts: list[list[bytes]], learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def count_grams(texts: list[bytes], learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct grams of ``texts``, and how often each occurs in those to ``learn`` from."""
     laid_out, sizes = lay_out(texts)
     learn = np.repeat(learn, sizes)
 
+    def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        keys.sort()
+        first = np.flatnonzero(np.concatenate([keys[:1] >= 0, keys[1:] != keys[:-1]]))
+        gram, n = keys[first] >> 1, np.diff(first, append=len(keys)) * (keys[first] & 1)
+        first = np.flatnonzero(np.diff(gram, prepend=-1))
+        return gram[first], np.add.reduceat(n, first)
+
     def lists() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        held = []  # grams, with whether to learn from them as the last bit
         for at, found, inside in grams(laid_out):
-            for counts in (False, True):
-                gram, n = np.unique(found[inside & (learn[at : at + len(found)] == counts)], return_counts=True)
-                yield gram, n * counts
+            held.append((found << 1 | learn[at : at + len(found)])[inside])
+            if len(held) == 16:
+                yield distinct(np.concatenate(held))
+                held.clear()
+        if held:
+            yield distinct(np.concatenate(held))
 
     return add_up(lists())
 
@@ -240,22 +270,26 @@ def spread_scores(laid_out: np.ndarray, sizes: np.ndarray, scores: dict[int, np.
     """The summed score of each text, from the scores that each bucket gave to its distinct
     grams of all texts, in ascending order of the grams."""
     slots = Slots(laid_out)
-    others = [found[~slots.find(found)[1]] for _, found, _ in grams(laid_out)]
-    known = np.sort(np.concatenate([slots.held[slots.held >= 0], *others]))
+    others = [np.unique(found[~slots.find(found)[1]]) for _, found, _ in grams(laid_out)]
+    known = np.concatenate([slots.held[slots.held >= 0], *others])
+    del others
+    known.sort()
     known = known[(np.diff(known, prepend=-1) > 0) & in_text(known)]
     score = np.empty(len(known), np.int32)
     score[by_bucket(_branch(known, parts))] = np.concatenate([scores[b] for b in sorted(scores)])
     slot, there = slots.find(known)
     at_slot = np.zeros(len(slots.held), np.int32)
     at_slot[slot[there]] = score[there]
-    each = np.zeros(len(laid_out) - DEPTH, np.int32)
+    total, ends = np.zeros(len(sizes), np.int64), np.cumsum(sizes)
     for at, found, inside in grams(laid_out):
         slot, there = slots.find(found)
         here = at_slot[slot]
         other = np.flatnonzero(inside & ~there)
         here[other] = score[np.searchsorted(known, found[other])]
-        each[at : at + len(found)] = here * inside
-    return np.add.reduceat(each, np.cumsum(sizes) - sizes, dtype=np.int64)
+        first, last = np.searchsorted(ends, [at, at + len(found) - 1], side="right")
+        texts = slice(first, last + 1)
+        total[texts] += np.add.reduceat(here * inside, np.maximum(ends[texts] - sizes[texts] - at, 0), dtype=np.int64)
+    return total
 
 
 def _cut(rows: DataFrame, parts: int) -> DataFrame:
@@ -383,7 +417,7 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
                 with pa.ipc.open_stream(body.as_py()) as reader:
                     table = reader.read_all()
             elif bucket < parts:
-                scores[bucket] = codebook.numbers(codebook.unpack(body.as_py())[0])
+                scores[bucket] = codebook.numbers(codebook.unpack(body.as_py())[0]).astype(np.int32)
             else:
                 times[bucket] = np.frombuffer(codebook.unpack(body.as_py())[0], np.int64)
         texts = [split(t) for t in table["text"].to_pylist()]

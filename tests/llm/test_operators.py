@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -290,6 +291,18 @@ def test_branches_grown_apart_equal_one_tree(spark, monkeypatch):
     assert [score[i] for i in range(len(texts))] == pytest.approx(want, rel=1e-4)
 
 
+def test_words_are_numbered_without_an_object_for_each():
+    texts = [None, "", " \t\n", "One  two\x00\tone\vTWO caf\u00c9 ", "\r\ntwo\fone", "\x1f \x85\u00a0", "one " * 100_000]
+    tracemalloc.start()
+    split = [language_model.split(t) for t in texts]
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 2 * len(texts[-1])
+    words, number, text = language_model.number_words(split)
+    expected = [(i, w) for i, t in enumerate(texts) for w in (t or "").encode().lower().split()]
+    assert [(i, words[n]) for i, n in zip(text.tolist(), number.tolist())] == expected and len(set(words)) == len(words)
+
+
 def test_rare_contexts_are_learned_in_a_large_corpus(spark):
     rows = [(i, "xbce " * 60_000) for i in range(10)] + [(10, "abcd " * 20), (11, "abcd"), (12, "abce")]
     found = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id < 11")
