@@ -53,12 +53,17 @@ def _estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - np.log(np.pi)
 
 
-def split(text: str | None) -> bytes:
+def split(text: str | None) -> list[bytes]:
+    """The text's words, for callers that want them one by one."""
+    return plain(text).split()
+
+
+def plain(text: str | None) -> bytes:
     """The text's bytes, with A-Z lower-cased and every white space turned into a space."""
     return (text or "").encode().translate(PLAIN)
 
 
-def number_words(texts: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+def number_words(texts: list[bytes | list[bytes]]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
     """The distinct words of all texts in order of appearance, the number of every word among them, and its text."""
     laid_out, sizes = lay_out(texts)
     letter = (laid_out != ord(" ")) & (laid_out != ord(END))
@@ -79,9 +84,10 @@ def by_bucket(bucket: np.ndarray) -> np.ndarray:
     return np.argsort(bucket.astype(np.min_scalar_type(int(bucket.max(initial=0)))), kind="stable")
 
 
-def lay_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def lay_out(texts: list[bytes | list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts, each before one space and each text between START and END, behind DEPTH more bytes; and the texts' sizes."""
-    space, start = ord(" "), b"\t" * DEPTH  # no split text holds a tab
+    space, start = ord(" "), b"\t" * DEPTH  # no plain text holds a tab
+    texts = [t if isinstance(t, bytes) else b" ".join(t) for t in texts]  # plain texts, or their words
     raw = np.frombuffer(b"".join([END * DEPTH, *chain.from_iterable((start, t, b" ", END) for t in texts)]), np.uint8)
     kept = raw != space
     kept[1:] |= (raw[:-1] != space) & (raw[:-1] != start[0])
@@ -148,7 +154,7 @@ class Slots:
         return slot, self.held[slot] == gram
 
 
-def count_grams(texts: list[bytes], learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def count_grams(texts: list[bytes | list[bytes]], learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct grams of ``texts``, and how often each occurs in those to ``learn`` from."""
     laid_out, sizes = lay_out(texts)
     learn = np.repeat(learn, sizes)
@@ -303,7 +309,7 @@ def _cut(rows: DataFrame, parts: int) -> DataFrame:
         with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))) as writer:
             writer.write_table(table.combine_chunks())
         yield None, sink.getvalue().to_pybytes()
-        texts, learn = [split(t) for t in table["text"].to_pylist()], np.array(table["learn"].to_pylist(), bool)
+        texts, learn = [plain(t) for t in table["text"].to_pylist()], np.array(table["learn"].to_pylist(), bool)
         words, number, text = number_words(texts)
         times = np.bincount(number[learn[text]], minlength=len(words))
         bucket = _word_buckets(words, parts)
@@ -420,7 +426,7 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
                 scores[bucket] = codebook.numbers(codebook.unpack(body.as_py())[0]).astype(np.int32)
             else:
                 times[bucket] = np.frombuffer(codebook.unpack(body.as_py())[0], np.int64)
-        texts = [split(t) for t in table["text"].to_pylist()]
+        texts = [plain(t) for t in table["text"].to_pylist()]
         words, number, text = number_words(texts)
         seen = np.zeros(len(words), np.int64)
         if words:

@@ -294,11 +294,11 @@ def test_branches_grown_apart_equal_one_tree(spark, monkeypatch):
 def test_words_are_numbered_without_an_object_for_each():
     texts = [None, "", " \t\n", "One  two\x00\tone\vTWO caf\u00c9 ", "\r\ntwo\fone", "\x1f \x85\u00a0", "one " * 100_000]
     tracemalloc.start()
-    split = [language_model.split(t) for t in texts]
+    plain = [language_model.plain(t) for t in texts]
     held, _ = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert held < 2 * len(texts[-1])
-    words, number, text = language_model.number_words(split)
+    words, number, text = language_model.number_words(plain)
     expected = [(i, w) for i, t in enumerate(texts) for w in (t or "").encode().lower().split()]
     assert [(i, words[n]) for i, n in zip(text.tolist(), number.tolist())] == expected and len(set(words)) == len(words)
 
