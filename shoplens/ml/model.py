@@ -9,17 +9,18 @@ Unseen category values map to an all-zero one-hot part.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.ml.forest import WideForestClassifier
 from shoplens.schema import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 
-# Forest settings: 20 trees of depth at most 5, Gini impurity, 32 bins, seed 42.
-FOREST_PARAMS = {"numTrees": 20, "maxDepth": 5, "impurity": "gini", "maxBins": 32, "seed": 42}
+# Forest settings: 20 trees of depth at most 5, 32 bins, seed 42; the impurity is always Gini's.
+FOREST_PARAMS = {"numTrees": 20, "maxDepth": 5, "maxBins": 32, "seed": 42}
 FOREST_TASK_BYTES = 64 << 20  # of encoded rows that one task trains on
+ROW_SLOTS = 64  # four-byte slots that an encoded row takes: its filled ones and its part in each tree
 
 
 def purchase_pipeline(forest_params: dict | None = None, categorical: list[str] | None = None) -> Pipeline:
@@ -35,7 +36,7 @@ def purchase_pipeline(forest_params: dict | None = None, categorical: list[str]
     indexer = StringIndexer(inputCols=cats, outputCols=idx, handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=idx, outputCols=vec)
     assembler = VectorAssembler(inputCols=vec + NUMERIC_FEATURES, outputCol="features")
-    forest = RandomForestClassifier(featuresCol="features", labelCol="label", **{**FOREST_PARAMS, **(forest_params or {})})
+    forest = WideForestClassifier(vec + NUMERIC_FEATURES, **{**FOREST_PARAMS, **(forest_params or {})})
     return Pipeline(stages=[indexer, encoder, assembler, forest])
 
 
@@ -48,17 +49,12 @@ def fit_purchase_model(train: DataFrame, categorical: list[str] | None = None) -
     """Fit encoders and forest on the training rows as one model."""
     *encoding, forest = purchase_pipeline(categorical=categorical).getStages()
     encoders = Pipeline(stages=encoding).fit(train)
-    width = sum(map(len, encoders.stages[0].labelsArray)) + len(NUMERIC_FEATURES)
-    rows = encoders.transform(spread_out(with_label(train), width))
+    rows = encoders.transform(spread_out(with_label(train), ROW_SLOTS))
     return PipelineModel(stages=[*encoders.stages, forest.fit(rows)])
 
 
 def spread_out(rows: DataFrame, width: int) -> DataFrame:
-    """``rows`` over so many partitions that each stays small once encoded into ``width`` slots.
-
-    Training a forest keeps four bytes for every slot of every row, zeros included, which is
-    hundreds of times the size of the rows themselves.
-    """
+    """``rows`` over so many partitions that each stays small once a row takes ``width`` slots of four bytes."""
     parts = -(-rows.count() * width * 4 // FOREST_TASK_BYTES)
     return rows if parts <= 1 else rows.repartition(max(parts, rows.sparkSession.sparkContext.defaultParallelism))
 

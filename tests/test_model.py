@@ -3,11 +3,13 @@
 import datetime as dt
 
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from shoplens.jobs import analytics, first_runs, histories, models
 from shoplens.ml import features as feats
 from shoplens.ml import model as mdl
+from shoplens.ml.forest import WideForestClassifier
 from shoplens.schema import SCORING_SCHEMA
 from shoplens.sources.tables import read_table
 
@@ -158,3 +160,22 @@ def test_encoded_rows_of_a_wide_vocabulary_are_spread_over_tasks(spark):
     rows = spark.range(1000).coalesce(1)
     assert mdl.spread_out(rows, 1_000_000).rdd.getNumPartitions() >= 4e9 / mdl.FOREST_TASK_BYTES
     assert mdl.spread_out(rows, 10).rdd.getNumPartitions() == 1
+
+
+def test_forest_holds_only_filled_slots_and_cuts_numbers(spark):
+    width = 1_000_000_000  # with four bytes for each slot, one row alone would take 4 GB
+    rows = [(float(i % 3 == 0 and i > 100), SparseVector(width, {i % 3: 1.0}), float(i - 50)) for i in range(300)]
+    data = spark.createDataFrame(rows, ["label", "names", "number"])
+    joined = F.udf(lambda v, n: SparseVector(width + 1, [*v.indices, width], [*v.values, n]), data.schema["names"].dataType)
+    data = data.withColumn("features", joined("names", "number"))
+    scored = WideForestClassifier(["names", "number"]).fit(data).transform(data)
+    assert scored.filter("prediction != label").count() <= 5  # the cut at 100 lies between two quantiles
+
+
+def test_many_brands_do_not_hide_the_event_type(spark):
+    # Made-up sessions: every one has a brand and a product of its own, and two in five bought.
+    columns = {c: F.concat(F.lit(c), F.col("id")) for c in ["brand", "product"]}
+    numbers = {c: F.lit(1.0) for c in ["count", "week", "price"]}
+    rows = spark.range(3000).withColumns({**columns, **numbers, "category": F.lit("shoes"), "is_purchased": (F.col("id") % 5 < 2).cast("int")})
+    rows = rows.withColumn("event_type", F.when(F.col("is_purchased") == 1, "purchase").otherwise("cart"))
+    assert mdl.accuracy(mdl.predict(mdl.fit_purchase_model(rows), rows)).first().accuracy == 1.0
