op9_bpe_round_trip: merge the words of many short lists together

Symptom: Turning texts into token ids took 1,091 CPU seconds per GB of texts.
Evidence: The ids of a bucket's new words were merged list by list, some 27,700 times for 0.5 GB, and each time took as many steps as for thousands of words. Both readings of the texts also built what only the other one needs.
Fix: Word lists of a bucket are merged in portions of about 10,000 words. The first reading builds only word lists, the second only the coded texts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1132 -> 728 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 37 -> 23 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9594 -> 5543 s, shuffle 7.88 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 94 -> 58 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 690 -> 389 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -11,7 +11,10 @@ Buckets follow ``spark.sql.shuffle.partitions``, so size that setting for the co
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -20,10 +23,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.storage import send_few_texts, send_package, stored
+from shoplens.llm.storage import send_few_texts, send_package
 
 CHUNK_BYTES = 6 << 20  # of text coded together
 WORDS = "chunk long, bucket int, body binary"
+SHAPE = pa.schema([("chunk", pa.int64()), ("bucket", pa.int32()), ("body", pa.binary())])
 
 
 def pack(*arrays: np.ndarray | bytes) -> bytes:
@@ -71,51 +75,57 @@ def gather(flat: np.ndarray, sizes: np.ndarray, which: np.ndarray, starts: np.nd
     return flat[np.repeat(starts[which] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
 
 
+def _row(chunk: int, bucket: int | None, body: bytes) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"chunk": [chunk], "bucket": [bucket], "body": [body]}, schema=SHAPE)
+
+
 def buckets_of(docs: DataFrame) -> int:
     return 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def code(docs: DataFrame, text: str, split: Callable[[str], list], counted: str | None = None, keep: bool = True) -> DataFrame:
-    """Chunks of coded texts: (chunk, bucket, body).
+def _buckets(words: Iterable, times: np.ndarray, buckets: int) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """The most frequent words first, as small numbers pack best: their order, the words and their buckets."""
+    order, known = np.argsort(-times, kind="stable"), list(words)
+    words = [w if isinstance(w, bytes) else w.encode() for w in (known[i] for i in order.tolist())]
+    return order, words, np.fromiter((zlib.crc32(w) % buckets for w in words), np.int64, len(words))
+
 
-    Rows with a bucket list the chunk's distinct words of that bucket, with the times
-    each occurs in rows where ``counted`` is true. The row without one holds the texts:
-    the other columns of ``docs`` and the word numbers. Null texts have no words.
+def code(docs: DataFrame, text: str, split: Callable[[str], list], lists: bool) -> DataFrame:
+    """Chunks of texts, (chunk, bucket, body): their word lists, or the texts as numbers into these.
 
-    With ``keep`` the chunks are written once. Without, they are coded again for each
-    use, which saves their size on disk; ``docs`` must then be a plain table scan.
+    With ``lists``, each row holds a chunk's distinct words of one bucket. Without, the one
+    row of a chunk has no bucket and holds the other columns of ``docs`` and the word
+    numbers. Null texts have no words. Both read the texts, which takes no disk, so ``docs``
+    must be a plain table scan.
     """
     send_package(docs.sparkSession)
     send_few_texts(docs.sparkSession)
     buckets = buckets_of(docs)
     others = [c for c in docs.columns if c != text]
 
-    def chunk(rows: pa.Table, texts: list) -> Iterator[tuple]:
-        numbering: dict = {}
-        coded = []
+    def word_lists(texts: list) -> Iterator[tuple]:
+        times: Counter = Counter()
         for value in texts:
-            found = split(value or "")
-            coded.append(np.fromiter((numbering.setdefault(w, len(numbering)) for w in found), np.int64, len(found)))
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        codes = np.concatenate(coded)
-        order = np.argsort(-np.bincount(codes, minlength=len(numbering)), kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        codes = rank[codes]
-        known = list(numbering)
-        words = [w if isinstance(w, bytes) else w.encode() for w in (known[i] for i in order.tolist())]
-        bucket = np.fromiter((zlib.crc32(w) % buckets for w in words), np.int64, len(words))
-        if counted:
-            in_count = np.repeat(np.array(rows[counted].to_pylist(), dtype=bool), sizes)
-            times = np.bincount(codes[in_count], minlength=len(words))
+            times.update(split(value or ""))
+        _, words, bucket = _buckets(times, np.fromiter(times.values(), np.int64, len(times)), buckets)
         by_bucket = np.argsort(bucket, kind="stable")
         for part in np.split(by_bucket, np.flatnonzero(np.diff(bucket[by_bucket])) + 1):
             if len(part):
-                yield int(bucket[part[0]]), pack_words([words[i] for i in part.tolist()], *([times[part]] if counted else []))
+                yield int(bucket[part[0]]), pack_words([words[i] for i in part.tolist()])
+
+    def coded(rows: pa.Table, texts: list) -> bytes:
+        numbering: defaultdict = defaultdict(count().__next__)
+        found = (split(value or "") for value in texts)
+        numbered = [np.fromiter(map(numbering.__getitem__, words), np.int64, len(words)) for words in found]
+        sizes = np.fromiter(map(len, numbered), np.int64, len(numbered))
+        codes = np.concatenate(numbered)
+        order, _, bucket = _buckets(numbering, np.bincount(codes, minlength=len(numbering)), buckets)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows.schema) as writer:
             writer.write_table(rows)
-        yield None, pack(sink.getvalue().to_pybytes(), sizes, codes, bucket)
+        return pack(sink.getvalue().to_pybytes(), sizes, rank[codes], bucket)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -126,34 +136,37 @@ def code(docs: DataFrame, text: str, split: Callable[[str], list], counted: str
             for at in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
                 if len(at):
                     piece = table.slice(int(at[0]), len(at))
-                    for bucket, body in chunk(piece.select(others), piece[text].to_pylist()):
-                        yield pa.RecordBatch.from_pydict(
-                            {"chunk": [number], "bucket": [bucket], "body": [body]},
-                            schema=pa.schema([("chunk", pa.int64()), ("bucket", pa.int32()), ("body", pa.binary())]),
-                        )
+                    texts = piece[text].to_pylist()
+                    for bucket, body in word_lists(texts) if lists else [(None, coded(piece.select(others), texts))]:
+                        yield _row(number, bucket, body)
                     number += 1
 
-    coded = docs.mapInArrow(run, WORDS)
-    return stored(docs.sparkSession, coded, "coded-texts") if keep else coded
+    return docs.mapInArrow(run, WORDS)
+
 
+def one_by_one(call: Callable[[int, int | None, bytes], bytes | None]) -> Callable[[int, Iterator[tuple]], Iterator[tuple]]:
+    """For :func:`answer`: a reply that looks at each list alone."""
+    return lambda bucket, lists: ((chunk, call(bucket, chunk, body)) for chunk, body in lists)
 
-def answer(rows: DataFrame, reply: Callable[[], Callable[[int, int | None, bytes], bytes | None]], first: DataFrame | None = None) -> DataFrame:
+
+def answer(rows: DataFrame, reply: Callable[[], Callable[[int, Iterator[tuple]], Iterator[tuple]]], first: DataFrame | None = None) -> DataFrame:
     """Meet all word lists of a bucket in one task, in order of bucket and chunk.
 
-    ``reply()`` starts a task and returns what is called with each (bucket, chunk, body);
-    its result, unless None, is returned under the same bucket and chunk. Rows of
-    ``first`` have a null chunk and come before the others of their bucket.
+    ``reply()`` starts a task and returns what is called with each bucket and its (chunk,
+    body) pairs; it yields pairs of chunk and result, which are returned under the same
+    bucket unless the result is None. Rows of ``first`` have a null chunk and come before
+    the others of their bucket.
     """
     lists = rows.where("bucket IS NOT NULL")
     lists = lists if first is None else first.select("chunk", "bucket", "body").unionByName(lists)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         call = reply()
-        for batch in batches:
-            for row in range(batch.num_rows):
-                chunk, bucket, body = (batch.column(i)[row].as_py() for i in range(3))
-                if (result := call(bucket, chunk, body)) is not None:
-                    yield pa.RecordBatch.from_pydict({"chunk": [chunk], "bucket": [bucket], "body": [result]}, schema=batch.schema)
+        found = (tuple(batch.column(i)[row].as_py() for i in (1, 0, 2)) for batch in batches for row in range(batch.num_rows))
+        for bucket, group in groupby(found, key=itemgetter(0)):
+            for chunk, result in call(bucket, (row[1:] for row in group)):
+                if result is not None:
+                    yield _row(chunk, bucket, result)
 
     return lists.repartition("bucket").sortWithinPartitions("bucket", F.col("chunk").asc_nulls_first()).mapInArrow(run, WORDS)
 

@@ -414,7 +414,7 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
                 return None
             return codebook.pack(np.array([words_known[w] for w in words], np.int64).tobytes())
 
-        return call
+        return codebook.one_by_one(call)
 
     def finish(group: pa.Table) -> pa.Table:
         scores, times, table = {}, {}, None

@@ -20,6 +20,7 @@ from shoplens.llm.storage import send_few_texts, send_package
 
 KNOWN_WORDS = 500_000  # counts a task remembers before it starts afresh
 TOGETHER = 2 << 20  # characters merged together
+WORDS_TOGETHER = 10_000  # of the word lists of one bucket
 
 
 @lru_cache(2)
@@ -78,6 +79,19 @@ def count_tokens(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: st
     return rows.mapInArrow(run, f"key {kind}, n_bytes long, n_tokens long").withColumnRenamed("key", key)
 
 
+def _in_portions(lists: Iterator[tuple[int, list[bytes]]]) -> Iterator[list[tuple[int, list[bytes]]]]:
+    """Word lists in portions of about WORDS_TOGETHER words: merging a few words takes as many steps as merging thousands."""
+    some, size = [], 0
+    for chunk, words in lists:
+        some.append((chunk, words))
+        size += len(words)
+        if size >= WORDS_TOGETHER:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: key and ``ids``, its token ids as packed little-endian 32-bit integers.
 
@@ -88,20 +102,18 @@ def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text")
         content = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def reply():
-        merges, known, current = _from_ranks(content.value), {}, None
-
-        def call(bucket: int, chunk: int | None, body: bytes) -> bytes:
-            nonlocal current
-            if bucket != current:
-                known.clear()
-                current = bucket
-            words, _ = codebook.unpack_words(body)
-            fresh = [w for w in words if w not in known]
-            ids, sizes = merges.encode(fresh)
-            raw, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
-            known.update((w, raw[a:b]) for w, a, b in zip(fresh, [0, *ends], ends))
-            found = [known[w] for w in words]
-            return codebook.pack(np.fromiter(map(len, found), np.int64, len(found)) // 4, np.frombuffer(b"".join(found), "<u4"))
+        merges = _from_ranks(content.value)
+
+        def call(bucket: int, lists: Iterator[tuple]) -> Iterator[tuple]:
+            known: dict[bytes, bytes] = {}
+            for some in _in_portions((chunk, codebook.unpack_words(body)[0]) for chunk, body in lists):
+                fresh = list(dict.fromkeys(w for _, words in some for w in words if w not in known))
+                ids, sizes = merges.encode(fresh)
+                raw, ends = ids.astype("<u4").tobytes(), (4 * np.cumsum(sizes)).tolist()
+                known.update((w, raw[a:b]) for w, a, b in zip(fresh, [0, *ends], ends))
+                for chunk, words in some:
+                    found = [known[w] for w in words]
+                    yield chunk, codebook.pack(np.fromiter(map(len, found), np.int64, len(found)) // 4, np.frombuffer(b"".join(found), "<u4"))
 
         return call
 
@@ -115,9 +127,10 @@ def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text")
         return pa.table({"key": rows["key"], "ids": pa.array(ids, pa.binary())})
 
     split = regex.compile(bpe.SPLIT).findall
-    coded = codebook.code(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", split, keep=False)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    answers = codebook.answer(codebook.code(rows, "text", split, lists=True), reply)
     kind = docs.schema[key].dataType.simpleString()
-    encoded = codebook.assemble(coded, codebook.answer(coded, reply), finish, f"key {kind}, ids binary")
+    encoded = codebook.assemble(codebook.code(rows, "text", split, lists=False), answers, finish, f"key {kind}, ids binary")
     return encoded.withColumnRenamed("key", key)
 
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoplens.llm import language_model, mixing, quality, secrets, simhash, tokens, toxicity, urls, vectors
+from shoplens.llm import codebook, language_model, mixing, quality, secrets, simhash, tokens, toxicity, urls, vectors
 from shoplens.llm.storage import stored
 from shoplens.llm.components import connected_components
 
@@ -213,6 +213,30 @@ def test_token_counts_and_ids(docs, texts, scratch):
         assert bytes(row.decoded).decode() == text
 
 
+def test_token_ids_of_repeated_keys_over_many_chunks(spark, texts):
+    path = f"{VOCABULARIES}/byte_bpe_50k.tiktoken"
+    rows = [(i % 3 or None, t) for i, t in enumerate(texts * 3)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(7)
+    found = tokens.decode(tokens.encode(docs.checkpoint(), path), path).collect()
+    assert Counter((r.doc_id, bytes(r.decoded).decode()) for r in found) == Counter((i, t or "") for i, t in rows)
+
+
+def test_word_lists_and_coded_texts_are_made_apart(docs):
+    rows = docs.select("doc_id", "text").coalesce(1)
+    lists, coded = (codebook.code(rows, "text", str.split, lists=x).collect() for x in (True, False))
+    assert lists and all(r.bucket is not None for r in lists) and [r.bucket for r in coded] == [None]
+    words = [w for r in lists for w in codebook.unpack_words(r.body)[0]]
+    bucket = codebook.numbers(codebook.unpack(coded[0].body)[3])
+    assert len(words) == len(set(words)) == len(bucket)
+    assert Counter(bucket.tolist()) == {r.bucket: len(codebook.unpack_words(r.body)[0]) for r in lists}
+
+
+def test_short_word_lists_are_encoded_together():
+    lists = [(i, [b"a"] * n) for i, n in enumerate([1, 2, 0, tokens.WORDS_TOGETHER, 5])]
+    assert list(tokens._in_portions(iter(lists))) == [lists[:4], lists[4:]]
+    assert list(tokens._in_portions(iter([]))) == []
+
+
 def test_vector_search(spark):
     rng = np.random.default_rng(2)
     rows = [(i, rng.normal(size=8).round(1).tolist()) for i in range(300)] + [(300, None), (301, [float("nan")] * 8), (302, [0.5])]
