cart_outcomes: shuffle views and carts once

Symptom: Finding what shoppers had seen before carting shuffled 839 MB for 94 MB of stored events.
Evidence: The events were grouped by visit and time twice, from two scans, and each result was shuffled again to be put in order or summed by hour.
Fix: Events go once to the task of their visit and hour, without a grouping by time. Windows there count the views before each cart row and those of the hour, and both use the same shuffle. A long visit is still spread over tasks by hour.
Effect: at 1 GB of input CPU 912 -> 545 s, shuffle 10.47 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 1.49 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 537 -> 470 MB; at 6 GB of input CPU 3765 -> 1820 s, shuffle 65.11 -> 14.58 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 8.68 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 570 -> 336 MB; with hot keys, at 1 GB of input CPU 834 -> 745 s, shuffle 10.86 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 2.03 -> 1.47 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 570 -> 436 MB.

@@ -90,21 +90,31 @@ def _same(*keys: str):
 def views_before_carts(rows: DataFrame) -> DataFrame:
     """Per visit and time of a cart row: ``views_before``, the visit's views before that time.
 
-    Views are summed by hour first and put in order only within an hour, so a very long
-    visit is spread over tasks.
+    Views are counted by hour first and put in order only within an hour, so a very long
+    visit is spread over tasks. Rows are shuffled once, to the task of their visit and hour;
+    from there on only counts per hour and the times of cart rows travel.
     """
-    is_cart, is_view = F.col("event_type") == CART, F.col("event_type") == VIEW
-    times = (
-        rows.filter(is_cart | is_view)
-        .groupBy(*VISIT, F.date_trunc("hour", "event_time").alias("hour"), "event_time")
-        .agg(F.count_if(is_view).alias("views"), F.max(is_cart).alias("carted"))
+    placed = (
+        rows.filter(F.col("event_type").isin(CART, VIEW))
+        .select(*VISIT, F.date_trunc("hour", "event_time").alias("hour"), "event_time", (F.col("event_type") == VIEW).alias("view"))
+        .repartition(*VISIT, "hour")
     )
-    earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    hours = times.groupBy(*VISIT, "hour").agg(F.sum("views").alias("views"))
-    hours = hours.select(*VISIT, "hour", F.sum("views").over(earlier(VISIT, "hour")).alias("hours_before"))
-    inside = times.withColumn("inside", F.sum("views").over(earlier([*VISIT, "hour"], "event_time"))).filter("carted")
-    before = F.coalesce("inside", F.lit(0)) + F.coalesce("hours_before", F.lit(0))
-    seen = inside.alias("l").join(hours.alias("r"), _same(*VISIT, "hour"))
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    # Of rows at the same time, carts come first: views at their time are not before them.
+    inside = Window.partitionBy(*VISIT, "hour").orderBy("event_time", "view")
+    whole = inside.rowsBetween(first, last)
+    hours = placed.select(
+        *VISIT, "hour",
+        F.row_number().over(inside).alias("row"), F.count_if("view").over(whole).alias("views"), F.min("view").over(whole).alias("no_cart"),
+    ).filter("row = 1")
+    earlier = Window.partitionBy(*VISIT).orderBy("hour").rowsBetween(first, -1)
+    hours = hours.withColumn("hours_before", F.sum("views").over(earlier)).filter(~F.col("no_cart"))
+    carts = placed.select(
+        *VISIT, "hour", "event_time", "view",
+        F.count_if("view").over(inside.rowsBetween(first, -1)).alias("inside"), (F.row_number().over(inside) == F.rank().over(inside)).alias("once"),
+    ).filter(~F.col("view") & F.col("once"))
+    before = F.col("inside") + F.coalesce("hours_before", F.lit(0))
+    seen = carts.alias("l").join(hours.alias("r"), _same(*VISIT, "hour"))
     return seen.select("l.user_id", "l.user_session", "l.event_time", before.alias("views_before"))
 
 

@@ -42,6 +42,20 @@ def test_cart_outcomes_count_earlier_views_across_hours(spark):
     ]
 
 
+def test_views_before_carts_shuffle_the_rows_once(spark):
+    view, cart = "view", "cart"
+    rows = log(
+        spark,
+        (1, 1, view, 1, "a.b", "x", 5.0, None, "s"), (1, 1, view, 1, "a.b", "x", 5.0, None, "s"), (1, 2, view, 2, "a.b", "x", 5.0, None, "s"),
+        (1, 2, cart, 2, "a.b", "x", 5.0, None, "s"), (1, 2, cart, 2, "a.b", "x", 5.0, None, "s"), (2, 1, cart, 3, "a.b", "x", 5.0, None, "s"),
+        (1, 1, cart, 1, "a.b", "x", 5.0, 7, "s"), (1, 2, view, 1, "a.b", "x", 5.0, 7, "s"), (1, 1, view, 1, "a.b", "x", 5.0, 8, "t"),
+    )
+    found = shoppers.views_before_carts(rows)
+    assert sorted((r.user_id or 0, r.event_time.day, r.event_time.hour, r.views_before) for r in found.collect()) == [(0, 1, 2, 2), (0, 2, 1, 3), (7, 1, 1, 0)]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("ReusedExchange") == 1 and plan.count("REPARTITION_BY_COL") == 2  # where it is made and where it is used again
+
+
 def test_visits_count_in_the_category_of_their_first_view(spark):
     rows = log(
         spark,
