op9_bpe_round_trip: cut texts into words with the standard library's matcher

Symptom: Turning texts into token ids still took most of its time cutting them into words, which it does twice.
Evidence: Cutting 6,000 texts took 3.3 to 4.0 CPU seconds with the regex package and 1.5 to 1.9 with re, in alternating runs.
Fix: The split pattern also exists with its Unicode classes written out as ranges, which re can read. Texts with characters beyond the basic plane, such as emoji, are still cut by regex. Both give the same words.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1132 -> 728 s, shuffle 0.79 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 37 -> 23 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 9594 -> 5543 s, shuffle 7.88 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 94 -> 58 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 690 -> 389 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,16 +9,35 @@ from __future__ import annotations
 
 import base64
 import json
+import re
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
+import regex
 
 # The split pattern of the byte-level vocabularies, with letters, numbers and white
 # space as Unicode classes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
+LETTER, NUMBER, WHITE = r"\p{L}", r"\p{N}", r"\p{White_Space}"
+PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{0}]+| ?[{1}]+| ?[^{2}{0}{1}]+|[{2}]+(?![^{2}])|[{2}]+"
+SPLIT = PATTERN.format(LETTER, NUMBER, WHITE)
 NO_PAIR = np.iinfo(np.int64).max
 
 
+def splitter() -> Callable[[str], list[str]]:
+    """A function that cuts a text into words by SPLIT.
+
+    The standard library's matcher takes about half the time of ``regex``, but needs the
+    Unicode classes written out as ranges, and is fast only with those below U+10000. Texts
+    with characters beyond, such as emoji, are cut by ``regex``.
+    """
+    characters = "".join(map(chr, range(0x10000)))
+    ranges = ["".join(f"\\u{ord(run[0]):04x}-\\u{ord(run[-1]):04x}" for run in regex.findall(f"{kind}+", characters)) for kind in (LETTER, NUMBER, WHITE)]
+    quick, whole = re.compile(PATTERN.format(*ranges)).findall, regex.compile(SPLIT).findall
+    beyond = re.compile("[\U00010000-\U0010ffff]").search
+    return lambda text: whole(text) if beyond(text) else quick(text)
+
+
 def _byte_letters() -> dict[str, int]:
     """The printable stand-ins that vocabulary files write for bytes."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]

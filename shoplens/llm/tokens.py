@@ -126,7 +126,7 @@ def encode(docs: DataFrame, ranks: str, key: str = "doc_id", text: str = "text")
         ids = [codebook.gather(flat, each, place[codes[a:b]], starts).tobytes() for a, b in zip([0, *ends], ends)]
         return pa.table({"key": rows["key"], "ids": pa.array(ids, pa.binary())})
 
-    split = regex.compile(bpe.SPLIT).findall
+    split = bpe.splitter()
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     answers = codebook.answer(codebook.code(rows, "text", split, lists=True), reply)
     kind = docs.schema[key].dataType.simpleString()

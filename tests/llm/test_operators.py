@@ -12,12 +12,13 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoplens.llm import codebook, language_model, mixing, quality, secrets, simhash, tokens, toxicity, urls, vectors
+from shoplens.llm import bpe, codebook, language_model, mixing, quality, secrets, simhash, tokens, toxicity, urls, vectors
 from shoplens.llm.storage import stored
 from shoplens.llm.components import connected_components
 
@@ -231,6 +232,15 @@ def test_word_lists_and_coded_texts_are_made_apart(docs):
     assert Counter(bucket.tolist()) == {r.bucket: len(codebook.unpack_words(r.body)[0]) for r in lists}
 
 
+def test_words_are_cut_alike_with_and_without_characters_beyond_the_basic_plane(texts):
+    split, rng = bpe.splitter(), random.Random(3)
+    some = [" ", "  ", "\n", "\x1c", "\x85", "\xa0", "\u2028", "'s", "'", "ll", "é", "½", "٣", "中", "_", "\u0301", "\0", "Z"]
+    made = ["".join(rng.choice(some) for _ in range(40)) for _ in range(500)]
+    made += ["".join(map(chr, range(i, i + 997))) for i in range(0, 0xD000, 997)]
+    for text in [t or "" for t in texts] + made + [t + "𝒳 🙂x𐍈" for t in made]:
+        assert split(text) == regex.findall(bpe.SPLIT, text) and "".join(split(text)) == text
+
+
 def test_short_word_lists_are_encoded_together():
     lists = [(i, [b"a"] * n) for i, n in enumerate([1, 2, 0, tokens.WORDS_TOGETHER, 5])]
     assert list(tokens._in_portions(iter(lists))) == [lists[:4], lists[4:]]
